@@ -76,3 +76,65 @@ def cause_share_formatted(df: DataFrame) -> DataFrame:
             for name, _ in FOUR_CAUSES
         ],
     ).orderBy("month")
+
+
+# Plain SQL statements of the same reports, over a view named flight_records.
+
+CAUSE_COUNTS_BY_MONTH_SQL = """
+SELECT * FROM (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(CARRIER_DELAY) THEN NULL ELSE CARRIER_DELAY END) > 0) AS n_carrier,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(WEATHER_DELAY) THEN NULL ELSE WEATHER_DELAY END) > 0) AS n_weather,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(NAS_DELAY) THEN NULL ELSE NAS_DELAY END) > 0) AS n_nas,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS n_late_aircraft
+  FROM flight_records GROUP BY 1
+) WHERE n_carrier + n_weather + n_nas + n_late_aircraft > 0
+ORDER BY month
+"""
+
+CAUSE_SHARE_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(CARRIER_DELAY) THEN NULL ELSE CARRIER_DELAY END) > 0) AS a,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(WEATHER_DELAY) THEN NULL ELSE WEATHER_DELAY END) > 0) AS w,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(NAS_DELAY) THEN NULL ELSE NAS_DELAY END) > 0) AS n,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS l
+  FROM flight_records GROUP BY 1
+)
+SELECT month, a / (a + w + n + l) * 100 AS carrier_pct, w / (a + w + n + l) * 100 AS weather_pct,
+       n / (a + w + n + l) * 100 AS nas_pct, l / (a + w + n + l) * 100 AS late_aircraft_pct
+FROM c WHERE a + w + n + l > 0
+"""
+
+CAUSE_SHARE_FORMATTED_SQL = """
+WITH c AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(CARRIER_DELAY) THEN NULL ELSE CARRIER_DELAY END) > 0) AS a,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(WEATHER_DELAY) THEN NULL ELSE WEATHER_DELAY END) > 0) AS w,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(NAS_DELAY) THEN NULL ELSE NAS_DELAY END) > 0) AS n,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS l
+  FROM flight_records GROUP BY 1
+)
+SELECT month,
+       printf('%12.2f', round_even(a / (a + w + n + l) * 100, 2)) AS carrier_pct,
+       printf('%12.2f', round_even(w / (a + w + n + l) * 100, 2)) AS weather_pct,
+       printf('%12.2f', round_even(n / (a + w + n + l) * 100, 2)) AS nas_pct,
+       printf('%12.2f', round_even(l / (a + w + n + l) * 100, 2)) AS late_aircraft_pct
+FROM c WHERE a + w + n + l > 0 ORDER BY month
+"""
+
+CAUSE_SHARE_FIVE_CAUSES_SQL = """
+WITH c AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(CARRIER_DELAY) THEN NULL ELSE CARRIER_DELAY END) > 0) AS a,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(WEATHER_DELAY) THEN NULL ELSE WEATHER_DELAY END) > 0) AS w,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(NAS_DELAY) THEN NULL ELSE NAS_DELAY END) > 0) AS n,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(SECURITY_DELAY) THEN NULL ELSE SECURITY_DELAY END) > 0) AS s,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS l
+  FROM flight_records GROUP BY 1
+)
+SELECT month, a / (a + w + n + s + l) * 100 AS carrier_pct, w / (a + w + n + s + l) * 100 AS weather_pct,
+       n / (a + w + n + s + l) * 100 AS nas_pct, s / (a + w + n + s + l) * 100 AS security_pct,
+       l / (a + w + n + s + l) * 100 AS late_aircraft_pct
+FROM c WHERE a + w + n + s + l > 0
+"""

@@ -26,3 +26,7 @@ def flights_head(df: DataFrame, n: int | None = 10000, order_by: list[str] | Non
     order_by = order_by or FLIGHT_KEY
     ordered = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
     return ordered if n is None else ordered.limit(n)
+
+
+# Plain SQL statement of the same result, over a view named flight_records.
+DISTINCT_FLIGHT_RECORDS_SQL = "SELECT DISTINCT * FROM flight_records"

@@ -69,3 +69,68 @@ def best_worst_day_leap_only(df: DataFrame) -> DataFrame:
     """Days at the minimum or maximum, with only 29 February removed beforehand."""
     days = incidents_by_calendar_day(df).where(~((F.col("month") == 2) & (F.col("day") == 29)))
     return _extremes(days, ["month", "day"], None)
+
+
+# Plain SQL statements of the same reports, over a view named flight_records.
+
+INCIDENTS_BY_MONTH_SQL = """
+SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0) AS delays,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS cancellations,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0)
+         + COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS incidents
+FROM flight_records
+WHERE FL_DATE IS NOT NULL AND ((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0 OR CANCELLED = 1.0)
+GROUP BY 1 ORDER BY month
+"""
+
+INCIDENTS_BY_CALENDAR_DAY_SQL = """
+SELECT CAST(month(FL_DATE) AS INTEGER) AS month, CAST(day(FL_DATE) AS INTEGER) AS day,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0) AS delays,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS cancellations,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0)
+         + COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS incidents
+FROM flight_records
+WHERE FL_DATE IS NOT NULL AND ((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0 OR CANCELLED = 1.0)
+GROUP BY 1, 2 ORDER BY month, day
+"""
+
+BEST_WORST_MONTH_SQL = """
+WITH m AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0)
+           + COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS incidents
+  FROM flight_records
+  WHERE FL_DATE IS NOT NULL AND ((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0 OR CANCELLED = 1.0)
+  GROUP BY 1
+)
+SELECT month, incidents FROM m
+WHERE incidents = (SELECT MIN(incidents) FROM m) OR incidents = (SELECT MAX(incidents) FROM m)
+"""
+
+BEST_WORST_DAY_SQL = """
+WITH d AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month, CAST(day(FL_DATE) AS INTEGER) AS day,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0)
+           + COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS incidents
+  FROM flight_records
+  WHERE FL_DATE IS NOT NULL AND ((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0 OR CANCELLED = 1.0)
+  GROUP BY 1, 2
+)
+SELECT month, day, incidents FROM d
+WHERE incidents = (SELECT MIN(incidents) FROM d WHERE month <> 2 AND day <> 29)
+   OR incidents = (SELECT MAX(incidents) FROM d)
+"""
+
+BEST_WORST_DAY_LEAP_ONLY_SQL = """
+WITH d AS (
+  SELECT CAST(month(FL_DATE) AS INTEGER) AS month, CAST(day(FL_DATE) AS INTEGER) AS day,
+         COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0)
+           + COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS incidents
+  FROM flight_records
+  WHERE FL_DATE IS NOT NULL AND ((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0 OR CANCELLED = 1.0)
+  GROUP BY 1, 2
+), kept AS (SELECT * FROM d WHERE NOT (month = 2 AND day = 29))
+SELECT month, day, incidents FROM kept
+WHERE incidents = (SELECT MIN(incidents) FROM kept) OR incidents = (SELECT MAX(incidents) FROM kept)
+"""

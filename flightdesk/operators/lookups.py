@@ -89,3 +89,23 @@ def arrival_delay_quantiles_by_carrier(df: DataFrame, accuracy: int = 10000) ->
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# Plain SQL statements of the same reports, over views named after the tables.
+
+DELAYS_BY_ORIGIN_CITY_SQL = """
+SELECT a.city_name, a.state_code, COUNT(*) AS delays
+FROM flight_records f LEFT JOIN airports a ON f.ORIGIN = a.airport_code
+WHERE (CASE WHEN isnan(f.ARR_DELAY) THEN NULL ELSE f.ARR_DELAY END) > 0
+GROUP BY a.city_name, a.state_code
+ORDER BY delays DESC, a.city_name NULLS FIRST, a.state_code NULLS FIRST
+"""
+
+CANCELLATIONS_BY_CARRIER_NAME_SQL = """
+SELECT f.OP_CARRIER AS carrier, c.carrier_name, COUNT(*) AS cancellations
+FROM flight_records f LEFT JOIN carriers c
+  ON f.OP_CARRIER = c.carrier_code AND c.valid_from <= f.FL_DATE
+ AND (c.valid_to IS NULL OR f.FL_DATE <= c.valid_to)
+WHERE f.CANCELLED = 1.0
+GROUP BY 1, 2 ORDER BY carrier NULLS FIRST, carrier_name NULLS FIRST
+"""

@@ -229,3 +229,22 @@ def _session():
     if spark is None:
         raise RuntimeError("no active Spark session")
     return spark
+
+
+# Plain SQL statements of the encoding, over a view named flight_records.
+
+AIRPORT_DICTIONARY_SQL = """
+SELECT airport, CAST(row_number() OVER (ORDER BY airport) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT ORIGIN AS airport FROM flight_records WHERE ORIGIN IS NOT NULL)
+"""
+
+ENCODE_ROUTES_SQL = """
+WITH d AS (
+  SELECT airport, CAST(row_number() OVER (ORDER BY airport) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT ORIGIN AS airport FROM flight_records WHERE ORIGIN IS NOT NULL)
+), k AS (SELECT CAST(COUNT(*) AS INTEGER) AS size FROM d)
+SELECT COALESCE(o.code, k.size) AS origin_code, COALESCE(t.code, k.size) AS dest_code, f.CANCELLED AS cancelled
+FROM flight_records f CROSS JOIN k
+LEFT JOIN d o ON f.ORIGIN = o.airport
+LEFT JOIN d t ON f.DEST = t.airport
+"""

@@ -173,3 +173,31 @@ def pairwise_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
         .groupBy("x_col", "y_col", "x_value", "y_value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+# Plain SQL statements of the same results, over a view named flight_records.
+
+ROWS_MISSING_SQL = "SELECT * FROM flight_records WHERE DEP_DELAY IS NULL OR isnan(DEP_DELAY)"
+
+DROP_MISSING_SQL = "SELECT * FROM flight_records WHERE NOT (DEP_DELAY IS NULL OR isnan(DEP_DELAY))"
+
+COMPLETE_CASES_SQL = """
+SELECT CRS_DEP_TIME, WHEELS_ON, WHEELS_OFF FROM flight_records
+WHERE CRS_DEP_TIME IS NOT NULL AND (CASE WHEN isnan(WHEELS_ON) THEN NULL ELSE WHEELS_ON END) IS NOT NULL
+  AND (CASE WHEN isnan(WHEELS_OFF) THEN NULL ELSE WHEELS_OFF END) IS NOT NULL
+"""
+
+CATEGORICAL_COLUMNS_SQL = "SELECT OP_CARRIER, ORIGIN, DEST, CANCELLATION_CODE FROM flight_records"
+
+PAIRWISE_COUNTS_SQL = """
+WITH t AS (
+  SELECT ORIGIN AS o, DEST AS d,
+         CASE WHEN CANCELLED IS NULL THEN NULL ELSE printf('%.1f', CANCELLED) END AS c
+  FROM flight_records
+)
+SELECT 'ORIGIN' AS x_col, 'DEST' AS y_col, o AS x_value, d AS y_value, COUNT(*) AS n FROM t GROUP BY 3, 4
+UNION ALL
+SELECT 'ORIGIN', 'CANCELLED', o, c, COUNT(*) FROM t GROUP BY 3, 4
+UNION ALL
+SELECT 'DEST', 'CANCELLED', d, c, COUNT(*) FROM t GROUP BY 3, 4
+"""

@@ -160,3 +160,94 @@ def carrier_punctuality_scorecard(df: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("carrier"))
     )
+
+
+# Plain SQL statements of the same reports, over a view named flight_records.  They
+# state each report's result independently of the DataFrame code above.
+
+CANCELLATIONS_BY_CARRIER_SQL = """
+SELECT OP_CARRIER AS carrier, COUNT(OP_CARRIER) AS cancellations
+FROM flight_records WHERE CANCELLED = 1.0
+GROUP BY OP_CARRIER ORDER BY carrier
+"""
+
+CANCELLATIONS_BY_ORIGIN_SQL = """
+SELECT ORIGIN AS origin, COUNT(ORIGIN) AS cancellations
+FROM flight_records WHERE CANCELLED = 1.0
+GROUP BY ORIGIN ORDER BY origin
+"""
+
+CANCELLATIONS_BY_DATE_SQL = """
+SELECT FL_DATE AS fl_date, COUNT(FL_DATE) AS cancellations
+FROM flight_records WHERE CANCELLED = 1.0
+GROUP BY FL_DATE ORDER BY fl_date
+"""
+
+CANCELLATIONS_BY_MONTH_SQL = """
+SELECT CAST(month(FL_DATE) AS INTEGER) AS month, COUNT(*) AS cancellations
+FROM flight_records WHERE CANCELLED = 1.0
+GROUP BY 1 ORDER BY month DESC
+"""
+
+DELAYS_BY_CARRIER_SQL = """
+SELECT OP_CARRIER AS carrier, COUNT(OP_CARRIER) AS delays
+FROM flight_records WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0
+GROUP BY OP_CARRIER ORDER BY carrier
+"""
+
+DELAYS_BY_ORIGIN_SQL = """
+SELECT ORIGIN AS origin, COUNT(ORIGIN) AS delays
+FROM flight_records WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0
+GROUP BY ORIGIN ORDER BY origin
+"""
+
+ON_TIME_BY_DATE_SQL = """
+SELECT FL_DATE AS fl_date, COUNT(FL_DATE) AS flights
+FROM flight_records WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) = 0
+GROUP BY FL_DATE ORDER BY fl_date
+"""
+
+DELAYS_BY_DATE_SQL = """
+SELECT FL_DATE AS fl_date, COUNT(*) AS delays
+FROM flight_records WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0
+GROUP BY FL_DATE ORDER BY fl_date
+"""
+
+DELAYS_BY_MONTH_SQL = """
+SELECT CAST(month(FL_DATE) AS INTEGER) AS month, COUNT(*) AS delays
+FROM flight_records WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0
+GROUP BY 1 ORDER BY month DESC
+"""
+
+RECOVERIES_BY_CARRIER_SQL = """
+SELECT OP_CARRIER AS carrier, COUNT(OP_CARRIER) AS recoveries
+FROM flight_records
+WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) > 0 AND (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) < 0
+GROUP BY OP_CARRIER ORDER BY recoveries DESC, carrier
+"""
+
+AVG_DELAY_BY_DISTANCE_SQL = """
+SELECT (CASE WHEN isnan(DISTANCE) THEN NULL ELSE DISTANCE END) AS distance, AVG((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END)) AS avg_delay
+FROM flight_records GROUP BY 1 ORDER BY distance DESC
+"""
+
+MONTHLY_PUNCTUALITY_SUMMARY_SQL = """
+SELECT CAST(year(FL_DATE) AS INTEGER) AS year, CAST(month(FL_DATE) AS INTEGER) AS month,
+       COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS cancelled,
+       COUNT(*) FILTER (WHERE DIVERTED = 1.0) AS diverted,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0) AS late,
+       AVG((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END)) AS avg_arr_delay
+FROM flight_records GROUP BY 1, 2 ORDER BY year, month
+"""
+
+CARRIER_PUNCTUALITY_SCORECARD_SQL = """
+SELECT OP_CARRIER AS carrier, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS cancellations,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0) AS late,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) > 0
+                          AND (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) < 0) AS recoveries,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) / COUNT(*) AS cancellation_rate,
+       AVG((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END)) AS avg_arr_delay
+FROM flight_records GROUP BY OP_CARRIER ORDER BY carrier NULLS FIRST
+"""

@@ -137,3 +137,78 @@ def daily_route_delay(df: DataFrame) -> DataFrame:
 def daily_top_routes(df: DataFrame, k: int = 10) -> DataFrame:
     """For every flight date, the k routes with the largest total departure delay."""
     return top_routes_per_date(daily_route_delay(df), k)
+
+
+# Plain SQL statements of the same reports, over a view named flight_records.
+
+ROUTES_MOST_DELAYED_SQL = """
+SELECT ORIGIN AS origin, DEST AS dest,
+       CAST(SUM(CAST(trunc((CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END)) AS BIGINT)) AS BIGINT) AS dep_delay_sum
+FROM flight_records WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) IS NOT NULL
+GROUP BY ORIGIN, DEST ORDER BY dep_delay_sum DESC, origin, dest
+"""
+
+ROUTES_LEAST_DELAYED_SQL = """
+SELECT ORIGIN AS origin, DEST AS dest,
+       CAST(SUM(CAST(trunc((CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END)) AS BIGINT)) AS BIGINT) AS dep_delay_sum
+FROM flight_records WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) IS NOT NULL
+GROUP BY ORIGIN, DEST ORDER BY dep_delay_sum, origin, dest
+"""
+
+FLIGHT_AIR_TIME_SQL = """
+WITH f AS (
+  SELECT ORIGIN, DEST, (CASE WHEN isnan(CRS_ELAPSED_TIME) THEN NULL ELSE CRS_ELAPSED_TIME END) AS s,
+         (CASE WHEN isnan(ACTUAL_ELAPSED_TIME) THEN NULL ELSE ACTUAL_ELAPSED_TIME END)
+           - ((CASE WHEN isnan(TAXI_IN) THEN NULL ELSE TAXI_IN END) + (CASE WHEN isnan(TAXI_OUT) THEN NULL ELSE TAXI_OUT END)) AS a
+  FROM flight_records WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) IS NOT NULL
+)
+SELECT ORIGIN AS origin, DEST AS dest, s AS scheduled, a AS air_time, s - a AS slack FROM f
+"""
+
+ROUTE_SCHEDULE_SLACK_SQL = """
+WITH f AS (
+  SELECT ORIGIN, DEST, (CASE WHEN isnan(CRS_ELAPSED_TIME) THEN NULL ELSE CRS_ELAPSED_TIME END) AS s,
+         (CASE WHEN isnan(ACTUAL_ELAPSED_TIME) THEN NULL ELSE ACTUAL_ELAPSED_TIME END)
+           - ((CASE WHEN isnan(TAXI_IN) THEN NULL ELSE TAXI_IN END) + (CASE WHEN isnan(TAXI_OUT) THEN NULL ELSE TAXI_OUT END)) AS a
+  FROM flight_records WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) IS NOT NULL
+)
+SELECT ORIGIN AS origin, DEST AS dest,
+       CASE WHEN COUNT(s) = COUNT(*) THEN SUM(s) END AS scheduled,
+       CASE WHEN COUNT(a) = COUNT(*) THEN SUM(a) END AS air_time,
+       CASE WHEN COUNT(s - a) = COUNT(*) THEN SUM(s - a) END AS slack
+FROM f GROUP BY ORIGIN, DEST ORDER BY slack NULLS LAST, origin, dest
+"""
+
+ROUTE_SCHEDULE_SLACK_COMPLETE_SQL = """
+WITH f AS (
+  SELECT ORIGIN, DEST, (CASE WHEN isnan(CRS_ELAPSED_TIME) THEN NULL ELSE CRS_ELAPSED_TIME END) AS s,
+         (CASE WHEN isnan(ACTUAL_ELAPSED_TIME) THEN NULL ELSE ACTUAL_ELAPSED_TIME END)
+           - ((CASE WHEN isnan(TAXI_IN) THEN NULL ELSE TAXI_IN END) + (CASE WHEN isnan(TAXI_OUT) THEN NULL ELSE TAXI_OUT END)) AS a
+  FROM flight_records WHERE (CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) IS NOT NULL
+)
+SELECT ORIGIN AS origin, DEST AS dest, SUM(s) AS scheduled, SUM(a) AS air_time, SUM(s - a) AS slack
+FROM f WHERE s IS NOT NULL AND a IS NOT NULL
+GROUP BY ORIGIN, DEST ORDER BY slack, origin, dest
+"""
+
+ROUTE_SCORECARD_SQL = """
+SELECT ORIGIN AS origin, DEST AS dest, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE CANCELLED = 1.0) AS cancellations,
+       CAST(COALESCE(SUM(CAST(trunc((CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END)) AS BIGINT)), 0) AS BIGINT) AS dep_delay_sum,
+       AVG((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END)) AS avg_arr_delay,
+       MAX((CASE WHEN isnan(DISTANCE) THEN NULL ELSE DISTANCE END)) AS distance
+FROM flight_records GROUP BY ORIGIN, DEST ORDER BY origin, dest
+"""
+
+DAILY_TOP_ROUTES_SQL = """
+WITH t AS (
+  SELECT FL_DATE AS fl_date, ORIGIN AS origin, DEST AS dest,
+         CAST(SUM(COALESCE(CAST(trunc((CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END)) AS BIGINT), 0)) AS BIGINT) AS dep_delay_sum
+  FROM flight_records GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY fl_date
+                 ORDER BY dep_delay_sum DESC, origin NULLS FIRST, dest NULLS FIRST) AS INTEGER) AS rank
+  FROM t
+)
+SELECT fl_date, origin, dest, dep_delay_sum, rank FROM r WHERE rank <= 10
+"""
