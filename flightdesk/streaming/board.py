@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from flightdesk.operators.routes import top_routes_per_date
 from flightdesk.schema import FLIGHT_COLUMNS
+from flightdesk.sources.exports import PARSED_EXPORT_LINES_SQL
 from flightdesk.streaming.feed import delay_minutes, parse_feed
 
 TOTAL_COLUMNS = ["fl_date", "origin", "dest", "dep_delay_sum"]
@@ -170,7 +171,8 @@ class FeedStore:
         Any change of date between consecutive valid records, forwards or backwards,
         discards what was held, as the project's server does.
         """
-        cut = valid.where(F.col("FL_DATE") != F.lit(last_date)).agg(F.max("seq").alias("cut")).first()["cut"]
+        same_day = F.col("FL_DATE").eqNullSafe(F.lit(last_date).cast("date"))
+        cut = valid.where(~same_day).agg(F.max("seq").alias("cut")).first()["cut"]
         run = valid if cut is None else valid.where(F.col("seq") > F.lit(cut))
         run_totals = run.groupBy(
             F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
@@ -179,14 +181,18 @@ class FeedStore:
             prev_id = self._previous_state(earlier)
             if prev_id is not None:
                 prev_state = self.spark.read.parquet(self.path("current", prev_id))
-                prev_state = prev_state.where(F.col("fl_date") == F.lit(last_date)).select(*TOTAL_COLUMNS)
+                prev_state = prev_state.where(
+                    F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date"))
+                ).select(*TOTAL_COLUMNS)
                 run_totals = run_totals.unionByName(prev_state)
         state = run_totals.groupBy("fl_date", "origin", "dest").agg(
             F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
         )
         state.write.mode("overwrite").parquet(self.path("current", batch_id))
         # The live board ranks the full totals of the current day, late records included.
-        totals = self.spark.read.parquet(self.path("totals", batch_id)).where(F.col("fl_date") == F.lit(last_date))
+        totals = self.spark.read.parquet(self.path("totals", batch_id)).where(
+            F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date"))
+        )
         top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("live", batch_id))
 
     def _previous_state(self, earlier: list[int]) -> int | None:
@@ -283,3 +289,53 @@ def run_feed(spark: SparkSession, messages: DataFrame, root: str) -> FeedStore:
     )
     query.awaitTermination()
     return store
+
+
+# Plain SQL statements of the feed results, over a view named feed_messages.  Feed
+# payloads follow the export layout, so the export parsing statement is reused with
+# the distinct messages (one per seq) in place of export lines.
+FEED_RECORDS_SQL = PARSED_EXPORT_LINES_SQL.replace(
+    "SELECT file_name, line_no, line FROM flight_csv_lines",
+    "SELECT 'feed' AS file_name, seq AS line_no, payload AS line FROM (SELECT DISTINCT seq, payload FROM feed_messages)",
+)
+
+FEED_VALID_SQL = (
+    "SELECT line_no AS seq, " + ", ".join(FLIGHT_COLUMNS) + " FROM (" + FEED_RECORDS_SQL + ") WHERE accepted"
+)
+
+FEED_CORRUPT_SQL = "SELECT line_no AS seq, line AS payload FROM (" + FEED_RECORDS_SQL + ") WHERE NOT accepted"
+
+ROUTE_TOTALS_SQL = (
+    "SELECT FL_DATE AS fl_date, ORIGIN AS origin, DEST AS dest,\n"
+    "       CAST(SUM(COALESCE(CAST(trunc(DEP_DELAY) AS BIGINT), 0)) AS BIGINT) AS dep_delay_sum\n"
+    "FROM (" + FEED_VALID_SQL + ") GROUP BY 1, 2, 3"
+)
+
+TOP_ROUTES_SQL = (
+    "SELECT fl_date, origin, dest, dep_delay_sum, rank FROM (\n"
+    "  SELECT *, CAST(row_number() OVER (PARTITION BY fl_date ORDER BY dep_delay_sum DESC,\n"
+    "                 origin NULLS FIRST, dest NULLS FIRST) AS INTEGER) AS rank\n"
+    "  FROM (" + ROUTE_TOTALS_SQL + ")) WHERE rank <= 10"
+)
+
+CURRENT_DAY_SQL = (
+    "WITH v AS (" + FEED_VALID_SQL + "),\n"
+    "last AS (SELECT FL_DATE AS d FROM v ORDER BY seq DESC LIMIT 1),\n"
+    "cut AS (SELECT MAX(seq) AS c FROM v, last WHERE v.FL_DATE IS DISTINCT FROM last.d)\n"
+    "SELECT FL_DATE AS fl_date, ORIGIN AS origin, DEST AS dest,\n"
+    "       CAST(SUM(COALESCE(CAST(trunc(DEP_DELAY) AS BIGINT), 0)) AS BIGINT) AS dep_delay_sum\n"
+    "FROM v, cut WHERE cut.c IS NULL OR v.seq > cut.c GROUP BY 1, 2, 3"
+)
+
+LIVE_BOARD_SQL = (
+    "WITH t AS (" + TOP_ROUTES_SQL + "),\n"
+    "last AS (SELECT FL_DATE AS d FROM (" + FEED_VALID_SQL + ") ORDER BY seq DESC LIMIT 1)\n"
+    "SELECT t.* FROM t, last WHERE t.fl_date IS NOT DISTINCT FROM last.d"
+)
+
+RUNNING_DELAY_SQL = (
+    "SELECT seq, FL_DATE AS fl_date, ORIGIN AS origin, DEST AS dest,\n"
+    "       CAST(SUM(COALESCE(CAST(trunc(DEP_DELAY) AS BIGINT), 0)) OVER (PARTITION BY FL_DATE, ORIGIN, DEST\n"
+    "            ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS dep_delay_sum\n"
+    "FROM (" + FEED_VALID_SQL + ")"
+)
