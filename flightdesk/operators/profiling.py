@@ -125,7 +125,8 @@ def pairwise_density(df: DataFrame, columns: list[str] | None = None, bins: int
             b = F.when(v.isNotNull(), F.lit(0))
         else:
             raw = F.floor(F.lit(float(bins)) * (v - F.lit(lo)) / F.lit(hi - lo)).cast("int")
-            b = F.least(raw, F.lit(bins - 1))
+            # The maximum falls in the last bin; least() would also turn NULL into a bin.
+            b = F.when(raw > bins - 1, F.lit(bins - 1)).otherwise(raw)
         binned.append(b.alias(f"b{i}"))
     cells = F.explode(
         F.array(
