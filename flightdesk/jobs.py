@@ -111,11 +111,7 @@ def cancellation_model_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def departure_slot_model(spark: SparkSession, folder: str) -> DataFrame:
     """Slot model over all complete flights: its coefficients per class and feature."""
-    flights = _flights(spark, folder)
-    fitted = models.departure_slot_model(flights)
-    return models.model_coefficients(models.cancellation_model(flights), fitted).where(
-        "model = 'departure_slot'"
-    )
+    return models.slot_coefficients(models.departure_slot_model(_flights(spark, folder)))
 
 
 def departure_slot_model_study(spark: SparkSession, folder: str) -> DataFrame:

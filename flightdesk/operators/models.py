@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flightdesk.operators.lookups import bounded_broadcast
 from flightdesk.operators.profiling import complete_cases
+from flightdesk.plans.parallelism import spread
 
 # Solver settings: tight enough that the weights sit within 1e-6 of the optimum.
 MAX_ITER = 500
@@ -83,7 +84,7 @@ def fit_cancellation_model(encoded: DataFrame) -> CancellationModel:
 
     Only the training vectors are cached, for the solver's repeated passes.
     """
-    data = _route_features(encoded).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(_route_features(encoded).select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         lr = LogisticRegression(
@@ -155,7 +156,7 @@ def _slot_features(rows: DataFrame) -> DataFrame:
     return assembler.transform(rows)
 
 
-def departure_slot_model(df: DataFrame, max_iter: int = 100) -> SlotModel:
+def departure_slot_model(df: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> SlotModel:
     """Multinomial logistic regression of CRS_DEP_TIME (one class per slot) on wheels times.
 
     Trains on the complete cases of ``df``; the label is indexed first, so there is
@@ -166,7 +167,7 @@ def departure_slot_model(df: DataFrame, max_iter: int = 100) -> SlotModel:
         F.col("WHEELS_OFF").cast("double").alias("WHEELS_OFF"),
         F.col("WHEELS_ON").cast("double").alias("WHEELS_ON"),
     )
-    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         indexer = StringIndexer(inputCol="slot", outputCol="label", stringOrderType="alphabetAsc").fit(data)
@@ -177,7 +178,7 @@ def departure_slot_model(df: DataFrame, max_iter: int = 100) -> SlotModel:
             standardization=False,
             fitIntercept=True,
             maxIter=max_iter,
-            tol=1e-9,
+            tol=tol,
         )
         model = lr.fit(_slot_features(indexer.transform(data)))
     finally:
@@ -200,6 +201,18 @@ def slot_predictions(fitted: SlotModel, df: DataFrame) -> DataFrame:
     )
 
 
+def slot_coefficients(slot: SlotModel) -> DataFrame:
+    """Weights of a fitted slot model: class_label (hhmm), feature, coefficient."""
+    rows = []
+    matrix = slot.model.coefficientMatrix.toArray()
+    intercepts = slot.model.interceptVector.toArray()
+    for k, label in enumerate(slot.indexer.labels):
+        rows.append((label, "WHEELS_OFF", float(matrix[k][0])))
+        rows.append((label, "WHEELS_ON", float(matrix[k][1])))
+        rows.append((label, "intercept", float(intercepts[k])))
+    return _session().createDataFrame(rows, "class_label string, feature string, coefficient double")
+
+
 def model_coefficients(cancel: CancellationModel, slot: SlotModel) -> DataFrame:
     """Fitted weights of both models as rows: model, class_label, feature, coefficient.
 

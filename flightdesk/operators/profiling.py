@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdesk.functions.expressions import missing, present
+from flightdesk.plans.parallelism import spread
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -128,27 +129,33 @@ def pairwise_density(df: DataFrame, columns: list[str] | None = None, bins: int
             # The maximum falls in the last bin; least() would also turn NULL into a bin.
             b = F.when(raw > bins - 1, F.lit(bins - 1)).otherwise(raw)
         binned.append(b.alias(f"b{i}"))
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(x).alias("x_col"),
-                    F.lit(y).alias("y_col"),
-                    F.col(f"b{i}").alias("x_bin"),
-                    F.col(f"b{j}").alias("y_bin"),
-                )
-                for (i, x), (j, y) in combinations(list(enumerate(columns)), 2)
-            ]
+    # Each cell is one integer: pair number * bins^2 + x_bin * bins + y_bin, so the
+    # exploded rows and the hash aggregation carry a single long instead of a struct.
+    pairs = list(combinations(list(enumerate(columns)), 2))
+    cell_codes = [
+        F.when(
+            F.col(f"b{i}").isNotNull() & F.col(f"b{j}").isNotNull(),
+            F.lit(p * bins * bins) + F.col(f"b{i}") * bins + F.col(f"b{j}"),
         )
-    )
-    return (
-        df.select(*binned)
-        .select(cells.alias("c"))
-        .select("c.*")
-        .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-        .groupBy("x_col", "y_col", "x_bin", "y_bin")
+        for p, ((i, _), (j, _)) in enumerate(pairs)
+    ]
+    counts = (
+        spread(df.select(*binned))
+        .select(F.explode(F.array(*cell_codes)).alias("cell"))
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    pair = (F.col("cell") / (bins * bins)).cast("int")
+    x_names = F.array(*[F.lit(x) for (_, x), _ in pairs])
+    y_names = F.array(*[F.lit(y) for _, (_, y) in pairs])
+    return counts.select(
+        F.element_at(x_names, pair + 1).alias("x_col"),
+        F.element_at(y_names, pair + 1).alias("y_col"),
+        ((F.col("cell") % (bins * bins)) / bins).cast("int").alias("x_bin"),
+        (F.col("cell") % bins).cast("int").alias("y_bin"),
+        "n",
+    )
 
 
 def pairwise_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
