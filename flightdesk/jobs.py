@@ -219,6 +219,18 @@ def carrier_punctuality_scorecard(spark: SparkSession, folder: str) -> DataFrame
     return reports.carrier_punctuality_scorecard(_flights(spark, folder))
 
 
+def cancellation_reasons_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellation_reasons_by_carrier(_flights(spark, folder))
+
+
+def taxi_out_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.taxi_out_by_origin(_flights(spark, folder))
+
+
+def delay_by_departure_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_by_departure_hour(_flights(spark, folder))
+
+
 def cause_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return causes.cause_counts_by_month(_flights(spark, folder))
 

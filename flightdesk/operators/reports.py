@@ -162,6 +162,53 @@ def carrier_punctuality_scorecard(df: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_reasons_by_carrier(df: DataFrame) -> DataFrame:
+    """Cancelled flights per carrier and cancellation code (A carrier, B weather, C system, D security).
+
+    The code is taken as stored; a cancelled flight without a code forms its own NULL row.
+    Ordered by carrier, then code, NULL first.
+    """
+    clean = with_nan_as_null(df, ["CANCELLED"])
+    return (
+        clean.where(cancelled())
+        .groupBy(F.col("OP_CARRIER").alias("carrier"), F.col("CANCELLATION_CODE").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("cancellations"))
+        .orderBy(F.asc_nulls_first("carrier"), F.asc_nulls_first("reason"))
+    )
+
+
+def taxi_out_by_origin(df: DataFrame) -> DataFrame:
+    """Per origin airport: departed flights with a taxi-out time and their mean taxi-out minutes.
+
+    Ordered by the mean descending, then origin.
+    """
+    clean = with_nan_as_null(df, ["TAXI_OUT"])
+    return (
+        clean.where(F.col("TAXI_OUT").isNotNull())
+        .groupBy(F.col("ORIGIN").alias("origin"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("TAXI_OUT").alias("avg_taxi_out"))
+        .orderBy(F.desc("avg_taxi_out"), F.asc_nulls_first("origin"))
+    )
+
+
+def delay_by_departure_hour(df: DataFrame) -> DataFrame:
+    """Per scheduled departure hour (0-24 from hhmm): flights, late arrivals, mean arrival delay.
+
+    The best and worst hours of the day to fly; hour 24 holds flights scheduled at 2400.
+    """
+    clean = with_nan_as_null(df, ["ARR_DELAY"])
+    return (
+        clean.where(F.col("CRS_DEP_TIME").isNotNull())
+        .groupBy((F.col("CRS_DEP_TIME") / 100).cast("int").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(late()).alias("late"),
+            F.avg("ARR_DELAY").alias("avg_arr_delay"),
+        )
+        .orderBy("hour")
+    )
+
+
 # Plain SQL statements of the same reports, over a view named flight_records.  They
 # state each report's result independently of the DataFrame code above.
 
@@ -251,3 +298,23 @@ SELECT OP_CARRIER AS carrier, COUNT(*) AS flights,
        AVG((CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END)) AS avg_arr_delay
 FROM flight_records GROUP BY OP_CARRIER ORDER BY carrier NULLS FIRST
 """
+
+CANCELLATION_REASONS_BY_CARRIER_SQL = """
+SELECT OP_CARRIER AS carrier, CANCELLATION_CODE AS reason, COUNT(*) AS cancellations
+FROM flight_records WHERE CANCELLED = 1.0
+GROUP BY 1, 2 ORDER BY carrier NULLS FIRST, reason NULLS FIRST
+"""
+
+TAXI_OUT_BY_ORIGIN_SQL = """
+SELECT ORIGIN AS origin, COUNT(*) AS flights, AVG(TAXI_OUT) AS avg_taxi_out
+FROM flight_records WHERE TAXI_OUT IS NOT NULL AND NOT isnan(TAXI_OUT)
+GROUP BY 1 ORDER BY avg_taxi_out DESC, origin NULLS FIRST
+"""
+
+DELAY_BY_DEPARTURE_HOUR_SQL = """
+SELECT CAST(CRS_DEP_TIME // 100 AS INTEGER) AS hour, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE (CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) > 0) AS late,
+       AVG(CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) AS avg_arr_delay
+FROM flight_records WHERE CRS_DEP_TIME IS NOT NULL
+GROUP BY 1 ORDER BY hour
+"""

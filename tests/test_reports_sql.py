@@ -22,6 +22,9 @@ CASES = [
     (jobs.avg_delay_by_distance, reports.AVG_DELAY_BY_DISTANCE_SQL, True),
     (jobs.monthly_punctuality_summary, reports.MONTHLY_PUNCTUALITY_SUMMARY_SQL, True),
     (jobs.carrier_punctuality_scorecard, reports.CARRIER_PUNCTUALITY_SCORECARD_SQL, True),
+    (jobs.cancellation_reasons_by_carrier, reports.CANCELLATION_REASONS_BY_CARRIER_SQL, True),
+    (jobs.taxi_out_by_origin, reports.TAXI_OUT_BY_ORIGIN_SQL, True),
+    (jobs.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL, True),
     (jobs.cause_counts_by_month, causes.CAUSE_COUNTS_BY_MONTH_SQL, True),
     (jobs.cause_share_by_month, causes.CAUSE_SHARE_BY_MONTH_SQL, False),
     (jobs.cause_share_formatted, causes.CAUSE_SHARE_FORMATTED_SQL, True),
