@@ -3,10 +3,12 @@
 from flightdesk.functions.expressions import (
     cancelled,
     diverted,
+    has_value,
     late,
     missing,
     nan_to_null,
     on_time,
+    positive,
     present,
     recovered,
     trunc_minutes,

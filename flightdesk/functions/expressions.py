@@ -44,6 +44,16 @@ def present(df: DataFrame, column: str) -> Column:
     return ~missing(df, column)
 
 
+# The predicates below compare the raw columns, so Spark pushes the comparisons into
+# the Parquet scan.  NaN never equals a number, but Spark orders it above every
+# number, so the strict "greater than" tests also exclude NaN explicitly.
+
+
+def positive(c: str) -> Column:
+    """Strictly positive, with NaN counting as missing."""
+    return (F.col(c) > 0.0) & ~F.isnan(F.col(c))
+
+
 def cancelled(c: str = "CANCELLED") -> Column:
     """A cancelled flight: the flag equals 1.0."""
     return F.col(c) == 1.0
@@ -56,7 +66,7 @@ def diverted(c: str = "DIVERTED") -> Column:
 
 def late(c: str = "ARR_DELAY") -> Column:
     """A late arrival: strictly positive delay, no grace period."""
-    return F.col(c) > 0.0
+    return positive(c)
 
 
 def on_time(c: str = "ARR_DELAY") -> Column:
@@ -66,7 +76,12 @@ def on_time(c: str = "ARR_DELAY") -> Column:
 
 def recovered(dep: str = "DEP_DELAY", arr: str = "ARR_DELAY") -> Column:
     """A flight that left late and still arrived early, both strictly."""
-    return (F.col(dep) > 0.0) & (F.col(arr) < 0.0)
+    return positive(dep) & (F.col(arr) < 0.0)
+
+
+def has_value(c: str) -> Column:
+    """Neither NULL nor NaN; the NULL test is pushed into the scan."""
+    return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
 def trunc_minutes(c: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import nan_to_null
+from flightdesk.functions.expressions import positive
 
 # Output name and source column of the four causes the project reports.
 FOUR_CAUSES: list[tuple[str, str]] = [
@@ -34,7 +34,7 @@ FIVE_CAUSES: list[tuple[str, str]] = [
 
 def _cause_counts(df: DataFrame, causes: list[tuple[str, str]]) -> DataFrame:
     counts = df.groupBy(F.month("FL_DATE").alias("month")).agg(
-        *[F.count_if(nan_to_null(F.col(src)) > 0.0).alias(f"n_{name}") for name, src in causes]
+        *[F.count_if(positive(src)).alias(f"n_{name}") for name, src in causes]
     )
     total = sum((F.col(f"n_{name}") for name, _ in causes), F.lit(0))
     return counts.where(F.col("month").isNotNull() & (total > 0))

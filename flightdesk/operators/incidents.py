@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import cancelled, late, with_nan_as_null
+from flightdesk.functions.expressions import cancelled, late
 
 
 def _incidents(df: DataFrame, keys: list[Column]) -> DataFrame:
-    clean = with_nan_as_null(df, ["ARR_DELAY", "CANCELLED"])
+    # The first filter is a superset the Parquet scan can apply (NaN > 0 holds in
+    # Spark); the second is the exact test.
     counts = (
-        clean.where(late() | cancelled())
+        df.where((F.col("ARR_DELAY") > 0.0) | cancelled())
+        .where(late() | cancelled())
         .groupBy(*keys)
         .agg(F.count_if(late()).alias("delays"), F.count_if(cancelled()).alias("cancellations"))
     )

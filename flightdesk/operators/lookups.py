@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import cancelled, late, with_nan_as_null
+from flightdesk.functions.expressions import cancelled, has_value, late
 
 # Largest dimension table (rows) that is shipped to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -29,8 +29,7 @@ def delays_by_origin_city(flights: DataFrame, airports: DataFrame) -> DataFrame:
     state.  Ordered by delays descending, then city and state.
     """
     per_origin = (
-        with_nan_as_null(flights, ["ARR_DELAY"])
-        .where(late())
+        flights.where(late())
         .groupBy("ORIGIN")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -50,8 +49,7 @@ def cancellations_by_carrier_name(flights: DataFrame, carriers: DataFrame) -> Da
     flight outside every period, or with an unknown or NULL code, gets a NULL name.
     """
     per_day = (
-        with_nan_as_null(flights, ["CANCELLED"])
-        .where(cancelled())
+        flights.where(cancelled())
         .groupBy("OP_CARRIER", "FL_DATE")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -76,7 +74,7 @@ def arrival_delay_quantiles_by_carrier(df: DataFrame, accuracy: int = 10000) ->
     carrier with a third of all rows costs no more than any other; the rank error is
     at most n / ``accuracy``.  Each returned value is an actual delay of the carrier.
     """
-    clean = with_nan_as_null(df, ["ARR_DELAY"]).where(F.col("ARR_DELAY").isNotNull())
+    clean = df.where(has_value("ARR_DELAY"))
     q = F.percentile_approx("ARR_DELAY", [0.5, 0.9, 0.99], accuracy)
     return (
         clean.groupBy(F.col("OP_CARRIER").alias("carrier"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import cancelled, late, nan_to_null, on_time, recovered, with_nan_as_null
+from flightdesk.functions.expressions import cancelled, has_value, late, nan_to_null, on_time, recovered
 
 
 def _filtered_count(
@@ -23,9 +23,8 @@ def _filtered_count(
     count_name: str,
     order: list[Column],
 ) -> DataFrame:
-    clean = with_nan_as_null(df)
     return (
-        clean.where(condition)
+        df.where(condition)
         .groupBy(key.alias(key_name))
         .agg(F.count(key).alias(count_name))
         .orderBy(*order)
@@ -123,15 +122,14 @@ def avg_delay_by_distance(df: DataFrame) -> DataFrame:
 
 def monthly_punctuality_summary(df: DataFrame) -> DataFrame:
     """One row per (year, month): flights, cancellations, diversions, late arrivals, mean delay."""
-    clean = with_nan_as_null(df)
     return (
-        clean.groupBy(F.year("FL_DATE").alias("year"), F.month("FL_DATE").alias("month"))
+        df.groupBy(F.year("FL_DATE").alias("year"), F.month("FL_DATE").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(cancelled()).alias("cancelled"),
             F.count_if(F.col("DIVERTED") == 1.0).alias("diverted"),
             F.count_if(late()).alias("late"),
-            F.avg("ARR_DELAY").alias("avg_arr_delay"),
+            F.avg(nan_to_null(F.col("ARR_DELAY"))).alias("avg_arr_delay"),
         )
         .orderBy("year", "month")
     )
@@ -139,15 +137,14 @@ def monthly_punctuality_summary(df: DataFrame) -> DataFrame:
 
 def carrier_punctuality_scorecard(df: DataFrame) -> DataFrame:
     """One row per carrier (NULL included): flights, cancellations, late, recoveries, rates."""
-    clean = with_nan_as_null(df)
     return (
-        clean.groupBy(F.col("OP_CARRIER").alias("carrier"))
+        df.groupBy(F.col("OP_CARRIER").alias("carrier"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(cancelled()).alias("cancellations"),
             F.count_if(late()).alias("late"),
             F.count_if(recovered()).alias("recoveries"),
-            F.avg("ARR_DELAY").alias("avg_arr_delay"),
+            F.avg(nan_to_null(F.col("ARR_DELAY"))).alias("avg_arr_delay"),
         )
         .select(
             "carrier",
@@ -168,9 +165,8 @@ def cancellation_reasons_by_carrier(df: DataFrame) -> DataFrame:
     The code is taken as stored; a cancelled flight without a code forms its own NULL row.
     Ordered by carrier, then code, NULL first.
     """
-    clean = with_nan_as_null(df, ["CANCELLED"])
     return (
-        clean.where(cancelled())
+        df.where(cancelled())
         .groupBy(F.col("OP_CARRIER").alias("carrier"), F.col("CANCELLATION_CODE").alias("reason"))
         .agg(F.count(F.lit(1)).alias("cancellations"))
         .orderBy(F.asc_nulls_first("carrier"), F.asc_nulls_first("reason"))
@@ -182,9 +178,8 @@ def taxi_out_by_origin(df: DataFrame) -> DataFrame:
 
     Ordered by the mean descending, then origin.
     """
-    clean = with_nan_as_null(df, ["TAXI_OUT"])
     return (
-        clean.where(F.col("TAXI_OUT").isNotNull())
+        df.where(has_value("TAXI_OUT"))
         .groupBy(F.col("ORIGIN").alias("origin"))
         .agg(F.count(F.lit(1)).alias("flights"), F.avg("TAXI_OUT").alias("avg_taxi_out"))
         .orderBy(F.desc("avg_taxi_out"), F.asc_nulls_first("origin"))
@@ -196,14 +191,13 @@ def delay_by_departure_hour(df: DataFrame) -> DataFrame:
 
     The best and worst hours of the day to fly; hour 24 holds flights scheduled at 2400.
     """
-    clean = with_nan_as_null(df, ["ARR_DELAY"])
     return (
-        clean.where(F.col("CRS_DEP_TIME").isNotNull())
+        df.where(F.col("CRS_DEP_TIME").isNotNull())
         .groupBy((F.col("CRS_DEP_TIME") / 100).cast("int").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(late()).alias("late"),
-            F.avg("ARR_DELAY").alias("avg_arr_delay"),
+            F.avg(nan_to_null(F.col("ARR_DELAY"))).alias("avg_arr_delay"),
         )
         .orderBy("hour")
     )

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import cancelled, nan_to_null, trunc_minutes, with_nan_as_null
+from flightdesk.functions.expressions import cancelled, has_value, trunc_minutes, with_nan_as_null
 
 
 def route_delay_totals(df: DataFrame) -> DataFrame:
     """Per route with a departure delay: the sum of delays truncated to whole minutes."""
     minutes = trunc_minutes(F.col("DEP_DELAY"))
     return (
-        df.where(minutes.isNotNull())
+        df.where(F.col("DEP_DELAY").isNotNull() & minutes.isNotNull())
         .groupBy(F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"))
         .agg(F.sum(minutes).alias("dep_delay_sum"))
     )
@@ -45,10 +45,10 @@ def flight_air_time(df: DataFrame) -> DataFrame:
     so slack includes the planned taxi time.  Any missing input makes a value NULL.
     """
     clean = with_nan_as_null(
-        df, ["DEP_DELAY", "CRS_ELAPSED_TIME", "ACTUAL_ELAPSED_TIME", "TAXI_IN", "TAXI_OUT"]
+        df.where(has_value("DEP_DELAY")), ["CRS_ELAPSED_TIME", "ACTUAL_ELAPSED_TIME", "TAXI_IN", "TAXI_OUT"]
     )
     air_time = F.col("ACTUAL_ELAPSED_TIME") - (F.col("TAXI_IN") + F.col("TAXI_OUT"))
-    return clean.where(F.col("DEP_DELAY").isNotNull()).select(
+    return clean.select(
         F.col("ORIGIN").alias("origin"),
         F.col("DEST").alias("dest"),
         F.col("CRS_ELAPSED_TIME").alias("scheduled"),
