@@ -8,6 +8,8 @@ under a fresh folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdesk.operators import causes, cleaning, incidents, lookups, models, profiling, reports, routes
@@ -314,14 +316,19 @@ def arrival_delay_quantiles_by_carrier(spark: SparkSession, folder: str) -> Data
 # -- the live feed -----------------------------------------------------------------
 
 
+# The live-board store of each feed folder, per Spark application.
+_FEED_STORES: dict[tuple[str, str], str] = {}
+
+
 def _feed_store(spark: SparkSession, folder: str) -> FeedStore:
-    """Run the live board over the feed table, read as a stream, then once more.
+    """Bring the live board of ``folder``'s feed up to date and return its store.
 
-    The second run restarts from the checkpoint and finds nothing new, so its
-    results must equal the first run's.
+    The first call in an application starts a store in a fresh folder; later calls
+    restart the stream from its checkpoint, so they process only messages that
+    arrived since, and every feed job of the application reads the same store.
     """
-    root = fresh_dir(spark, "feed")
-    run_feed(spark, read_feed_stream(spark, folder, FEED_FILE), root)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    root = _FEED_STORES.setdefault(key, fresh_dir(spark, "feed"))
     return run_feed(spark, read_feed_stream(spark, folder, FEED_FILE), root)
 
 
