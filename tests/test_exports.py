@@ -152,3 +152,23 @@ def test_upsert_rewrites_only_touched_months(spark):
     second = spark.read.parquet(f"{table}/snapshot=1").select("flight_month").distinct().collect()
     assert all(r.flight_month.startswith("2018") for r in second)
     assert exports.read_flight_table(spark, table).where(F.year("FL_DATE") == 2009).count() > 0
+
+
+def test_csv_sink_writes_one_file_in_report_order(spark):
+    from flightdesk.operators import reports
+    from flightdesk.sources import csv_files
+
+    flights = spark.read.parquet(os.path.join(data_dir("odd"), "flight_records.parquet"))
+    report = reports.recoveries_by_carrier(flights)
+    target = fresh_dir(spark, "test-sink")
+    csv_files.csv_sink(report, target)
+    files = [f for f in os.listdir(target) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(target, files[0])) as handle:
+        text = handle.read().splitlines()
+    assert text[0] == "carrier,recoveries"
+    assert sum(1 for line in text if line == "carrier,recoveries") == 1
+    back = csv_files.read_report_csv(spark, target, report)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
+    with pytest.raises(Exception):
+        csv_files.csv_sink(report, target)
