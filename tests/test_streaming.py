@@ -119,3 +119,34 @@ def test_late_record_resets_current_day_but_counts_for_its_date(spark, scratch_d
     assert current == [("2018-03-01", 4)]
     board_rows = [(str(r.fl_date), r.dep_delay_sum, r.rank) for r in store.live_board().collect()]
     assert board_rows == [("2018-03-01", 9, 1)]
+
+
+def test_lateness_drops_records_behind_the_watermark(spark, scratch_dir):
+    from flightdesk.streaming.lateness import route_delay_with_lateness
+
+    # Made-up feed, one message per micro-batch.
+    def rec(date, delay):
+        return (
+            f"{date},W2,1,AAA,BBB,900,900.0,{delay},10.0,910.0,1010.0,5.0,1015,1015.0,"
+            "0.0,0.0,,0.0,75.0,75.0,60.0,300.0,,,,,,"
+        )
+
+    messages = [
+        (1, rec("2018-03-10", "5.0")),
+        (2, rec("2018-03-20", "7.0")),
+        (3, rec("2018-03-18", "2.0")),  # two days late: accepted
+        (4, rec("2018-03-10", "100.0")),  # ten days late: dropped
+        (5, rec("2018-03-20", "1.0")),
+    ]
+    folder = os.path.join(scratch_dir, "lateness-feed")
+    os.makedirs(folder)
+    for seq, payload in messages:
+        pq.write_table(
+            pa.table({"seq": [seq], "sent_at": pa.array([seq * 1000], pa.timestamp("us", "UTC")), "payload": [payload]}),
+            os.path.join(folder, f"m{seq}.parquet"),
+        )
+        time.sleep(0.05)
+    stream = read_feed_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
+    totals = route_delay_with_lateness(spark, stream, fresh_dir(spark, "t-late"), "3 days")
+    got = sorted((str(r.fl_date), r.dep_delay_sum) for r in totals.collect())
+    assert got == [("2018-03-10", 5), ("2018-03-18", 2), ("2018-03-20", 8)]
