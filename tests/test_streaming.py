@@ -150,3 +150,19 @@ def test_lateness_drops_records_behind_the_watermark(spark, scratch_dir):
     totals = route_delay_with_lateness(spark, stream, fresh_dir(spark, "t-late"), "3 days")
     got = sorted((str(r.fl_date), r.dep_delay_sum) for r in totals.collect())
     assert got == [("2018-03-10", 5), ("2018-03-18", 2), ("2018-03-20", 8)]
+
+
+def test_running_delay_across_seq_buckets(spark):
+    # Made-up log: one busy route-day spread over many small seq buckets, plus NULL keys.
+    rows = [(seq, "2018-03-01", "AAA", "BBB", float(seq % 7) - 3.5) for seq in range(0, 200)]
+    rows += [(1000 + i, None, None, "BBB", 1.0) for i in range(5)]
+    log = spark.createDataFrame(rows, "seq bigint, d string, ORIGIN string, DEST string, DEP_DELAY double")
+    log = log.selectExpr("seq", "CAST(d AS DATE) AS FL_DATE", "ORIGIN", "DEST", "DEP_DELAY")
+    got = {r.seq: r.dep_delay_sum for r in route_running_delay(log, bucket_width=16).collect()}
+    total, expected = 0, {}
+    for seq, _, _, _, delay in rows[:200]:
+        total += int(delay)
+        expected[seq] = total
+    for i in range(5):
+        expected[1000 + i] = i + 1
+    assert got == expected
