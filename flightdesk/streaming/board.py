@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdesk.operators.routes import top_routes_per_date
-from flightdesk.schema import FLIGHT_COLUMNS
+from flightdesk.schema import FLIGHT_COLUMNS, FLIGHT_FIELDS
 from flightdesk.sources.exports import PARSED_EXPORT_LINES_SQL
 from flightdesk.streaming.feed import delay_minutes, parse_feed
 
@@ -98,12 +98,20 @@ class FeedStore:
     def apply_batch(self, parsed: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of parsed feed messages (output of :func:`parse_feed`)."""
         earlier = self.committed(below=batch_id)
-        fresh = parsed.dropDuplicates(["seq"])
+        fresh = parsed.dropDuplicates(["seq"]).persist()
+        try:
+            self._apply(fresh, batch_id, earlier)
+        finally:
+            fresh.unpersist()
+
+    def _apply(self, fresh: DataFrame, batch_id: int, earlier: list[int]) -> None:
         bounds = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if bounds["lo"] is None:
             self._write_progress(batch_id, None, None, None, 0)
             return
-        seen = self._records(earlier, ["valid", "corrupt"])
+        # A re-delivered message repeats a seq; only earlier batches whose seq range
+        # overlaps this batch's can hold it.
+        seen = self._records(self._overlapping(earlier, bounds["lo"], bounds["hi"]), ["valid", "corrupt"])
         if seen is not None:
             seen_seq = seen.select("seq").where(F.col("seq").between(bounds["lo"], bounds["hi"]))
             fresh = fresh.join(seen_seq, "seq", "left_anti")
@@ -127,6 +135,14 @@ class FeedStore:
         self._update_current(valid, batch_id, earlier, last_date)
         self._write_progress(batch_id, bounds["lo"], bounds["hi"], last_date, n_valid, last_seq)
 
+    def _overlapping(self, earlier: list[int], lo: int, hi: int) -> list[int]:
+        """Earlier batches whose stored seq range meets [lo, hi]."""
+        progress = self._read("progress", earlier)
+        if progress is None:
+            return []
+        hits = progress.where((F.col("seq_lo") <= hi) & (F.col("seq_hi") >= lo)).select("batch_id")
+        return sorted(r["batch_id"] for r in hits.collect())
+
     def _write_progress(self, batch_id, lo, hi, last_date, n_valid, last_seq=None) -> None:
         row = [(lo, hi, last_seq, last_date, n_valid)]
         schema = "seq_lo bigint, seq_hi bigint, last_seq bigint, last_date date, n_valid bigint"
@@ -178,7 +194,7 @@ class FeedStore:
             F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
         ).agg(F.sum(delay_minutes(run)).alias("dep_delay_sum"))
         if cut is None:
-            prev_id = self._previous_state(earlier)
+            prev_id = self._last_active_batch(earlier)
             if prev_id is not None:
                 prev_state = self.spark.read.parquet(self.path("current", prev_id))
                 prev_state = prev_state.where(
@@ -195,13 +211,13 @@ class FeedStore:
         )
         top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("live", batch_id))
 
-    def _previous_state(self, earlier: list[int]) -> int | None:
-        """Batch id of the latest earlier current-day state, if the previous run is still open."""
-        progress = self._read("progress", earlier)
+    def _last_active_batch(self, batches: list[int]) -> int | None:
+        """The latest of ``batches`` that held valid records, whose states are stored."""
+        progress = self._read("progress", batches)
         if progress is None:
             return None
-        last = progress.where(F.col("n_valid") > 0).orderBy(F.desc("batch_id")).select("batch_id").first()
-        return None if last is None else last["batch_id"]
+        last = progress.where(F.col("n_valid") > 0).agg(F.max("batch_id").alias("b")).first()["b"]
+        return last
 
     # -- reading results -----------------------------------------------------------
 
@@ -243,23 +259,16 @@ class FeedStore:
             )
         return latest.select(*TOTAL_COLUMNS, "rank")
 
-    def _last_state_id(self, table: str) -> int | None:
-        progress = self._read("progress", self.committed())
-        if progress is None:
-            return None
-        last = progress.where(F.col("n_valid") > 0).orderBy(F.desc("batch_id")).select("batch_id").first()
-        return None if last is None else last["batch_id"]
-
     def current_day(self) -> DataFrame:
         """Route totals held for the current run of one date (reset on every date change)."""
-        last = self._last_state_id("current")
+        last = self._last_active_batch(self.committed())
         if last is None:
             return self.spark.createDataFrame([], "fl_date date, origin string, dest string, dep_delay_sum bigint")
         return self.spark.read.parquet(self.path("current", last)).select(*TOTAL_COLUMNS)
 
     def live_board(self) -> DataFrame:
         """The top routes of the current day: the date of the valid record with the highest seq."""
-        last = self._last_state_id("live")
+        last = self._last_active_batch(self.committed())
         if last is None:
             return self.spark.createDataFrame(
                 [], "fl_date date, origin string, dest string, dep_delay_sum bigint, rank int"
@@ -267,8 +276,6 @@ class FeedStore:
         return self.spark.read.parquet(self.path("live", last)).select(*TOTAL_COLUMNS, "rank")
 
     def _log_schema(self) -> str:
-        from flightdesk.schema import FLIGHT_FIELDS
-
         return "seq bigint, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLIGHT_FIELDS)
 
 
