@@ -1,4 +1,4 @@
-"""Jobs: every report and study bound to a folder of the project's Parquet tables.
+"""Jobs: every report and study bound to a folder of flight Parquet tables.
 
 Each job takes a Spark session and the folder holding ``flight_records.parquet``
 and its sibling tables, and returns a lazy DataFrame (jobs that store tables or
@@ -16,6 +16,7 @@ from flightdesk.operators import causes, cleaning, incidents, lookups, models, p
 from flightdesk.plans import studies
 from flightdesk.plans.sql import CARRIER_SUMMARY_SQL, sql_over_flights as _sql_over_flights
 from flightdesk.plans.storage import fresh_dir
+from flightdesk.schema import FLIGHT_COLUMNS
 from flightdesk.sources import csv_files, exports, tables
 from flightdesk.streaming import lateness
 from flightdesk.streaming.board import FeedStore, run_feed
@@ -121,7 +122,7 @@ def departure_slot_model_study(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """Weights of both models fitted on the project's training set (first 10,000 flights)."""
+    """Weights of both models fitted on the standard training set (first 10,000 flights)."""
     train = studies.training_set(_flights(spark, folder))
     encoded = models.encode_routes(train, models.airport_dictionary(train))
     return models.model_coefficients(models.fit_cancellation_model(encoded), models.departure_slot_model(train))

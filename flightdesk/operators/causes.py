@@ -1,9 +1,8 @@
 """Delay causes per calendar month: counts of flights and their shares.
 
 The four-cause reports count flights with positive minutes for the carrier,
-weather, air-system and late-aircraft causes; the project prints the late-aircraft
-count under a "security" heading, and :func:`cause_share_five_causes` adds the
-security cause itself.  All counts come from one scan and one aggregation with a
+weather, air-system and late-aircraft causes (the security cause is left out of
+these four); :func:`cause_share_five_causes` adds the security cause.  All counts come from one scan and one aggregation with a
 conditional count per cause, instead of one query and one join per cause.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdesk.functions.expressions import positive
 
-# Output name and source column of the four causes the project reports.
+# Output name and source column of the four causes in the monthly cause reports.
 FOUR_CAUSES: list[tuple[str, str]] = [
     ("carrier", "CARRIER_DELAY"),
     ("weather", "WEATHER_DELAY"),

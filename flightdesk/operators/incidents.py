@@ -1,7 +1,7 @@
 """Incidents (late arrivals plus cancellations) per calendar month and calendar day.
 
 The counts are pooled over years.  A flight that is both late and cancelled counts
-twice, as the project adds its two separate counts.  The best and worst periods are
+twice: the report adds two separate counts.  The best and worst periods are
 found with a window over the small aggregate (12 or 366 rows), so the flight table
 is scanned once.
 """
@@ -60,8 +60,7 @@ def best_worst_month(df: DataFrame) -> DataFrame:
 def best_worst_day(df: DataFrame) -> DataFrame:
     """Days at the maximum, or at the minimum taken outside February and every 29th.
 
-    The minimum leaves out all of February and every 29th, as the project's report
-    does; a February day or a 29th that ties that minimum is still returned.
+    The minimum leaves out all of February and every 29th; a February day or a 29th that ties that minimum is still returned.
     """
     eligible = (F.col("month") != 2) & (F.col("day") != 29)
     return _extremes(incidents_by_calendar_day(df), ["month", "day"], eligible)

@@ -55,8 +55,7 @@ def cancellations_by_date(df: DataFrame) -> DataFrame:
 def cancellations_by_month(df: DataFrame) -> DataFrame:
     """Cancelled flights per calendar month, years pooled; month descending.
 
-    The project titles this report "delays per month"; :func:`delays_by_month`
-    counts late arrivals instead.
+    :func:`delays_by_month` counts late arrivals per month instead.
     """
     month = F.month("FL_DATE")
     return _filtered_count(df, cancelled(), month, "month", "cancellations", [F.desc("month")])
@@ -75,8 +74,7 @@ def delays_by_origin(df: DataFrame) -> DataFrame:
 def on_time_by_date(df: DataFrame) -> DataFrame:
     """Flights arriving at exactly zero delay, per date; date ascending.
 
-    The project titles this report "delays per day"; :func:`delays_by_date` counts
-    late arrivals instead.
+    :func:`delays_by_date` counts late arrivals per date instead.
     """
     return _filtered_count(
         df, on_time(), F.col("FL_DATE"), "fl_date", "flights", [F.asc("fl_date")]

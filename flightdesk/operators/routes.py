@@ -26,7 +26,7 @@ def route_delay_totals(df: DataFrame) -> DataFrame:
 def routes_most_delayed(df: DataFrame, n: int | None = None) -> DataFrame:
     """Routes by total departure delay, largest first; ties by origin, then dest.
 
-    ``n`` keeps the first n routes (the project prints 20); ``None`` keeps every route.
+    ``n`` keeps the first n routes (20 for a printed report); ``None`` keeps every route.
     """
     out = route_delay_totals(df).orderBy(F.desc("dep_delay_sum"), "origin", "dest")
     return out if n is None else out.limit(n)

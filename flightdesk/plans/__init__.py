@@ -1 +1 @@
-"""End-to-end plans: storage locations and the project's multi-step studies."""
+"""End-to-end plans: storage locations and the multi-step model studies."""

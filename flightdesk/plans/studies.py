@@ -1,4 +1,4 @@
-"""The project's two model studies, end to end.
+"""The two model studies, end to end.
 
 Each study takes the first 10,000 flights in the flight-key order as its training
 set, fits its model and scores it on the same rows (there is no hold-out set).  The
@@ -56,7 +56,7 @@ def departure_slot_model_study(df: DataFrame, n: int = TRAINING_ROWS) -> DataFra
     """One row: n_rows, n_classes, iterations, mse, r2 of the slot model on its training rows.
 
     Training rows are the complete cases of the first ``n`` flights; predicted slots
-    are mapped back to hhmm before scoring, as the project scores class labels.
+    are mapped back to hhmm before scoring, so the scores compare clock times.
     """
     train = training_set(df, n)
     fitted = departure_slot_model(train)

@@ -185,7 +185,7 @@ class FeedStore:
         """Route totals of the last run of consecutive valid records sharing one date.
 
         Any change of date between consecutive valid records, forwards or backwards,
-        discards what was held, as the project's server does.
+        discards what was held: the board of a single-day server that resets on a new date.
         """
         same_day = F.col("FL_DATE").eqNullSafe(F.lit(last_date).cast("date"))
         cut = valid.where(~same_day).agg(F.max("seq").alias("cut")).first()["cut"]
