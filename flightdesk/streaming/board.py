@@ -1,23 +1,28 @@
 """The live delay board: feed records kept exactly once, per-date route totals as state.
 
 A Structured Streaming query parses the feed and hands each micro-batch to
-:meth:`FeedStore.apply_batch`.  Every table the batch writes lives in a folder named
-after the batch id, and a batch reads only the folders of earlier batches, so a
+:meth:`FeedStore.apply_batch`.  Every table a batch writes lives in folders named
+after its batch id, and a batch reads only what earlier batches committed, so a
 batch that is retried after a failure rewrites exactly its own output and nothing
 is lost or counted twice.  Together with the stream checkpoint this gives
 exactly-once results across stops and restarts.
 
 Stored tables under the store's root folder::
 
-    records/batch_id=N/kind=valid|corrupt   parsed log and quarantine of batch N
-    totals/batch_id=N                       all route totals of the dates batch N touched
-    board/batch_id=N                        top routes of the dates batch N touched
-    live/batch_id=N                         top routes of the current day after batch N
-    current/batch_id=N                      route totals of the current run of one date
-    progress/batch_id=N                     one row: seq range, last date, counts
-
-A batch costs work in proportion to its own records and the routes of the dates it
-touches, never to the whole history.  Late records are credited to their own date.
+    records/bucket=B/batch_id=N/kind=valid|corrupt   log and quarantine, by seq bucket
+    totals/batch_id=N      all route totals of the dates batch N touched
+    board/batch_id=N       top routes of the dates batch N touched
+    live/batch_id=N        top routes of the current day after batch N
+    current/batch_id=N     route totals of the current run of one date
+    versions/batch_id=N    per date ever seen: the batch holding its latest totals
+    progress/batch_id=N    one row: seq range, last valid record, last active batch
+
+``versions`` and ``progress`` are cumulative, so a batch reads only its
+predecessor's (one small table each), the route totals of the dates it touches, and
+the records of the seq buckets its own seqs fall in.  A batch's cost therefore
+follows its own size, never the age of the stream.  ``progress`` is written last:
+a batch without it never happened as far as readers are concerned.  Late records
+are credited to their own date.
 """
 
 from __future__ import annotations
@@ -32,6 +37,13 @@ from flightdesk.streaming.feed import delay_minutes, parse_feed
 
 TOTAL_COLUMNS = ["fl_date", "origin", "dest", "dep_delay_sum"]
 BOARD_SIZE = 10
+# Records are stored by seq bucket, so a duplicate check reads only the buckets
+# that the batch's own seqs fall in.
+SEQ_BUCKET = 1 << 20
+PROGRESS_SCHEMA = (
+    "batch_id int, seq_lo bigint, seq_hi bigint, last_seq bigint, last_date date, "
+    "n_valid bigint, active int"
+)
 
 
 class FeedStore:
@@ -42,7 +54,7 @@ class FeedStore:
         self.root = root.rstrip("/")
         self.board_size = board_size
 
-    # -- paths and listing ---------------------------------------------------------
+    # -- paths ---------------------------------------------------------------------
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -53,65 +65,65 @@ class FeedStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
 
-    def batch_ids(self, table: str) -> list[int]:
-        """Committed batch ids of ``table`` (folders with a success marker)."""
+    def _exists(self, path: str) -> bool:
         jvm, fs = self._fs()
-        base = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+    def _subdirs(self, path: str, prefix: str) -> list[str]:
+        jvm, fs = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(path)
         if not fs.exists(base):
             return []
-        ids = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def _has(self, table: str, batch_id: int, sub: str) -> bool:
-        jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(table, batch_id)}/{sub}")))
-
-    def _records(self, ids: list[int], kinds: list[str]) -> DataFrame | None:
-        """Stored records of the given batches and kinds, read by explicit folder."""
-        paths = [
-            f"{self.path('records', i)}/kind={k}" for i in ids for k in kinds if self._has("records", i, f"kind={k}")
+        return [
+            s.getPath().getName()
+            for s in fs.listStatus(base)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
         ]
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", self.path("records")).parquet(*paths)
 
-    def _read(self, table: str, ids: list[int]) -> DataFrame | None:
-        if not ids:
-            return None
-        return (
-            self.spark.read.option("basePath", self.path(table))
-            .parquet(*[self.path(table, i) for i in ids])
-        )
+    def _committed(self, batch_id: int) -> bool:
+        return self._exists(f"{self.path('progress', batch_id)}/_SUCCESS")
+
+    def last_committed(self, below: int | None = None) -> int | None:
+        """The latest batch whose progress row is written (below ``below`` if given).
 
-    def committed(self, below: int | None = None) -> list[int]:
-        """Batch ids whose progress row is written, optionally only those below ``below``."""
-        ids = self.batch_ids("progress")
-        return [i for i in ids if below is None or i < below]
+        Batch ids are consecutive, so the predecessor is normally found at once; a
+        folder listing is the fallback.
+        """
+        if below is not None:
+            for candidate in range(below - 1, max(below - 4, -1), -1):
+                if self._committed(candidate):
+                    return candidate
+        ids = [int(n.split("=", 1)[1]) for n in self._subdirs(self.path("progress"), "batch_id=")]
+        ids = [i for i in ids if (below is None or i < below) and self._committed(i)]
+        return max(ids) if ids else None
+
+    def _progress(self, batch_id: int | None):
+        if batch_id is None:
+            return None
+        return self.spark.read.parquet(self.path("progress", batch_id)).first()
 
     # -- one micro-batch -----------------------------------------------------------
 
     def apply_batch(self, parsed: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of parsed feed messages (output of :func:`parse_feed`)."""
-        earlier = self.committed(below=batch_id)
+        previous = self._progress(self.last_committed(below=batch_id))
         fresh = parsed.dropDuplicates(["seq"]).persist()
         try:
-            self._apply(fresh, batch_id, earlier)
+            self._apply(fresh, batch_id, previous)
         finally:
             fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, batch_id: int, earlier: list[int]) -> None:
+    def _apply(self, fresh: DataFrame, batch_id: int, previous) -> None:
+        prev_active = None if previous is None else previous["active"]
+        prev_versions = None if previous is None else previous["batch_id"]
         bounds = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if bounds["lo"] is None:
-            self._write_progress(batch_id, None, None, None, 0)
+            self._carry_versions(prev_versions, batch_id)
+            self._write_progress(batch_id, None, None, None, None, 0, prev_active)
             return
-        # A re-delivered message repeats a seq; only earlier batches whose seq range
-        # overlaps this batch's can hold it.
-        seen = self._records(self._overlapping(earlier, bounds["lo"], bounds["hi"]), ["valid", "corrupt"])
+        # A re-delivered message repeats a seq; only the buckets of this batch's
+        # seqs, written by earlier batches, can hold it.
+        seen = self._records_in_buckets(bounds["lo"], bounds["hi"], batch_id)
         if seen is not None:
             seen_seq = seen.select("seq").where(F.col("seq").between(bounds["lo"], bounds["hi"]))
             fresh = fresh.join(seen_seq, "seq", "left_anti")
@@ -119,69 +131,95 @@ class FeedStore:
             "seq",
             "payload",
             *FLIGHT_COLUMNS,
+            F.floor(F.col("seq") / SEQ_BUCKET).alias("bucket"),
+            F.lit(batch_id).alias("batch_id"),
             F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("corrupt")).alias("kind"),
         )
-        records.write.mode("overwrite").partitionBy("kind").parquet(self.path("records", batch_id))
-        if not self._has("records", batch_id, "kind=valid"):
-            self._write_progress(batch_id, bounds["lo"], bounds["hi"], None, 0)
+        (
+            records.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id", "kind")
+            .parquet(self.path("records"))
+        )
+        valid_paths = [
+            f"{self.path('records')}/bucket={b}/batch_id={batch_id}/kind=valid"
+            for b in range(bounds["lo"] // SEQ_BUCKET, bounds["hi"] // SEQ_BUCKET + 1)
+        ]
+        valid_paths = [p for p in valid_paths if self._exists(p)]
+        if not valid_paths:
+            self._carry_versions(prev_versions, batch_id)
+            self._write_progress(batch_id, bounds["lo"], bounds["hi"], None, None, 0, prev_active)
             return
-        valid = self.spark.read.parquet(f"{self.path('records', batch_id)}/kind=valid")
-
+        valid = self.spark.read.parquet(*valid_paths).select("seq", *FLIGHT_COLUMNS)
         last = valid.orderBy(F.desc("seq")).select("seq", "FL_DATE").first()
         last_seq, last_date = last["seq"], last["FL_DATE"]
         n_valid = valid.count()
 
-        self._update_totals(valid, batch_id, earlier)
-        self._update_current(valid, batch_id, earlier, last_date)
-        self._write_progress(batch_id, bounds["lo"], bounds["hi"], last_date, n_valid, last_seq)
-
-    def _overlapping(self, earlier: list[int], lo: int, hi: int) -> list[int]:
-        """Earlier batches whose stored seq range meets [lo, hi]."""
-        progress = self._read("progress", earlier)
-        if progress is None:
-            return []
-        hits = progress.where((F.col("seq_lo") <= hi) & (F.col("seq_hi") >= lo)).select("batch_id")
-        return sorted(r["batch_id"] for r in hits.collect())
+        self._update_totals(valid, batch_id, prev_versions)
+        self._update_current(valid, batch_id, prev_active, last_date)
+        self._write_progress(batch_id, bounds["lo"], bounds["hi"], last_seq, last_date, n_valid, batch_id)
+
+    def _records_in_buckets(self, lo: int, hi: int, batch_id: int) -> DataFrame | None:
+        paths = []
+        for bucket in range(lo // SEQ_BUCKET, hi // SEQ_BUCKET + 1):
+            folder = f"{self.path('records')}/bucket={bucket}"
+            for name in self._subdirs(folder, "batch_id="):
+                earlier = int(name.split("=", 1)[1])
+                if earlier < batch_id and self._committed(earlier):
+                    for kind in self._subdirs(f"{folder}/{name}", "kind="):
+                        paths.append(f"{folder}/{name}/{kind}")
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.path("records")).parquet(*paths)
 
-    def _write_progress(self, batch_id, lo, hi, last_date, n_valid, last_seq=None) -> None:
-        row = [(lo, hi, last_seq, last_date, n_valid)]
-        schema = "seq_lo bigint, seq_hi bigint, last_seq bigint, last_date date, n_valid bigint"
-        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("overwrite").parquet(
+    def _write_progress(self, batch_id, lo, hi, last_seq, last_date, n_valid, active) -> None:
+        row = [(batch_id, lo, hi, last_seq, last_date, n_valid, active)]
+        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             self.path("progress", batch_id)
         )
 
-    def _latest_versions(self, table: str, earlier: list[int]) -> DataFrame | None:
-        """(fl_date, batch_id) of the latest earlier version of every stored date."""
-        ids = [i for i in self.batch_ids(table) if i in set(earlier)]
-        stored = self._read(table, ids)
-        if stored is None:
+    def _versions(self, batch_id: int | None) -> DataFrame | None:
+        if batch_id is None or not self._exists(self.path("versions", batch_id)):
             return None
-        return stored.groupBy("fl_date").agg(F.max("batch_id").alias("batch_id"))
+        return self.spark.read.parquet(self.path("versions", batch_id))
 
-    def _update_totals(self, valid: DataFrame, batch_id: int, earlier: list[int]) -> None:
+    def _carry_versions(self, previous: int | None, batch_id: int) -> None:
+        versions = self._versions(previous)
+        if versions is not None:
+            versions.coalesce(1).write.mode("overwrite").parquet(self.path("versions", batch_id))
+
+    def _update_totals(self, valid: DataFrame, batch_id: int, prev_versions: int | None) -> None:
+        """Merge the batch's route totals into the stored totals of the dates it touches."""
         batch_totals = valid.groupBy(
             F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
         ).agg(F.sum(delay_minutes(valid)).alias("dep_delay_sum"))
         touched = batch_totals.select("fl_date").distinct()
+        versions = self._versions(prev_versions)
         merged_input = batch_totals
-        versions = self._latest_versions("totals", earlier)
         if versions is not None:
-            wanted = versions.join(touched, "fl_date")
-            ids = sorted({r["batch_id"] for r in wanted.select("batch_id").distinct().collect()})
-            previous = self._read("totals", ids)
-            if previous is not None:
-                prev = previous.join(F.broadcast(wanted), ["fl_date", "batch_id"]).select(*TOTAL_COLUMNS)
+            wanted = versions.join(touched, ["fl_date"]).persist()
+            ids = sorted(r["version"] for r in wanted.select("version").distinct().collect())
+            if ids:
+                previous = self.spark.read.option("basePath", self.path("totals")).parquet(
+                    *[self.path("totals", i) for i in ids]
+                )
+                prev = previous.join(
+                    F.broadcast(wanted.withColumnRenamed("version", "batch_id")), ["fl_date", "batch_id"]
+                ).select(*TOTAL_COLUMNS)
                 merged_input = merged_input.unionByName(prev)
+            wanted.unpersist()
         merged = merged_input.groupBy("fl_date", "origin", "dest").agg(
             F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
         )
         merged.write.mode("overwrite").parquet(self.path("totals", batch_id))
         totals = self.spark.read.parquet(self.path("totals", batch_id))
-        top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(
-            self.path("board", batch_id)
-        )
+        top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("board", batch_id))
+        # Every date keeps its latest version; the touched ones now point at this batch.
+        mine = touched.select("fl_date", F.lit(batch_id).alias("version"))
+        carried = mine if versions is None else versions.join(touched, ["fl_date"], "left_anti").unionByName(mine)
+        carried.coalesce(1).write.mode("overwrite").parquet(self.path("versions", batch_id))
 
-    def _update_current(self, valid: DataFrame, batch_id: int, earlier: list[int], last_date) -> None:
+    def _update_current(self, valid: DataFrame, batch_id: int, prev_active: int | None, last_date) -> None:
         """Route totals of the last run of consecutive valid records sharing one date.
 
         Any change of date between consecutive valid records, forwards or backwards,
@@ -193,14 +231,10 @@ class FeedStore:
         run_totals = run.groupBy(
             F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
         ).agg(F.sum(delay_minutes(run)).alias("dep_delay_sum"))
-        if cut is None:
-            prev_id = self._last_active_batch(earlier)
-            if prev_id is not None:
-                prev_state = self.spark.read.parquet(self.path("current", prev_id))
-                prev_state = prev_state.where(
-                    F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date"))
-                ).select(*TOTAL_COLUMNS)
-                run_totals = run_totals.unionByName(prev_state)
+        if cut is None and prev_active is not None:
+            prev_state = self.spark.read.parquet(self.path("current", prev_active))
+            prev_state = prev_state.where(F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date")))
+            run_totals = run_totals.unionByName(prev_state.select(*TOTAL_COLUMNS))
         state = run_totals.groupBy("fl_date", "origin", "dest").agg(
             F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
         )
@@ -211,37 +245,41 @@ class FeedStore:
         )
         top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("live", batch_id))
 
-    def _last_active_batch(self, batches: list[int]) -> int | None:
-        """The latest of ``batches`` that held valid records, whose states are stored."""
-        progress = self._read("progress", batches)
-        if progress is None:
-            return None
-        last = progress.where(F.col("n_valid") > 0).agg(F.max("batch_id").alias("b")).first()["b"]
-        return last
-
     # -- reading results -----------------------------------------------------------
 
+    def committed(self) -> list[int]:
+        """All committed batch ids, in order."""
+        ids = [int(n.split("=", 1)[1]) for n in self._subdirs(self.path("progress"), "batch_id=")]
+        return sorted(i for i in ids if self._committed(i))
+
+    def _stored_records(self, kind: str) -> DataFrame | None:
+        last = self.last_committed()
+        if last is None or not self._exists(self.path("records")):
+            return None
+        stored = self.spark.read.parquet(self.path("records"))
+        return stored.where((F.col("kind") == kind) & (F.col("batch_id") <= last))
+
     def log(self) -> DataFrame:
         """Every valid record exactly once: seq and the 27 typed columns."""
-        stored = self._records(self.committed(), ["valid"])
+        stored = self._stored_records("valid")
         if stored is None:
             return self.spark.createDataFrame([], self._log_schema())
         return stored.select("seq", *FLIGHT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Every corrupt record exactly once: seq and payload as received."""
-        stored = self._records(self.committed(), ["corrupt"])
+        stored = self._stored_records("corrupt")
         if stored is None:
             return self.spark.createDataFrame([], "seq bigint, payload string")
         return stored.select("seq", "payload")
 
-    def _latest_of(self, table: str) -> DataFrame:
-        ids = [i for i in self.batch_ids(table) if i in set(self.committed())]
-        stored = self._read(table, ids)
-        if stored is None:
+    def _latest_of(self, table: str) -> DataFrame | None:
+        versions = self._versions(self.last_committed())
+        if versions is None:
             return None
-        latest = stored.groupBy("fl_date").agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(F.broadcast(latest), ["fl_date", "batch_id"])
+        ids = sorted(r["version"] for r in versions.select("version").distinct().collect())
+        stored = self.spark.read.option("basePath", self.path(table)).parquet(*[self.path(table, i) for i in ids])
+        return stored.join(F.broadcast(versions.withColumnRenamed("version", "batch_id")), ["fl_date", "batch_id"])
 
     def route_totals(self) -> DataFrame:
         """Route totals per date: fl_date, origin, dest, dep_delay_sum."""
@@ -259,21 +297,25 @@ class FeedStore:
             )
         return latest.select(*TOTAL_COLUMNS, "rank")
 
+    def _active(self) -> int | None:
+        progress = self._progress(self.last_committed())
+        return None if progress is None else progress["active"]
+
     def current_day(self) -> DataFrame:
         """Route totals held for the current run of one date (reset on every date change)."""
-        last = self._last_active_batch(self.committed())
-        if last is None:
+        active = self._active()
+        if active is None:
             return self.spark.createDataFrame([], "fl_date date, origin string, dest string, dep_delay_sum bigint")
-        return self.spark.read.parquet(self.path("current", last)).select(*TOTAL_COLUMNS)
+        return self.spark.read.parquet(self.path("current", active)).select(*TOTAL_COLUMNS)
 
     def live_board(self) -> DataFrame:
         """The top routes of the current day: the date of the valid record with the highest seq."""
-        last = self._last_active_batch(self.committed())
-        if last is None:
+        active = self._active()
+        if active is None:
             return self.spark.createDataFrame(
                 [], "fl_date date, origin string, dest string, dep_delay_sum bigint, rank int"
             )
-        return self.spark.read.parquet(self.path("live", last)).select(*TOTAL_COLUMNS, "rank")
+        return self.spark.read.parquet(self.path("live", active)).select(*TOTAL_COLUMNS, "rank")
 
     def _log_schema(self) -> str:
         return "seq bigint, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLIGHT_FIELDS)
