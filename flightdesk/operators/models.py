@@ -72,23 +72,35 @@ class CancellationModel:
 
 def _route_features(encoded: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=["origin_code", "dest_code"], outputCol="features")
-    return assembler.transform(encoded.select(
-        F.col("origin_code").cast("double").alias("origin_code"),
-        F.col("dest_code").cast("double").alias("dest_code"),
-        F.col("cancelled").alias("label"),
-    ))
+    extra = [c for c in encoded.columns if c not in ("origin_code", "dest_code", "cancelled")]
+    return assembler.transform(
+        encoded.select(
+            F.col("origin_code").cast("double").alias("origin_code"),
+            F.col("dest_code").cast("double").alias("dest_code"),
+            F.col("cancelled").alias("label"),
+            *extra,
+        )
+    )
 
 
 def fit_cancellation_model(encoded: DataFrame) -> CancellationModel:
     """Fit the penalised binary logistic regression on encoded routes.
 
-    Only the training vectors are cached, for the solver's repeated passes.
+    Identical training rows are folded into one row with a weight first: the
+    weighted mean log-loss over the folded rows equals the mean over all rows, so
+    the optimum is the same, and each solver pass reads at most one row per
+    (origin, destination, label) instead of one per flight.  Only the folded rows
+    are cached.
     """
-    data = spread(_route_features(encoded).select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = encoded.groupBy("origin_code", "dest_code", "cancelled").agg(F.count(F.lit(1)).alias("weight"))
+    data = spread(
+        _route_features(folded).select("features", "label", F.col("weight").cast("double").alias("weight"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
+        n = data.agg(F.sum("weight")).first()[0] or 0
         lr = LogisticRegression(
             family="binomial",
+            weightCol="weight",
             regParam=1.0 / max(n, 1),
             elasticNetParam=0.0,
             standardization=False,
@@ -99,7 +111,7 @@ def fit_cancellation_model(encoded: DataFrame) -> CancellationModel:
         model = lr.fit(data)
     finally:
         data.unpersist()
-    return CancellationModel(model, n)
+    return CancellationModel(model, int(n))
 
 
 def cancellation_model(df: DataFrame) -> CancellationModel:
@@ -160,19 +172,22 @@ def departure_slot_model(df: DataFrame, max_iter: int = 100, tol: float = 1e-6)
     """Multinomial logistic regression of CRS_DEP_TIME (one class per slot) on wheels times.
 
     Trains on the complete cases of ``df``; the label is indexed first, so there is
-    one class per distinct scheduled time rather than one per hhmm number.
+    one class per distinct scheduled time rather than one per hhmm number.  As in
+    the cancellation model, identical (slot, wheels-off, wheels-on) rows are folded
+    into weighted rows, which leaves the objective unchanged.
     """
-    rows = complete_cases(df).select(
+    rows = complete_cases(df).groupBy(
         F.col("CRS_DEP_TIME").cast("string").alias("slot"),
         F.col("WHEELS_OFF").cast("double").alias("WHEELS_OFF"),
         F.col("WHEELS_ON").cast("double").alias("WHEELS_ON"),
-    )
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     data = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
+        n = data.agg(F.sum("weight")).first()[0] or 0
         indexer = StringIndexer(inputCol="slot", outputCol="label", stringOrderType="alphabetAsc").fit(data)
         lr = LogisticRegression(
             family="multinomial",
+            weightCol="weight",
             regParam=1.0 / max(n, 1),
             elasticNetParam=0.0,
             standardization=False,
@@ -183,7 +198,7 @@ def departure_slot_model(df: DataFrame, max_iter: int = 100, tol: float = 1e-6)
         model = lr.fit(_slot_features(indexer.transform(data)))
     finally:
         data.unpersist()
-    return SlotModel(indexer, model, n)
+    return SlotModel(indexer, model, int(n))
 
 
 def slot_predictions(fitted: SlotModel, df: DataFrame) -> DataFrame:
