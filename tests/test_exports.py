@@ -172,3 +172,18 @@ def test_csv_sink_writes_one_file_in_report_order(spark):
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
     with pytest.raises(Exception):
         csv_files.csv_sink(report, target)
+
+
+def test_ingest_from_files_equals_ingest_from_lines(spark, scratch_dir):
+    folder = data_dir("odd")
+    table = pq.read_table(os.path.join(folder, "flight_csv_lines.parquet")).to_pandas()
+    target = os.path.join(scratch_dir, "odd-exports")
+    os.makedirs(target)
+    for name, group in table.groupby("file_name"):
+        with open(os.path.join(target, name), "w", newline="\n") as out:
+            out.write("\n".join(group.sort_values("line_no")["line"]) + "\n")
+    from_files, rejected_files = exports.ingest_export_files(spark, target, fresh_dir(spark, "t-files"))
+    lines = spark.read.parquet(os.path.join(folder, "flight_csv_lines.parquet"))
+    from_lines, rejected_lines = exports.ingest_export_lines(lines, fresh_dir(spark, "t-lines"))
+    assert_same_rows(rows_of_spark(from_files), rows_of_spark(from_lines))
+    assert_same_rows(rows_of_spark(rejected_files), rows_of_spark(rejected_lines))
