@@ -234,6 +234,14 @@ def delay_by_departure_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delay_by_departure_hour(_flights(spark, folder))
 
 
+def carrier_on_time_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_on_time_rank_by_year(_flights(spark, folder))
+
+
+def route_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.route_delay_by_month(_flights(spark, folder))
+
+
 def cause_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return causes.cause_counts_by_month(_flights(spark, folder))
 

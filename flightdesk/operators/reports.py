@@ -9,7 +9,7 @@ partial (map-side) step, which also absorbs the hub airport's share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdesk.functions.expressions import cancelled, has_value, late, nan_to_null, on_time, recovered
@@ -201,6 +201,27 @@ def delay_by_departure_hour(df: DataFrame) -> DataFrame:
     )
 
 
+# Minutes of arrival delay still counted as on time in the usual punctuality measure.
+ON_TIME_MARGIN = 15.0
+
+
+def carrier_on_time_rank_by_year(df: DataFrame) -> DataFrame:
+    """Per year, carriers ranked by the share of arrivals less than 15 minutes late.
+
+    Arrivals are flights with an arrival delay (cancelled and diverted flights have
+    none).  rank is 1-based, ties broken by carrier code; a NULL carrier is ranked too.
+    The ranking window holds one row per carrier and year.
+    """
+    arrivals = df.where(has_value("ARR_DELAY"))
+    per_carrier = arrivals.groupBy(F.year("FL_DATE").alias("year"), F.col("OP_CARRIER").alias("carrier")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("ARR_DELAY") < ON_TIME_MARGIN).alias("on_time"),
+    )
+    share = per_carrier.withColumn("on_time_share", F.col("on_time") / F.col("arrivals"))
+    ranking = Window.partitionBy("year").orderBy(F.desc("on_time_share"), F.asc_nulls_first("carrier"))
+    return share.withColumn("rank", F.row_number().over(ranking)).orderBy("year", "rank")
+
+
 # Plain SQL statements of the same reports, over a view named flight_records.  They
 # state each report's result independently of the DataFrame code above.
 
@@ -310,3 +331,15 @@ SELECT CAST(CRS_DEP_TIME // 100 AS INTEGER) AS hour, COUNT(*) AS flights,
 FROM flight_records WHERE CRS_DEP_TIME IS NOT NULL
 GROUP BY 1 ORDER BY hour
 """
+
+CARRIER_ON_TIME_RANK_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT CAST(year(FL_DATE) AS INTEGER) AS year, OP_CARRIER AS carrier, COUNT(*) AS arrivals,
+         COUNT(*) FILTER (WHERE ARR_DELAY < 15) AS on_time
+  FROM flight_records WHERE ARR_DELAY IS NOT NULL AND NOT isnan(ARR_DELAY)
+  GROUP BY 1, 2
+)
+SELECT year, carrier, arrivals, on_time, on_time / arrivals AS on_time_share,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY on_time / arrivals DESC, carrier NULLS FIRST) AS INTEGER) AS rank
+FROM c ORDER BY year, rank
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdesk.functions.expressions import cancelled, has_value, trunc_minutes, with_nan_as_null
+from flightdesk.functions.expressions import cancelled, has_value, nan_to_null, trunc_minutes, with_nan_as_null
 
 
 def route_delay_totals(df: DataFrame) -> DataFrame:
@@ -139,6 +139,24 @@ def daily_top_routes(df: DataFrame, k: int = 10) -> DataFrame:
     return top_routes_per_date(daily_route_delay(df), k)
 
 
+def route_delay_by_month(df: DataFrame) -> DataFrame:
+    """Per route and calendar month (years pooled): flights, mean departure and arrival delay.
+
+    Shows routes that are late in some seasons only.  Ordered by origin, dest, month.
+    """
+    return (
+        df.groupBy(
+            F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"), F.month("FL_DATE").alias("month")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg(nan_to_null(F.col("DEP_DELAY"))).alias("avg_dep_delay"),
+            F.avg(nan_to_null(F.col("ARR_DELAY"))).alias("avg_arr_delay"),
+        )
+        .orderBy("origin", "dest", "month")
+    )
+
+
 # Plain SQL statements of the same reports, over a view named flight_records.
 
 ROUTES_MOST_DELAYED_SQL = """
@@ -212,3 +230,10 @@ WITH t AS (
 )
 SELECT fl_date, origin, dest, dep_delay_sum, rank FROM r WHERE rank <= 10
 """
+
+ROUTE_DELAY_BY_MONTH_SQL = """
+SELECT ORIGIN AS origin, DEST AS dest, CAST(month(FL_DATE) AS INTEGER) AS month, COUNT(*) AS flights,
+       AVG(CASE WHEN isnan(DEP_DELAY) THEN NULL ELSE DEP_DELAY END) AS avg_dep_delay,
+       AVG(CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END) AS avg_arr_delay
+FROM flight_records GROUP BY 1, 2, 3 ORDER BY origin, dest, month
+"""

@@ -25,6 +25,8 @@ CASES = [
     (jobs.cancellation_reasons_by_carrier, reports.CANCELLATION_REASONS_BY_CARRIER_SQL, True),
     (jobs.taxi_out_by_origin, reports.TAXI_OUT_BY_ORIGIN_SQL, True),
     (jobs.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL, True),
+    (jobs.carrier_on_time_rank_by_year, reports.CARRIER_ON_TIME_RANK_BY_YEAR_SQL, True),
+    (jobs.route_delay_by_month, routes.ROUTE_DELAY_BY_MONTH_SQL, True),
     (jobs.cause_counts_by_month, causes.CAUSE_COUNTS_BY_MONTH_SQL, True),
     (jobs.cause_share_by_month, causes.CAUSE_SHARE_BY_MONTH_SQL, False),
     (jobs.cause_share_formatted, causes.CAUSE_SHARE_FORMATTED_SQL, True),
