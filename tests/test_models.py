@@ -10,7 +10,6 @@ import pytest
 
 from flightdesk import jobs
 from flightdesk.operators import models
-from flightdesk.plans import studies
 from tests.conftest import data_dir
 
 
