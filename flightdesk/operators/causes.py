@@ -8,6 +8,8 @@ conditional count per cause, instead of one query and one join per cause.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,11 @@ FIVE_CAUSES: list[tuple[str, str]] = [
 
 
 def _cause_counts(df: DataFrame, causes: list[tuple[str, str]]) -> DataFrame:
-    counts = df.groupBy(F.month("FL_DATE").alias("month")).agg(
+    # Only flights with some positive cause can count; the plain comparisons form a
+    # filter the Parquet scan applies, and the exact NaN-safe tests follow.
+    any_raw = reduce(lambda a, b: a | b, [F.col(src) > 0.0 for _, src in causes])
+    any_cause = reduce(lambda a, b: a | b, [positive(src) for _, src in causes])
+    counts = df.where(any_raw).where(any_cause).groupBy(F.month("FL_DATE").alias("month")).agg(
         *[F.count_if(positive(src)).alias(f"n_{name}") for name, src in causes]
     )
     total = sum((F.col(f"n_{name}") for name, _ in causes), F.lit(0))

@@ -27,6 +27,7 @@ REPORTS = [
     ("route_schedule_slack", "IsNotNull(DEP_DELAY)"),
     ("delays_by_origin_city", "GreaterThan(ARR_DELAY,0.0)"),
     ("cancellations_by_carrier_name", "EqualTo(CANCELLED,1.0)"),
+    ("cause_counts_by_month", "GreaterThan(CARRIER_DELAY,0.0)"),
 ]
 
 
