@@ -2,8 +2,9 @@
 
 The four-cause reports count flights with positive minutes for the carrier,
 weather, air-system and late-aircraft causes (the security cause is left out of
-these four); :func:`cause_share_five_causes` adds the security cause.  All counts come from one scan and one aggregation with a
-conditional count per cause, instead of one query and one join per cause.
+these four); :func:`cause_share_five_causes` adds the security cause.  All counts
+come from one scan and one aggregation with a conditional count per cause, instead
+of one query and one join per cause.
 """
 
 from __future__ import annotations
