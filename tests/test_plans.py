@@ -66,3 +66,14 @@ def test_scan_reads_only_used_columns(spark):
 def test_top_routes_limit_before_shuffle(spark):
     text = plan_text(jobs.daily_top_routes(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_export_parsing_stays_in_the_jvm(spark):
+    import os
+
+    from flightdesk.sources import exports
+
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flight_csv_lines.parquet"))
+    text = plan_text(exports.accepted_records(exports.parse_export_lines(lines)))
+    assert "Python" not in text
+    assert "lambdafunction" in text.lower()
