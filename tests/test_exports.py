@@ -14,6 +14,7 @@ from flightdesk.schema import EXPORT_HEADER, FLIGHT_COLUMNS
 from flightdesk.sources import exports
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
+# A made-up export record for the tests; variants below corrupt it on purpose.
 GOOD = (
     "2009-01-02,BF,6652,VXP,XUB,1140,1126.0,-14.0,19.0,1145.0,1254.0,5.0,1311,1259.0,"
     "-12.0,0.0,,0.0,91.0,93.0,69.0,370.0,,,,,,"
