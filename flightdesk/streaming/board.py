@@ -197,16 +197,13 @@ class FeedStore:
         versions = self._versions(prev_versions)
         merged_input = batch_totals
         if versions is not None:
-            wanted = versions.join(touched, ["fl_date"]).persist()
+            wanted = _on_dates(versions, touched, "semi").persist()
             ids = sorted(r["version"] for r in wanted.select("version").distinct().collect())
             if ids:
                 previous = self.spark.read.option("basePath", self.path("totals")).parquet(
                     *[self.path("totals", i) for i in ids]
                 )
-                prev = previous.join(
-                    F.broadcast(wanted.withColumnRenamed("version", "batch_id")), ["fl_date", "batch_id"]
-                ).select(*TOTAL_COLUMNS)
-                merged_input = merged_input.unionByName(prev)
+                merged_input = merged_input.unionByName(_latest_rows(previous, wanted).select(*TOTAL_COLUMNS))
             wanted.unpersist()
         merged = merged_input.groupBy("fl_date", "origin", "dest").agg(
             F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
@@ -216,7 +213,7 @@ class FeedStore:
         top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("board", batch_id))
         # Every date keeps its latest version; the touched ones now point at this batch.
         mine = touched.select("fl_date", F.lit(batch_id).alias("version"))
-        carried = mine if versions is None else versions.join(touched, ["fl_date"], "left_anti").unionByName(mine)
+        carried = mine if versions is None else _on_dates(versions, touched, "anti").unionByName(mine)
         carried.coalesce(1).write.mode("overwrite").parquet(self.path("versions", batch_id))
 
     def _update_current(self, valid: DataFrame, batch_id: int, prev_active: int | None, last_date) -> None:
@@ -279,7 +276,7 @@ class FeedStore:
             return None
         ids = sorted(r["version"] for r in versions.select("version").distinct().collect())
         stored = self.spark.read.option("basePath", self.path(table)).parquet(*[self.path(table, i) for i in ids])
-        return stored.join(F.broadcast(versions.withColumnRenamed("version", "batch_id")), ["fl_date", "batch_id"])
+        return _latest_rows(stored, versions)
 
     def route_totals(self) -> DataFrame:
         """Route totals per date: fl_date, origin, dest, dep_delay_sum."""
@@ -321,6 +318,23 @@ class FeedStore:
         return "seq bigint, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLIGHT_FIELDS)
 
 
+def _on_dates(versions: DataFrame, dates: DataFrame, how: str) -> DataFrame:
+    """Rows of ``versions`` whose date is (semi) or is not (anti) among ``dates``; NULL matches NULL."""
+    d = dates.select(F.col("fl_date").alias("_d"))
+    cond = versions["fl_date"].eqNullSafe(d["_d"])
+    return versions.join(d, cond, "left_semi" if how == "semi" else "left_anti")
+
+
+def _latest_rows(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of versioned ``stored`` whose (date, batch) is the date's current version.
+
+    The version index has one row per date, so it is broadcast; NULL dates match.
+    """
+    v = versions.select(F.col("fl_date").alias("_d"), F.col("version").alias("_v"))
+    cond = stored["fl_date"].eqNullSafe(v["_d"]) & (stored["batch_id"] == v["_v"])
+    return stored.join(F.broadcast(v), cond).drop("_d", "_v")
+
+
 def run_feed(spark: SparkSession, messages: DataFrame, root: str) -> FeedStore:
     """Process every available feed message with the streaming DataFrame ``messages``.
 

@@ -166,3 +166,29 @@ def test_running_delay_across_seq_buckets(spark):
     for i in range(5):
         expected[1000 + i] = i + 1
     assert got == expected
+
+
+def test_records_without_a_date_form_their_own_group(spark, scratch_dir):
+    # Made-up feed: a record with an empty date field is valid and counts under a NULL date.
+    def rec(date, delay):
+        return (
+            f"{date},W2,1,AAA,BBB,900,900.0,{delay},10.0,910.0,1010.0,5.0,1015,1015.0,"
+            "0.0,0.0,,0.0,75.0,75.0,60.0,300.0,,,,,,"
+        )
+
+    messages = [(1, rec("", "5.0")), (2, rec("2018-03-02", "1.0")), (3, rec("", "7.0")), (4, rec("", "2.0"))]
+    folder = os.path.join(scratch_dir, "null-date-feed")
+    os.makedirs(folder)
+    for seq, payload in messages:
+        pq.write_table(
+            pa.table({"seq": [seq], "sent_at": pa.array([seq * 1000], pa.timestamp("us", "UTC")), "payload": [payload]}),
+            os.path.join(folder, f"m{seq}.parquet"),
+        )
+        time.sleep(0.05)
+    store = run_feed(spark, read_feed_stream(spark, folder, "*.parquet", max_files_per_trigger=1), fresh_dir(spark, "nd"))
+    totals = sorted((str(r.fl_date), r.dep_delay_sum) for r in store.route_totals().collect())
+    assert totals == [("2018-03-02", 1), ("None", 14)]
+    board_rows = sorted((str(r.fl_date), r.dep_delay_sum, r.rank) for r in store.top_routes().collect())
+    assert board_rows == [("2018-03-02", 1, 1), ("None", 14, 1)]
+    assert [(str(r.fl_date), r.dep_delay_sum) for r in store.current_day().collect()] == [("None", 9)]
+    assert [(str(r.fl_date), r.dep_delay_sum) for r in store.live_board().collect()] == [("None", 14)]
