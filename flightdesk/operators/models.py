@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flightdesk.operators.lookups import bounded_broadcast
 from flightdesk.operators.profiling import complete_cases
 from flightdesk.plans.parallelism import spread
+from flightdesk.plans.storage import shared_dir
 
 # Solver settings: tight enough that the weights sit within 1e-6 of the optimum.
 MAX_ITER = 500
@@ -46,6 +47,10 @@ def encode_routes(df: DataFrame, dictionary: DataFrame | None = None) -> DataFra
     dictionary.  The dictionary is broadcast after its size is checked.
     """
     dictionary = airport_dictionary(df) if dictionary is None else dictionary
+    # The dictionary is built once and checkpointed: its size, the broadcast check and
+    # both look-ups then read the small stored table instead of the flights again.
+    shared_dir(df.sparkSession)
+    dictionary = dictionary.checkpoint(eager=True)
     size = dictionary.count()
     d = bounded_broadcast(dictionary)
     origin = d.select(F.col("airport").alias("_o"), F.col("code").alias("origin_code"))
