@@ -92,14 +92,27 @@ def encode_routes(spark: SparkSession, folder: str) -> DataFrame:
     return models.encode_routes(_flights(spark, folder))
 
 
+# The fitted cancellation model of each flight folder, per Spark application.
+_CANCELLATION_MODELS: dict[tuple[str, str], models.CancellationModel] = {}
+
+
+def _fitted_cancellation(spark: SparkSession, folder: str) -> tuple[models.CancellationModel, DataFrame]:
+    """The cancellation model fitted on every flight of ``folder`` (fitted once per application)."""
+    encoded = models.encode_routes(_flights(spark, folder))
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    if key not in _CANCELLATION_MODELS:
+        _CANCELLATION_MODELS[key] = models.fit_cancellation_model(encoded)
+    return _CANCELLATION_MODELS[key], encoded
+
+
 def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     """term (origin_code, dest_code, intercept) and weight of a fitted model."""
-    return models.cancellation_weights(models.cancellation_model(_flights(spark, folder)))
+    return models.cancellation_weights(_fitted_cancellation(spark, folder)[0])
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    encoded = models.encode_routes(_flights(spark, folder))
-    return models.model_predictions(models.fit_cancellation_model(encoded), encoded)
+    fitted, encoded = _fitted_cancellation(spark, folder)
+    return models.model_predictions(fitted, encoded)
 
 
 def model_predictions(spark: SparkSession, folder: str) -> DataFrame:
