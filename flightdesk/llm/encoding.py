@@ -98,6 +98,10 @@ class Texts:
     def word_rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.word_bounds))
 
+    def rows_of(self, words: np.ndarray) -> np.ndarray:
+        """The texts in which ``words`` stand."""
+        return self.word_rows[words]
+
     @cached_property
     def byte_sums(self) -> np.ndarray:
         return rolling_sums(BYTE_VALUE[self.data])
