@@ -35,22 +35,31 @@ def weighted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[new], rows[new], np.diff(np.r_[new, len(hashes)])
 
 
-def _bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    parts = [(h, r + rows.start, n) for rows, texts in text_blocks(column) for h, r, n in [weighted(*shingles(texts))]]
-    hashes, rows, counts = (np.concatenate(x) for x in zip(*parts))
+def bags(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles as ``jaccard`` takes them."""
+    hashes, rows, counts = weighted(hashes, rows)
     return hashes + rows.astype(np.uint64) * _SPREAD, rows, counts
 
 
+def _bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    parts = [(h, r + rows.start) for rows, texts in text_blocks(column) for h, r in [shingles(texts)]]
+    return bags(*(np.concatenate(x) for x in zip(*parts)))
+
+
+def jaccard(left: tuple, right: tuple, n: int) -> np.ndarray:
+    """Weighted Jaccard similarity of row 0, 1, ... ``n`` - 1 of two sets of shingles (key, row, number); keys differ between rows."""
+    (keys_a, rows_a, count_a), (keys_b, rows_b, count_b) = left, right
+    _, in_a, in_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    common = np.bincount(rows_a[in_a], np.minimum(count_a[in_a], count_b[in_b]), n)
+    both = np.bincount(rows_a, count_a, n) + np.bincount(rows_b, count_b, n)
+    return common / np.maximum(both - common, 1)
+
+
 @F.arrow_udf(DoubleType())
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of the shingles of two texts; 0 if either has no words."""
     out = []
     for at in range(0, len(left), ROWS_AT_ONCE):
         a, b = left.slice(at, ROWS_AT_ONCE), right.slice(at, ROWS_AT_ONCE)
-        n = len(a)
-        (keys_a, rows_a, count_a), (keys_b, rows_b, count_b) = _bags(a), _bags(b)
-        _, in_a, in_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
-        common = np.bincount(rows_a[in_a], np.minimum(count_a[in_a], count_b[in_b]), n)
-        both = np.bincount(rows_a, count_a, n) + np.bincount(rows_b, count_b, n)
-        out.append(common / np.maximum(both - common, 1))
+        out.append(jaccard(_bags(a), _bags(b), len(a)))
     return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
