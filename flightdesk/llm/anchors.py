@@ -63,7 +63,7 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids.take(of), keys.take(of), pa.array(values[new].view(np.int64))], ["_id", "_key", "anchor"])
 
     kind = docs.schema["_id"].dataType.simpleString()
-    found = docs.mapInArrow(emit, f"_id {kind}, _key bigint, anchor bigint").checkpoint()
+    found = docs.mapInArrow(emit, f"_id {kind}, _key bigint, anchor bigint")  # made twice: that costs less than to store it
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     return found.join(twice, "anchor").groupBy("_id", "_key").agg(F.collect_set("anchor").alias("_list")).checkpoint()
 

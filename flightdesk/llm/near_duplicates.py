@@ -30,7 +30,7 @@ BROADCAST_IDS = 2_000_000
 
 
 def signatures(texts: Texts) -> np.ndarray:
-    """The ``REGISTERS`` winning shingles of each text, as 32-bit numbers."""
+    """The ``REGISTERS`` winning shingles of each text, as 16-bit numbers."""
     hashes, rows, counts = weighted(*shingles(texts))
     # The time of arrival in the high bits, the shingle in the low ones: the lowest number is the first arrival.
     taken = np.full((len(texts), REGISTERS), np.iinfo(np.uint64).max)
@@ -48,7 +48,7 @@ def signatures(texts: Texts) -> np.ndarray:
         last = (taken.max(1) >> np.uint64(32)).astype(np.uint32)
         early = time.astype(np.float32).view(np.uint32) <= last[rows]
         hashes, rows, counts, time = hashes[early], rows[early], counts[early], time[early]
-    return (taken & low).astype(np.uint64)
+    return (taken & low).astype(np.uint16)
 
 
 @F.arrow_udf(BinaryType())
@@ -57,14 +57,14 @@ def signature(column: pa.Array) -> pa.Array:
     out = []
     for _, texts in text_blocks(column):
         filled = np.diff(texts.word_bounds) > 0
-        out += [row.tobytes() if some else None for row, some in zip(signatures(texts).astype(np.uint32), filled)]
+        out += [row.tobytes() if some else None for row, some in zip(signatures(texts), filled)]
     return pa.array(out, pa.binary())
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def bands(column: pa.Array) -> pa.Array:
     """One hash for each band of a signature."""
-    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), BANDS, BAND_ROWS).astype(np.uint64)
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), BANDS, BAND_ROWS).astype(np.uint64)
     band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(column), BANDS))
     for k in range(BAND_ROWS):
         band = mix(band + rows[:, :, k])
@@ -73,7 +73,7 @@ def bands(column: pa.Array) -> pa.Array:
 
 def nearest(table: pa.Table) -> pa.Table:
     """For each member of a block (id, label, signature), the ``PARTNERS`` with another label that agree in most registers."""
-    rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(table), REGISTERS)
+    rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
     labels = table["label"].to_numpy()
     agree = np.zeros((len(rows), len(rows)), np.int16)
     for column in rows.T:
@@ -82,8 +82,9 @@ def nearest(table: pa.Table) -> pa.Table:
     best = np.argpartition(-agree, min(PARTNERS, len(rows) - 1), axis=1)[:, :PARTNERS]
     left = np.repeat(np.arange(len(rows)), best.shape[1])
     good = agree[left, best.ravel()] >= LEAST_AGREEING
+    ends = np.unique(np.sort(np.stack([left[good], best.ravel()[good]], 1), axis=1), axis=0)
     ids = table["id"].combine_chunks()
-    return pa.table({"a": ids.take(pa.array(left[good])), "b": ids.take(pa.array(best.ravel()[good]))})
+    return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = members.join(sizes, "band").checkpoint()
     small, large = shared.where(F.col("size") <= SMALL_BAND), shared.where(F.col("size") > SMALL_BAND)
     pairs = small.select("band", F.col("id").alias("a")).join(small.select("band", F.col("id").alias("b")), "band").where("a < b")
-    links = [_verified(pairs.select("a", "b").distinct().checkpoint(), plain).checkpoint()]
+    compared = pairs.select("a", "b").distinct().checkpoint()
+    links = [_verified(compared, plain).checkpoint()]
 
     # A large band is dealt in blocks, and every two blocks meet in one task.
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -151,9 +153,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         labels = components(reduce(DataFrame.union, links))
         named = met.join(texts, "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         near = named.groupBy("band", "low", "high").applyInArrow(nearest, f"a {kind}, b {kind}")
-        found = _verified(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint(), plain).checkpoint()
+        near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = near.join(compared, ["a", "b"], "left_anti").checkpoint()
+        found = _verified(pairs, plain).checkpoint()
         if found.isEmpty():
             break
+        compared = compared.union(pairs)
         links.append(found)
 
     groups = components(reduce(DataFrame.union, links, copies)).toDF("_id", "_label").checkpoint()

@@ -51,7 +51,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["_id", "_key", "hash", "start"])
 
     candidates = join_lists(docs, repeated_anchors(docs, window_anchors), "inner")
-    windows = candidates.mapInArrow(emit, f"_id {kind}, _key bigint, hash bigint, start bigint").checkpoint()
+    windows = candidates.mapInArrow(emit, f"_id {kind}, _key bigint, hash bigint, start bigint")
     first = windows.groupBy("hash").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
     later = windows.join(first, "hash").where("_id > first")
     return later.groupBy("_id", "_key").agg(F.collect_list("start").alias("_list"))
