@@ -49,8 +49,11 @@ def join_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, ["_id", "_key"], how)
 
 
-def repeated_anchors(docs: DataFrame, anchors: Anchors) -> DataFrame:
-    """For each row of ``docs`` (_id, _key, text) that has any, the ``_list`` of its anchors that occur twice or more."""
+def repeated_anchors(docs: DataFrame, anchors: Anchors, rows_of: Callable[[Texts, np.ndarray], np.ndarray]) -> DataFrame:
+    """For each row of ``docs`` (_id, _key, text) that has any, the ``_list`` of its anchors that occur twice or more.
+
+    ``rows_of`` gives the texts in which windows with such starts stand.
+    """
     shared_dir(docs.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +62,7 @@ def repeated_anchors(docs: DataFrame, anchors: Anchors) -> DataFrame:
             for rows, texts in text_blocks(batch.column("text")):
                 starts, values, places = anchors(texts)
                 new = np.r_[True, places[1:] != places[:-1]][: len(places)]
-                of = pa.array(rows.start + texts.rows_of(starts[new]))
+                of = pa.array(rows.start + rows_of(texts, starts[new]))
                 yield pa.RecordBatch.from_arrays([ids.take(of), keys.take(of), pa.array(values[new].view(np.int64))], ["_id", "_key", "anchor"])
 
     kind = docs.schema["_id"].dataType.simpleString()

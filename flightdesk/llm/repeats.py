@@ -50,7 +50,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 columns = [ids.take(place), keys.take(place), pa.array(hashes.view(np.int64)), pa.array(starts - texts.word_bounds[of])]
                 yield pa.RecordBatch.from_arrays(columns, ["_id", "_key", "hash", "start"])
 
-    candidates = join_lists(docs, repeated_anchors(docs, window_anchors), "inner")
+    candidates = join_lists(docs, repeated_anchors(docs, window_anchors, Texts.rows_of), "inner")
     windows = candidates.mapInArrow(emit, f"_id {kind}, _key bigint, hash bigint, start bigint")
     first = windows.groupBy("hash").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
     later = windows.join(first, "hash").where("_id > first")
