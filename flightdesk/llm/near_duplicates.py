@@ -23,9 +23,9 @@ BANDS = 28
 BAND_ROWS = 5  # texts at the least similarity share a band with a chance of 1 - (1 - 0.8 ** 5) ** 28 > 0.99998
 REGISTERS = BANDS * BAND_ROWS
 SMALL_BAND = 8
-BLOCK = 1000
+BLOCK = 4000
 PARTNERS = 3
-LEAST_AGREEING = int((0.8 - 4 * 0.034) * REGISTERS)  # four standard deviations below the least similarity
+LEAST_AGREEING = int((0.8 - 3 * 0.034) * REGISTERS)  # three standard deviations below the least similarity
 BROADCAST_IDS = 2_000_000
 
 
@@ -72,17 +72,26 @@ def bands(column: pa.Array) -> pa.Array:
 
 
 def nearest(table: pa.Table) -> pa.Table:
-    """For each member of a block (id, label, signature), the ``PARTNERS`` with another label that agree in most registers."""
+    """For each label in a block (id, label, signature), the ``PARTNERS`` pairs with another label that agree in most registers."""
     rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
     labels = table["label"].to_numpy()
-    agree = np.zeros((len(rows), len(rows)), np.int16)
-    for column in rows.T:
-        agree += column[:, None] == column
-    agree[labels[:, None] == labels] = 0
-    best = np.argpartition(-agree, min(PARTNERS, len(rows) - 1), axis=1)[:, :PARTNERS]
-    left = np.repeat(np.arange(len(rows)), best.shape[1])
-    good = agree[left, best.ravel()] >= LEAST_AGREEING
-    ends = np.unique(np.sort(np.stack([left[good], best.ravel()[good]], 1), axis=1), axis=0)
+    pairs = []
+    for at in range(0, len(rows), 256):
+        some = rows[at : at + 256]
+        agree = np.zeros((len(some), len(rows)), np.int16)
+        for column, own in zip(rows.T, some.T):
+            agree += own[:, None] == column
+        agree[labels[at : at + 256, None] == labels] = 0
+        best = np.argpartition(-agree, min(PARTNERS, len(rows) - 1), axis=1)[:, :PARTNERS]
+        left = np.repeat(np.arange(len(some)), best.shape[1])
+        pairs.append(np.stack([left + at, best.ravel(), agree[left, best.ravel()]], 1))
+    left, right, agree = np.concatenate(pairs).T
+    # A group of many members needs no more partners than a single document.
+    order = np.lexsort((-agree, labels[left]))
+    own = labels[left[order]]
+    place = np.arange(len(order)) - np.searchsorted(own, own)
+    chosen = order[(place < PARTNERS) & (agree[order] >= LEAST_AGREEING)]
+    ends = np.unique(np.sort(np.stack([left[chosen], right[chosen]], 1), axis=1), axis=0)
     ids = table["id"].combine_chunks()
     return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
 
