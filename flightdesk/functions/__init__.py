@@ -1,16 +1 @@
-"""Column expressions shared by the operators: predicates, cleaning and parsing."""
-
-from flightdesk.functions.expressions import (
-    cancelled,
-    diverted,
-    has_value,
-    late,
-    missing,
-    nan_to_null,
-    on_time,
-    positive,
-    present,
-    recovered,
-    trunc_minutes,
-    with_nan_as_null,
-)
+"""Column expressions and the parser of export records."""

@@ -8,7 +8,6 @@ under a fresh folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +23,9 @@ from flightdesk.streaming.feed import read_feed_stream
 from flightdesk.streaming.running import route_running_delay as _route_running_delay
 
 
-# The feed table's file name inside a tables folder.
-FEED_FILE = "feed_messages.parquet"
+# The feed table inside a tables folder, one file or a folder of part files.  A file stream
+# reads either when the path is a pattern.
+FEED_PATTERN = "feed_messages.parque[t]"
 
 
 def _flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +43,7 @@ def ingest_flight_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines that fail parsing, with file name and line number."""
-    _, rejected = exports.ingest_export_lines(tables.export_lines(spark, folder), fresh_dir(spark, "ingest"))
-    return rejected
+    return exports.rejected_lines(exports.parse_export_lines(tables.export_lines(spark, folder)))
 
 
 def merge_flight_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,17 +91,10 @@ def encode_routes(spark: SparkSession, folder: str) -> DataFrame:
     return models.encode_routes(_flights(spark, folder))
 
 
-# The fitted cancellation model of each flight folder, per Spark application.
-_CANCELLATION_MODELS: dict[tuple[str, str], models.CancellationModel] = {}
-
-
 def _fitted_cancellation(spark: SparkSession, folder: str) -> tuple[models.CancellationModel, DataFrame]:
-    """The cancellation model fitted on every flight of ``folder`` (fitted once per application)."""
+    """The cancellation model fitted on every flight of ``folder`` and the rows it was fitted to."""
     encoded = models.encode_routes(_flights(spark, folder))
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _CANCELLATION_MODELS:
-        _CANCELLATION_MODELS[key] = models.fit_cancellation_model(encoded)
-    return _CANCELLATION_MODELS[key], encoded
+    return models.fit_cancellation_model(encoded), encoded
 
 
 def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,20 +386,12 @@ def arrival_delay_quantiles_by_carrier(spark: SparkSession, folder: str) -> Data
 # -- the live feed -----------------------------------------------------------------
 
 
-# The live-board store of each feed folder, per Spark application.
-_FEED_STORES: dict[tuple[str, str], str] = {}
-
-
 def _feed_store(spark: SparkSession, folder: str) -> FeedStore:
-    """Bring the live board of ``folder``'s feed up to date and return its store.
+    """Run the feed of ``folder`` into a new live-board store.
 
-    The first call in an application starts a store in a fresh folder; later calls
-    restart the stream from its checkpoint, so they process only messages that
-    arrived since, and every feed job of the application reads the same store.
+    To follow a feed over time, keep the store's root and call ``run_feed`` with it again.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    root = _FEED_STORES.setdefault(key, fresh_dir(spark, "feed"))
-    return run_feed(spark, read_feed_stream(spark, folder, FEED_FILE), root)
+    return run_feed(spark, read_feed_stream(spark, f"{folder}/{FEED_PATTERN}"), fresh_dir(spark, "feed"))
 
 
 def stream_parse_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,7 +435,5 @@ def live_delay_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_route_delay_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-day route totals from a watermarked stream that drops records over 3 days late."""
-    root = fresh_dir(spark, "feed-lateness")
-    stream = read_feed_stream(spark, folder, FEED_FILE)
-    return lateness.route_delay_with_lateness(spark, stream, root, "3 days")
+    """Per-day route totals of the feed without the records that came over 3 days late."""
+    return lateness.route_delay_with_lateness(_feed_store(spark, folder).log(), 3)

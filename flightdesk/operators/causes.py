@@ -56,7 +56,7 @@ def _shares(counts: DataFrame, causes: list[tuple[str, str]]) -> DataFrame:
     return counts.select(
         "month",
         *[
-            (F.col(f"n_{name}") / total * 100.0).alias(f"{name}_pct")
+            (F.col(f"n_{name}") * 100.0 / total).alias(f"{name}_pct")
             for name, _ in causes
         ],
     )
@@ -107,8 +107,8 @@ WITH c AS (
          COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS l
   FROM flight_records GROUP BY 1
 )
-SELECT month, a / (a + w + n + l) * 100 AS carrier_pct, w / (a + w + n + l) * 100 AS weather_pct,
-       n / (a + w + n + l) * 100 AS nas_pct, l / (a + w + n + l) * 100 AS late_aircraft_pct
+SELECT month, 100.0::DOUBLE * a / (a + w + n + l) AS carrier_pct, 100.0::DOUBLE * w / (a + w + n + l) AS weather_pct,
+       100.0::DOUBLE * n / (a + w + n + l) AS nas_pct, 100.0::DOUBLE * l / (a + w + n + l) AS late_aircraft_pct
 FROM c WHERE a + w + n + l > 0
 """
 
@@ -122,10 +122,10 @@ WITH c AS (
   FROM flight_records GROUP BY 1
 )
 SELECT month,
-       printf('%12.2f', round_even(a / (a + w + n + l) * 100, 2)) AS carrier_pct,
-       printf('%12.2f', round_even(w / (a + w + n + l) * 100, 2)) AS weather_pct,
-       printf('%12.2f', round_even(n / (a + w + n + l) * 100, 2)) AS nas_pct,
-       printf('%12.2f', round_even(l / (a + w + n + l) * 100, 2)) AS late_aircraft_pct
+       printf('%12.2f', round_even(100.0::DOUBLE * a / (a + w + n + l), 2)) AS carrier_pct,
+       printf('%12.2f', round_even(100.0::DOUBLE * w / (a + w + n + l), 2)) AS weather_pct,
+       printf('%12.2f', round_even(100.0::DOUBLE * n / (a + w + n + l), 2)) AS nas_pct,
+       printf('%12.2f', round_even(100.0::DOUBLE * l / (a + w + n + l), 2)) AS late_aircraft_pct
 FROM c WHERE a + w + n + l > 0 ORDER BY month
 """
 
@@ -139,8 +139,8 @@ WITH c AS (
          COUNT(*) FILTER (WHERE (CASE WHEN isnan(LATE_AIRCRAFT_DELAY) THEN NULL ELSE LATE_AIRCRAFT_DELAY END) > 0) AS l
   FROM flight_records GROUP BY 1
 )
-SELECT month, a / (a + w + n + s + l) * 100 AS carrier_pct, w / (a + w + n + s + l) * 100 AS weather_pct,
-       n / (a + w + n + s + l) * 100 AS nas_pct, s / (a + w + n + s + l) * 100 AS security_pct,
-       l / (a + w + n + s + l) * 100 AS late_aircraft_pct
+SELECT month, 100.0::DOUBLE * a / (a + w + n + s + l) AS carrier_pct, 100.0::DOUBLE * w / (a + w + n + s + l) AS weather_pct,
+       100.0::DOUBLE * n / (a + w + n + s + l) AS nas_pct, 100.0::DOUBLE * s / (a + w + n + s + l) AS security_pct,
+       100.0::DOUBLE * l / (a + w + n + s + l) AS late_aircraft_pct
 FROM c WHERE a + w + n + s + l > 0
 """

@@ -20,6 +20,7 @@ from flightdesk.operators.models import (
     fit_cancellation_model,
     model_predictions,
     prediction_scores,
+    slot_coefficients,
     slot_predictions,
 )
 
@@ -53,7 +54,7 @@ def cancellation_model_study(df: DataFrame, n: int = TRAINING_ROWS) -> DataFrame
 
 
 def departure_slot_model_study(df: DataFrame, n: int = TRAINING_ROWS) -> DataFrame:
-    """One row: n_rows, n_classes, iterations, mse, r2 of the slot model on its training rows.
+    """One row: n_rows, n_classes, iterations, coefficients, mse, r2 of the slot model on its training rows.
 
     Training rows are the complete cases of the first ``n`` flights; predicted slots
     are mapped back to hhmm before scoring, so the scores compare clock times.
@@ -61,10 +62,12 @@ def departure_slot_model_study(df: DataFrame, n: int = TRAINING_ROWS) -> DataFra
     train = training_set(df, n)
     fitted = departure_slot_model(train)
     scored = slot_predictions(fitted, train)
-    return prediction_scores(scored).select(
+    weights = slot_coefficients(fitted).agg(F.collect_list(F.struct("class_label", "feature", "coefficient")).alias("coefficients"))
+    return prediction_scores(scored).crossJoin(weights).select(
         F.lit(fitted.n_rows).cast("bigint").alias("n_rows"),
         F.lit(len(fitted.indexer.labels)).cast("int").alias("n_classes"),
         F.lit(fitted.model.summary.totalIterations).cast("int").alias("iterations"),
+        "coefficients",
         "mse",
         "r2",
     )

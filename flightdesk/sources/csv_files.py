@@ -10,6 +10,10 @@ from flightdesk.functions.parsing import NULL_TOKENS
 from flightdesk.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TYPES, UNNAMED_FIELD
 
 
+# Stands for a quoted empty field while a report is read, to tell it from a missing one.
+EMPTY_TEXT = "\u0000empty"
+
+
 def _drop_unnamed(df: DataFrame) -> DataFrame:
     """Drop columns the reader named itself (the empty field after the trailing comma)."""
     keep = [c for c in df.columns if c and not c.startswith("_c") and c != UNNAMED_FIELD]
@@ -61,11 +65,15 @@ def csv_sink(report: DataFrame, path: str) -> None:
 
     Reports are small aggregates; they are gathered into one partition without
     re-sorting, so the report's own row order is kept in the file.  The write fails
-    if ``path`` already exists.
+    if ``path`` already exists.  Outer spaces, quotes, line breaks and empty texts are kept.
     """
-    report.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    report.coalesce(1).write.mode("errorifexists").csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def read_report_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read back a report written by :func:`csv_sink` with the report's names and types."""
-    return spark.read.schema(like.schema).option("header", True).csv(path)
+    read = spark.read.schema(like.schema).csv(path, header=True, escape='"', multiLine=True, emptyValue=EMPTY_TEXT)
+    texts = {f.name for f in like.schema if f.dataType.typeName() == "string"}
+    return read.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in read.columns])

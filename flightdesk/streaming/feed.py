@@ -55,13 +55,3 @@ def parse_feed(messages: DataFrame) -> DataFrame:
 def delay_minutes(df: DataFrame) -> F.Column:
     """A record's departure delay truncated to whole minutes, missing counting 0."""
     return F.coalesce(trunc_minutes(F.col("DEP_DELAY")), F.lit(0).cast("bigint"))
-
-
-def valid_records(parsed: DataFrame) -> DataFrame:
-    """Valid records of :func:`parse_feed`: seq and the 27 typed columns."""
-    return parsed.where(F.col("valid")).select("seq", *FLIGHT_COLUMNS)
-
-
-def corrupt_records(parsed: DataFrame) -> DataFrame:
-    """Corrupt records of :func:`parse_feed`: seq and the payload exactly as received."""
-    return parsed.where(~F.col("valid")).select("seq", "payload")

@@ -1,76 +1,36 @@
-"""Per-day route totals with bounded lateness, kept in Spark's state store.
+"""Per-day route totals with bounded lateness, by order of arrival.
 
-Each record's event time is its flight date at UTC midnight.  The watermark trails
-the newest date seen by the allowed lateness; records older than the watermark are
-no longer accepted, and state for days behind it is evicted, so the state holds
-only the open days however long the stream runs.  Re-delivered messages (same seq)
-are dropped by a de-duplication whose state is evicted by the same watermark.
-
-The aggregation runs in update mode; each micro-batch appends the changed totals
-to a change table under its batch id, and the current totals are the latest change
-per key.
+A record is late by the days that its flight date lies behind the newest date that arrived before it.
+The newest date so far is a running maximum over the sequence numbers, taken in two levels: over
+buckets of numbers, then inside each bucket.  So the result does not depend on how the feed was cut
+into batches, and no task orders the whole feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdesk.streaming.feed import delay_minutes, parse_feed
-
-
-def event_time(date_col: str = "FL_DATE") -> F.Column:
-    """The flight date as a timestamp at UTC midnight, whatever the session time zone."""
-    return F.timestamp_seconds(F.unix_date(F.col(date_col)).cast("bigint") * 86400)
-
-
-def late_tolerant_totals(messages: DataFrame, lateness: str) -> DataFrame:
-    """Streaming route totals per day; records behind the watermark are dropped."""
-    valid = parse_feed(messages).where(F.col("valid"))
-    timed = valid.select(
-        "seq", event_time().alias("event_ts"), F.col("ORIGIN").alias("origin"),
-        F.col("DEST").alias("dest"), delay_minutes(valid).alias("v"),
-    ).withWatermark("event_ts", lateness)
-    return (
-        timed.dropDuplicates(["seq", "event_ts"])
-        .groupBy("event_ts", "origin", "dest")
-        .agg(F.sum("v").alias("dep_delay_sum"))
-    )
+from flightdesk.streaming.feed import delay_minutes
 
+SEQ_BUCKET = 100_000
 
-def route_delay_with_lateness(
-    spark: SparkSession, messages: DataFrame, root: str, lateness: str = "3 days"
-) -> DataFrame:
-    """Run :func:`late_tolerant_totals` over every available message; return the totals.
 
-    Columns: fl_date, origin, dest, dep_delay_sum.
-    """
-    root = root.rstrip("/")
-    changes = f"{root}/changes"
+def accepted_records(records: DataFrame, days: int) -> DataFrame:
+    """``records`` (seq, FL_DATE, ...) that are at most ``days`` behind the newest date before them."""
+    dealt = records.withColumn("_bucket", F.floor(F.col("seq") / SEQ_BUCKET))
+    newest = dealt.groupBy("_bucket").agg(F.max("FL_DATE").alias("_newest"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = newest.select("_bucket", F.max("_newest").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen = dealt.join(before, "_bucket").withColumn("_seen", F.greatest("_before", F.max("FL_DATE").over(inside)))
+    on_time = F.col("_seen").isNull() | (F.datediff("_seen", "FL_DATE") <= days)
+    return seen.where(on_time).select(*records.columns)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{changes}/batch_id={batch_id}"
-        )
 
-    query = (
-        late_tolerant_totals(messages, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    stored = spark.read.option("basePath", changes).parquet(changes)
-    latest = Window.partitionBy("event_ts", "origin", "dest").orderBy(F.desc("batch_id"))
-    return (
-        stored.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select(
-            F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86400).cast("int")).alias("fl_date"),
-            "origin",
-            "dest",
-            F.col("dep_delay_sum").cast("bigint").alias("dep_delay_sum"),
-        )
-    )
+def route_delay_with_lateness(records: DataFrame, days: int = 3) -> DataFrame:
+    """fl_date, origin, dest and dep_delay_sum over the valid feed ``records`` that came in time."""
+    accepted = accepted_records(records, days)
+    return accepted.groupBy(
+        F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
+    ).agg(F.sum(delay_minutes(accepted)).alias("dep_delay_sum"))

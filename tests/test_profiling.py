@@ -99,8 +99,3 @@ def test_sql_over_flights(spark):
     flights = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flight_records.parquet"))
     n = sql_over_flights(flights, "SELECT COUNT(*) AS n FROM flights").first().n
     assert n == _flights("sf0.001").shape[0]
-
-
-def test_lateness_drops_only_records_behind_the_watermark(spark):
-    rows = rows_of_spark(jobs.stream_route_delay_with_lateness(spark, data_dir("sf0.001")))
-    assert rows and all(len(r) == 4 for r in rows)

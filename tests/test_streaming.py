@@ -16,6 +16,7 @@ import pytest
 from flightdesk import jobs
 from flightdesk.plans.storage import fresh_dir
 from flightdesk.streaming import board
+from flightdesk.streaming import lateness
 from flightdesk.streaming.board import run_feed
 from flightdesk.streaming.feed import read_feed_stream
 from flightdesk.streaming.running import route_running_delay
@@ -121,35 +122,33 @@ def test_late_record_resets_current_day_but_counts_for_its_date(spark, scratch_d
     assert board_rows == [("2018-03-01", 9, 1)]
 
 
-def test_lateness_drops_records_behind_the_watermark(spark, scratch_dir):
-    from flightdesk.streaming.lateness import route_delay_with_lateness
-
-    # Made-up feed, one message per micro-batch.
-    def rec(date, delay):
-        return (
-            f"{date},W2,1,AAA,BBB,900,900.0,{delay},10.0,910.0,1010.0,5.0,1015,1015.0,"
-            "0.0,0.0,,0.0,75.0,75.0,60.0,300.0,,,,,,"
-        )
-
-    messages = [
-        (1, rec("2018-03-10", "5.0")),
-        (2, rec("2018-03-20", "7.0")),
-        (3, rec("2018-03-18", "2.0")),  # two days late: accepted
-        (4, rec("2018-03-10", "100.0")),  # ten days late: dropped
-        (5, rec("2018-03-20", "1.0")),
-    ]
-    folder = os.path.join(scratch_dir, "lateness-feed")
-    os.makedirs(folder)
-    for seq, payload in messages:
-        pq.write_table(
-            pa.table({"seq": [seq], "sent_at": pa.array([seq * 1000], pa.timestamp("us", "UTC")), "payload": [payload]}),
-            os.path.join(folder, f"m{seq}.parquet"),
-        )
-        time.sleep(0.05)
-    stream = read_feed_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
-    totals = route_delay_with_lateness(spark, stream, fresh_dir(spark, "t-late"), "3 days")
-    got = sorted((str(r.fl_date), r.dep_delay_sum) for r in totals.collect())
+@pytest.mark.parametrize("bucket", [1, 2, 100_000])
+def test_records_too_late_are_dropped_by_order_of_arrival(spark, monkeypatch, bucket):
+    monkeypatch.setattr(lateness, "SEQ_BUCKET", bucket)
+    # Made-up log: the third record is two days late, the fourth ten.
+    rows = [(1, "2018-03-10", 5.0), (2, "2018-03-20", 7.0), (3, "2018-03-18", 2.0), (4, "2018-03-10", 100.0), (5, "2018-03-20", 1.0)]
+    log = spark.createDataFrame(rows, "seq bigint, d string, DEP_DELAY double").selectExpr(
+        "seq", "CAST(d AS DATE) AS FL_DATE", "'AAA' AS ORIGIN", "'BBB' AS DEST", "DEP_DELAY"
+    )
+    got = sorted((str(r.fl_date), r.dep_delay_sum) for r in lateness.route_delay_with_lateness(log, 3).collect())
     assert got == [("2018-03-10", 5), ("2018-03-18", 2), ("2018-03-20", 8)]
+    assert lateness.route_delay_with_lateness(log.limit(0), 3).collect() == []
+
+
+def test_feed_reads_one_file_and_a_folder_of_parts_alike(spark, scratch_dir):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "feed_messages.parquet")).slice(0, 90)
+    folders = [os.path.join(scratch_dir, name) for name in ("one-file", "parts")]
+    os.makedirs(folders[0])
+    os.makedirs(os.path.join(folders[1], "feed_messages.parquet"))
+    pq.write_table(table, os.path.join(folders[0], "feed_messages.parquet"))
+    for k in range(3):
+        pq.write_table(table.slice(30 * k, 30), os.path.join(folders[1], "feed_messages.parquet", f"part-{k}.parquet"))
+    one, parts = (rows_of_spark(jobs.stream_parse_flights(spark, folder)) for folder in folders)
+    assert one
+    assert_same_rows(one, parts)
+    # The table is read again each time, so a changed one gives a changed result.
+    pq.write_table(table.slice(0, 10), os.path.join(folders[0], "feed_messages.parquet"))
+    assert 0 < jobs.stream_parse_flights(spark, folders[0]).count() <= 10
 
 
 def test_running_delay_across_seq_buckets(spark):
