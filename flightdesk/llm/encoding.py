@@ -1,7 +1,7 @@
 """Words, lines and rolling hashes of many texts at once, as NumPy arrays.
 
-Texts arrive as Arrow string columns.  They are handled in blocks of about a megabyte of
-UTF-8, so the working memory of a task does not depend on how long a batch is; a longer text
+Texts arrive as Arrow string columns.  They are handled in blocks of a quarter of a megabyte
+of UTF-8, so the working memory of a task does not depend on how long a batch is; a longer text
 is a block of its own.  A word is a run of anything but ASCII white space.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -27,6 +27,7 @@ BLOCK = 4000
 PARTNERS = 3
 LEAST_AGREEING = int((0.8 - 3 * 0.034) * REGISTERS)  # three standard deviations below the least similarity
 BROADCAST_IDS = 2_000_000
+LINKS_PER_TASK = 200_000
 
 
 def signatures(texts: Texts) -> np.ndarray:
@@ -100,15 +101,17 @@ def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b) as groups: every id in them with the lowest id that it is linked to in any way, as ``label``.
 
     Labels spread to neighbours, and each round also follows labels of labels, so that long chains
-    take few rounds.
+    take few rounds.  The tables have as many partitions as their rows call for, since a partition
+    costs files in every round.
     """
-    edges = links.union(links.select("b", "a")).where("a <> b").distinct().toDF("id", "other").checkpoint()
-    labels = edges.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("label")).checkpoint()
+    tasks = links.count() // LINKS_PER_TASK + 1
+    edges = links.union(links.select("b", "a")).where("a <> b").distinct().toDF("id", "other").coalesce(tasks).checkpoint()
+    labels = edges.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("label")).coalesce(tasks).checkpoint()
     while True:
         near = edges.join(labels.toDF("other", "near"), "other").groupBy("id").agg(F.min("near").alias("near"))
         lower = labels.join(near, "id").select("id", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         jump = lower.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        moved = lower.join(jump, "label", "left").select("id", F.least("label", "next").alias("label"), "old").checkpoint()
+        moved = lower.join(jump, "label", "left").select("id", F.least("label", "next").alias("label"), "old").coalesce(tasks).checkpoint()
         changed = not moved.where("label <> old").isEmpty()
         labels = moved.select("id", "label")
         if not changed:
