@@ -13,8 +13,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 18
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -135,6 +138,15 @@ def per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of at most ``BATCH_ROWS``, for this session.
+
+    The default of 10,000 rows takes gigabytes where texts are long.
+    """
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]]:
     """The texts of an Arrow column block by block, with the rows they stand in; null is empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from flightdesk.llm.encoding import Texts, mix, text_blocks
+from flightdesk.llm.encoding import Texts, bound_batches, mix, text_blocks
 from flightdesk.llm.similarity import SIMILAR, shingles, similarity, weighted
 from flightdesk.plans.storage import shared_dir
 
@@ -139,6 +139,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     more groups.  So a large group of copies never gives all its pairs.
     """
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     text, docs = F.col(text_column), docs.drop("class_id")
     plain = docs.where(F.col(id_column).isNotNull() & text.isNotNull()).select(F.col(id_column).alias("_id"), text.alias("text"))
     marked = plain.select("_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), signature("text").alias("signature")).checkpoint()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from flightdesk.llm.encoding import Texts, mix, span_hashes, text_blocks
+from flightdesk.llm.encoding import Texts, bound_batches, mix, span_hashes, text_blocks
 
 BUCKETS = 1 << 16
 STEM_BYTES = 4
@@ -177,6 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Cla
     The sample is the rows with the lowest hash of their id, so it is the same at every run.  Rows
     with a null id or label and texts of over ``TRAINING_WORDS`` words are left out of the fit.
     """
+    bound_batches(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = docs.select("doc_id").join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "toxic", _encoded("text").alias("words"))
