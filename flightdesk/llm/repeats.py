@@ -34,27 +34,46 @@ def window_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (_id, _key, text) that has any, the ``_list`` of first words of its windows that stand in a document with a lower id."""
+    """For each row of ``docs`` (_id, _key, text) that has any, a ``_list`` of first words of windows that stand in a document with a lower id.
+
+    The windows in the list cover every word of all such windows.  Neighbouring windows with the same anchor form
+    a region.  Equal regions are folded before their windows are counted, so a passage costs as much
+    as its different forms, however many documents have it.
+    """
     kind = docs.schema["_id"].dataType.simpleString()
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("_id"), batch.column("_key")
             for rows, texts in text_blocks(batch.column("text")):
-                starts, values, _ = window_anchors(texts)
-                of = texts.rows_of(starts)
-                chosen = in_lists(values, of, batch.column("_list")[rows])
-                starts, of = starts[chosen], of[chosen]
-                hashes = span_hashes(rolling_sums(texts.word_hashes), starts, starts + WINDOW)
+                starts, values, places = window_anchors(texts)
+                chosen = in_lists(values, texts.rows_of(starts), batch.column("_list")[rows])
+                starts, places = starts[chosen], places[chosen]
+                sums = rolling_sums(texts.word_hashes)
+                hashes = span_hashes(sums, starts, starts + WINDOW)
+                head = np.flatnonzero(np.r_[True, places[1:] != places[:-1]][: len(places)])
+                bounds = np.r_[head, len(places)]
+                first, last = starts[head], starts[bounds[1:] - 1] if len(head) else starts
+                of = texts.rows_of(first)
                 place = pa.array(rows.start + of)
-                columns = [ids.take(place), keys.take(place), pa.array(hashes.view(np.int64)), pa.array(starts - texts.word_bounds[of])]
-                yield pa.RecordBatch.from_arrays(columns, ["_id", "_key", "hash", "start"])
+                content = pa.array(span_hashes(sums, first, last + WINDOW).view(np.int64))
+                windows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
+                columns = [ids.take(place), keys.take(place), pa.array(first - texts.word_bounds[of]), content, windows]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "_key", "start", "content", "hashes"])
 
     candidates = join_lists(docs, repeated_anchors(docs, window_anchors, Texts.rows_of), "inner")
-    windows = candidates.mapInArrow(emit, f"_id {kind}, _key bigint, hash bigint, start bigint")
-    first = windows.groupBy("hash").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
-    later = windows.join(first, "hash").where("_id > first")
-    return later.groupBy("_id", "_key").agg(F.collect_list("start").alias("_list"))
+    regions = candidates.mapInArrow(emit, f"_id {kind}, _key bigint, start bigint, content bigint, hashes array<bigint>")
+    distinct = regions.groupBy("content").agg(F.min("_id").alias("first"), F.first("hashes").alias("hashes")).checkpoint()
+    windows = distinct.select("content", "first", F.posexplode("hashes").alias("offset", "hash"))
+    # A window may also stand in a different region of an earlier document.
+    shared = windows.groupBy("hash").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
+    earlier = windows.join(shared, "hash").where("earliest < first").groupBy("content").agg(F.collect_list("offset").alias("offsets"))
+    judged = distinct.select("content", "first").join(earlier, "content", "left")
+    # The first and last window of a region cover all of its words.
+    whole = F.array(F.col("start"), F.col("start") + F.size("hashes") - 1)
+    some = F.transform("offsets", lambda offset: F.col("start") + offset)
+    found = regions.join(judged, "content").select("_id", "_key", F.when(F.col("_id") > F.col("first"), whole).otherwise(some).alias("starts"))
+    return found.where(F.size("starts") > 0).groupBy("_id", "_key").agg(F.flatten(F.collect_list("starts")).alias("_list"))
 
 
 KEPT = "n_words bigint, n_removed bigint, kept_text string"
