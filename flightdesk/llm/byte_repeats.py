@@ -1,8 +1,8 @@
 """Suffix-array dedup: remove every byte in a 100-byte string that also starts earlier in the corpus.
 
 Texts are cut into regions, each holding the windows that share an anchor, so equal strings always meet under
-one anchor.  Equal regions are folded first; the suffixes of the distinct ones are sorted, which brings
-equal strings next to each other, and all but the earliest are removed.
+one anchor.  Equal regions are folded first.  Where an anchor has different regions, their suffixes are sorted,
+which brings equal strings next to each other, and all but the earliest are removed.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from flightdesk.llm.encoding import BYTE_VALUE, Texts, rolling_sums, span_hashes
 from flightdesk.llm.suffixes import suffix_array
 
 LENGTH = 100
-ANCHOR = 20
+ANCHOR = 48
 TASK_BYTES = 1 << 20
+# Anchors with more different regions than this have their strings grouped by hash, over many tasks.
+MANY_REGIONS = 2000
 
 
 def rows_of(texts: Texts, places: np.ndarray) -> np.ndarray:
@@ -86,6 +88,17 @@ def later_strings(table: pa.Table) -> pa.Table:
     return pa.table({"anchor": table["anchor"], "content": table["content"], "later": pa.array(found, pa.list_(pa.int64()))})
 
 
+def later_strings_of_many(regions: DataFrame) -> DataFrame:
+    """The same as ``later_strings``, for anchors whose regions are too many for one task."""
+    offsets = F.explode(F.sequence(F.lit(0), F.length("region") - LENGTH)).alias("offset")
+    string = F.xxhash64(F.col("region").substr(F.col("offset") + 1, F.lit(LENGTH))).alias("string")
+    place = F.struct("rank._id", "rank._key", (F.col("rank.start") + F.col("offset")).alias("start")).alias("place")
+    strings = regions.select("anchor", "content", "rank", "region", offsets).select("anchor", "content", "offset", string, place)
+    shared = strings.groupBy("string").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
+    later = strings.join(shared, "string").where("place > earliest")
+    return later.groupBy("anchor", "content").agg(F.collect_list(F.col("offset").cast("bigint")).alias("later"))
+
+
 KEPT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
@@ -126,13 +139,17 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     found = found.withColumn("content", F.xxhash64("region"))
     place = F.struct("_id", "_key", "start")
     distinct = found.groupBy("anchor", "content").agg(F.min(place).alias("rank"), F.first("region").alias("region")).checkpoint()
-    tasks = int((distinct.agg(F.sum(F.length("region"))).first()[0] or 0) // TASK_BYTES) + 1
-    dealt = distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
-    schema = "anchor bigint, content bigint, later array<bigint>"
-    later = dealt.groupBy("task").applyInArrow(later_strings, schema).checkpoint()
-    judged = distinct.select("anchor", "content", "rank").join(later, ["anchor", "content"])
-    every = F.sequence(F.lit(0), F.length("region") - LENGTH).cast("array<bigint>")
-    removed = found.join(judged, ["anchor", "content"]).select("_id", "_key", "start", F.when(place == F.col("rank"), F.col("later")).otherwise(every).alias("offsets"))
+    forms = distinct.groupBy("anchor").agg(F.count("*").alias("forms"), F.sum(F.length("region")).alias("bytes")).where("forms > 1").checkpoint()
+    several, few = distinct.join(forms, "anchor"), F.col("forms") <= MANY_REGIONS
+    tasks = int((forms.where(few).agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES) + 1
+    dealt = several.where(few).select("anchor", "content", "rank", "region", F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
+    sorted_ones = dealt.groupBy("task").applyInArrow(later_strings, "anchor bigint, content bigint, later array<bigint>")
+    later = sorted_ones.where(F.size("later") > 0).union(later_strings_of_many(several.where(~few))).checkpoint()
+    judged = distinct.select("anchor", "content", "rank").join(later, ["anchor", "content"], "left")
+    # The first and last string of a region cover all of its bytes.
+    whole = F.array(F.lit(0).cast("bigint"), F.col("last"))
+    places = found.select("_id", "_key", "start", "anchor", "content", (F.length("region") - LENGTH).cast("bigint").alias("last"))
+    removed = places.join(judged, ["anchor", "content"]).select("_id", "_key", "start", F.when(place == F.col("rank"), F.col("later")).otherwise(whole).alias("offsets"))
     starts = removed.where(F.size("offsets") > 0).select("_id", "_key", F.transform("offsets", lambda o: o + F.col("start")).alias("starts"))
     lists = starts.groupBy("_id", "_key").agg(F.flatten(F.collect_list("starts")).alias("_list")).checkpoint()
     joined = join_lists(keyed, lists, "left")
