@@ -20,12 +20,24 @@ def distinct_flight_records(df: DataFrame) -> DataFrame:
 def flights_head(df: DataFrame, n: int | None = 10000, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in an explicit order (ascending, NULL first); ``None`` keeps all.
 
-    The default order is the flight key.  Spark runs this as a distributed top-n:
-    each task keeps its n smallest rows and only those are merged.
+    The default order is the flight key.  Rows are first counted per value of the leading order
+    column, to find the value at which the total reaches ``n``; the scan then reads only rows up
+    to that value, and only those are sorted.
     """
     order_by = order_by or FLIGHT_KEY
-    ordered = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
-    return ordered if n is None else ordered.limit(n)
+    order = [F.asc_nulls_first(c) for c in order_by]
+    if n is None:
+        return df.orderBy(*order)
+    lead = F.col(order_by[0])
+    # At most n values can be needed, as each has a row or more.
+    sizes = df.groupBy(lead.alias("value")).count().orderBy(F.asc_nulls_first("value")).limit(n)
+    total = 0
+    for row in sizes.toLocalIterator():
+        total += row["count"]
+        if total >= n:
+            df = df.where(lead.isNull() if row["value"] is None else lead.isNull() | (lead <= F.lit(row["value"])))
+            break
+    return df.orderBy(*order).limit(n)
 
 
 # Plain SQL statement of the same result, over a view named flight_records.

@@ -7,14 +7,16 @@ missing when it is NULL or, in a floating-point column, NaN.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdesk.functions.expressions import missing, present
-from flightdesk.plans.parallelism import spread
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -104,9 +106,8 @@ def pairwise_density(df: DataFrame, columns: list[str] | None = None, bins: int
     lo and hi are each column's minimum and maximum present value, found in one
     aggregation whose single result row becomes literals.  A value's bin is
     floor(bins * (v - lo) / (hi - lo)), the maximum in the last bin, and every value
-    in bin 0 when hi = lo.  Each row emits one cell per pair where both values are
-    present; a partial aggregation folds the cells before the shuffle, so at most
-    pairs * bins^2 rows per task cross the network.
+    in bin 0 when hi = lo.  Each task counts its rows in one array of
+    pairs * bins^2 cells, and only the filled cells cross the network.
     """
     columns = columns or numeric_columns(df)
     present_value = {
@@ -129,23 +130,22 @@ def pairwise_density(df: DataFrame, columns: list[str] | None = None, bins: int
             # The maximum falls in the last bin; least() would also turn NULL into a bin.
             b = F.when(raw > bins - 1, F.lit(bins - 1)).otherwise(raw)
         binned.append(b.alias(f"b{i}"))
-    # Each cell is one integer: pair number * bins^2 + x_bin * bins + y_bin, so the
-    # exploded rows and the hash aggregation carry a single long instead of a struct.
+    # Each cell is one integer: pair number * bins^2 + x_bin * bins + y_bin.
     pairs = list(combinations(list(enumerate(columns)), 2))
-    cell_codes = [
-        F.when(
-            F.col(f"b{i}").isNotNull() & F.col(f"b{j}").isNotNull(),
-            F.lit(p * bins * bins) + F.col(f"b{i}") * bins + F.col(f"b{j}"),
-        )
-        for p, ((i, _), (j, _)) in enumerate(pairs)
-    ]
-    counts = (
-        spread(df.select(*binned))
-        .select(F.explode(F.array(*cell_codes)).alias("cell"))
-        .where(F.col("cell").isNotNull())
-        .groupBy("cell")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(pairs), bins * bins + 1), np.int64)
+        for batch in batches:
+            values = [column.fill_null(-1).to_numpy().astype(np.int64) for column in batch.columns]
+            for p, ((i, _), (j, _)) in enumerate(pairs):
+                # Rows that lack one of the two values are counted behind the last cell.
+                cell = np.where((values[i] < 0) | (values[j] < 0), bins * bins, values[i] * bins + values[j])
+                counts[p] += np.bincount(cell, minlength=bins * bins + 1)
+        cells = counts[:, :-1].ravel()
+        filled = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(cells[filled])], ["cell", "n"])
+
+    counts = df.select(*binned).mapInArrow(count_cells, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
     pair = (F.col("cell") / (bins * bins)).cast("int")
     x_names = F.array(*[F.lit(x) for (_, x), _ in pairs])
     y_names = F.array(*[F.lit(y) for _, (_, y) in pairs])
