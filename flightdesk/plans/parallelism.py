@@ -1,9 +1,8 @@
 """Matching the number of tasks of CPU-heavy stages to the cluster.
 
 A scan makes one task per file split; a small table (or one with few row groups)
-can give fewer tasks than there are cores.  CPU-heavy operators (histograms over
-every column pair, model training passes) first spread their narrow, projected
-input over the default parallelism when it has fewer partitions.  On large inputs
+can give fewer tasks than there are cores.  Model training passes first spread
+their narrow, projected input over the default parallelism when it has fewer partitions.  On large inputs
 the scan already has more splits than cores and nothing is shuffled.
 """
 
