@@ -7,10 +7,12 @@ weighted shingles.  Once all registers of a text are taken, later arrivals canno
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
@@ -24,8 +26,8 @@ BAND_ROWS = 5  # texts at the least similarity share a band with a chance of 1 -
 REGISTERS = BANDS * BAND_ROWS
 SMALL_BAND = 8
 BLOCK = 4000
-PARTNERS = 3
-LEAST_AGREEING = int((0.8 - 3 * 0.034) * REGISTERS)  # three standard deviations below the least similarity
+PARTNERS, MORE_PARTNERS, MOST_PARTNERS = 3, 8, 512  # in the first round, times so many in each later one, and at most at once
+LEAST_AGREEING = int((0.8 - 4 * 0.034) * REGISTERS)  # four standard deviations below the least similarity
 BROADCAST_IDS = 2_000_000
 LINKS_PER_TASK = 200_000
 
@@ -72,29 +74,55 @@ def bands(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, BANDS, dtype=np.int32)), pa.array(band.view(np.int64).ravel()))
 
 
-def nearest(table: pa.Table) -> pa.Table:
-    """For each label in a block (id, label, signature), the ``PARTNERS`` pairs with another label that agree in most registers."""
-    rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
-    labels = table["label"].to_numpy()
-    pairs = []
-    for at in range(0, len(rows), 256):
-        some = rows[at : at + 256]
-        agree = np.zeros((len(some), len(rows)), np.int16)
-        for column, own in zip(rows.T, some.T):
-            agree += own[:, None] == column
-        agree[labels[at : at + 256, None] == labels] = 0
-        best = np.argpartition(-agree, min(PARTNERS, len(rows) - 1), axis=1)[:, :PARTNERS]
-        left = np.repeat(np.arange(len(some)), best.shape[1])
-        pairs.append(np.stack([left + at, best.ravel(), agree[left, best.ravel()]], 1))
-    left, right, agree = np.concatenate(pairs).T
-    # A group of many members needs no more partners than a single document.
-    order = np.lexsort((-agree, labels[left]))
-    own = labels[left[order]]
-    place = np.arange(len(order)) - np.searchsorted(own, own)
-    chosen = order[(place < PARTNERS) & (agree[order] >= LEAST_AGREEING)]
-    ends = np.unique(np.sort(np.stack([left[chosen], right[chosen]], 1), axis=1), axis=0)
-    ids = table["id"].combine_chunks()
-    return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
+def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What chooses, for each label in a block, the ``partners`` pairs with other labels that agree in most registers.
+
+    A block has the columns id, own, label and signature; the second table has its pairs (a, b) that were chosen before,
+    which do not come again.  Texts that share several bands are a pair in the first of them only.
+    """
+
+    def choose(table: pa.Table, before: pa.Table) -> pa.Table:
+        ids = table["id"].combine_chunks()
+        labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        own = table["own"].to_numpy()
+        if not len(ids) or labels.max() == 0:
+            return before.select(["band", "low", "high", "a", "b"]).slice(0, 0)
+        rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
+        band = int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
+        apart = own.min() != own.max()  # two parts of a band meet; each part meets itself elsewhere
+        ends = [pc.index_in(before[name].combine_chunks(), ids).to_numpy() for name in ("a", "b")]
+        ends = np.stack([np.r_[ends[0], ends[1]], np.r_[ends[1], ends[0]]])
+        ends = ends[:, np.argsort(ends[0], kind="stable")]
+        found = []
+        for at in range(0, len(rows), 256):
+            some = slice(at, min(at + 256, len(rows)))
+            agree = np.zeros((some.stop - at, len(rows)), np.int16)
+            for k in range(BANDS):
+                equal = np.zeros(agree.shape, np.int8)
+                for column in rows.T[k * BAND_ROWS : (k + 1) * BAND_ROWS]:
+                    equal += column[some, None] == column
+                agree += equal
+                if k < band:
+                    agree[equal == BAND_ROWS] = -REGISTERS
+            agree[labels[some, None] == labels] = 0
+            if apart:
+                agree[own[some, None] == own] = 0
+            first, last = np.searchsorted(ends[0], [at, some.stop])
+            agree[ends[0, first:last] - at, ends[1, first:last]] = 0
+            best = np.argpartition(-agree, min(partners, len(rows) - 1), axis=1)[:, :partners]
+            left = np.repeat(np.arange(len(agree)), best.shape[1])
+            chosen = np.stack([left + at, best.ravel(), agree[left, best.ravel()]], 1)
+            found.append(chosen[chosen[:, 2] >= LEAST_AGREEING])
+        left, right, agree = np.concatenate(found).T
+        # A group of many members needs no more partners at once than a single document.
+        order = np.lexsort((-agree, labels[left]))
+        mine = labels[left[order]]
+        chosen = order[np.arange(len(order)) - np.searchsorted(mine, mine) < partners]
+        a, b = np.unique(np.sort(np.stack([left[chosen], right[chosen]], 1), axis=1), axis=0).T
+        keys = [table[name].combine_chunks().take(pa.array(a)) for name in ("band", "low", "high")]
+        return pa.table([*keys, ids.take(pa.array(a)), ids.take(pa.array(b))], ["band", "low", "high", "a", "b"])
+
+    return choose
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -134,9 +162,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Equal texts are one class without being compared.  A null text is in no group, and a null id
     has the class null; rows that share an id are one document.  A ``class_id`` column is replaced.
 
-    The members of a small band are all compared.  In a larger one, each is compared with the
-    ``PARTNERS`` that its signature is nearest to, among those in other groups, until that links no
-    more groups.  So a large group of copies never gives all its pairs.
+    The members of a small band are all compared.  In a larger one, each group is first compared with the
+    ``PARTNERS`` texts of other groups that it is nearest to by signature, then with more, until no two
+    groups have a pair left that may be similar.  So a large group of copies never gives all its pairs.
     """
     shared_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
@@ -160,19 +188,25 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     blocks = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("id"), blocks)
     met = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    met = met.select("id", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    block = ["band", "low", "high"]
+    met = met.select("id", "own", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     kind = docs.schema[id_column].dataType.simpleString()
+    schema = f"band bigint, low bigint, high bigint, a {kind}, b {kind}"
+    chosen, partners = docs.sparkSession.createDataFrame([], schema), PARTNERS
     while not large.isEmpty():
         labels = components(reduce(DataFrame.union, links))
         named = met.join(texts, "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        near = named.groupBy("band", "low", "high").applyInArrow(nearest, f"a {kind}, b {kind}")
-        near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = near.join(compared, ["a", "b"], "left_anti").checkpoint()
-        found = _verified(pairs, plain).checkpoint()
-        if found.isEmpty():
+        near = named.groupBy(*block).cogroup(chosen.groupBy(*block)).applyInArrow(nearest(partners), schema).checkpoint()
+        if near.isEmpty():
             break
-        compared = compared.union(pairs)
-        links.append(found)
+        pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
+        links.append(_verified(pairs, plain).checkpoint())
+        compared, chosen = compared.union(pairs), chosen.union(near)
+        # A block without a pair to compare never gets one again, since groups only grow.
+        left = near.select(*block).distinct()
+        met, chosen = met.join(left, block, "left_semi").checkpoint(), chosen.join(left, block, "left_semi").checkpoint()
+        partners = min(partners * MORE_PARTNERS, MOST_PARTNERS)
 
     groups = components(reduce(DataFrame.union, links, copies)).toDF("_id", "_label").checkpoint()
     groups = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
