@@ -2,8 +2,8 @@
 
 Each item has a 256-bit SimHash of its weighted five-word shingles.  Windows as long as the items slide over
 the documents; a multi-index of 16-bit blocks gives every item within ``RADIUS`` bits of a window, and the
-exact similarity of the shingles decides.  A window without a single shingle of any item cannot be similar
-to one, so only windows around a common shingle get a fingerprint.
+exact similarity of the shingles decides.  A similar window has most shingles of its item, in whatever
+order, so only windows with that many of them get a fingerprint.
 """
 
 from __future__ import annotations
@@ -49,15 +49,13 @@ class Items:
     """Benchmark items: their shingles, fingerprints, and the multi-index over the blocks of these."""
 
     def __init__(self, texts: list[str]):
-        hashes, rows, offsets, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
+        hashes, rows, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
         for at, block in text_blocks(pa.array(texts, pa.string())):
             starts, values = block.windows(SHINGLE_WORDS)
-            of = block.word_rows[starts]
             hashes.append(values)
-            rows.append(of + at.start)
-            offsets.append(starts - block.word_bounds[of])
+            rows.append(block.word_rows[starts] + at.start)
             lengths.append(np.diff(block.word_bounds))
-        self.hashes, self.rows, self.offsets, self.lengths = map(np.concatenate, (hashes, rows, offsets, lengths))
+        self.hashes, self.rows, self.lengths = map(np.concatenate, (hashes, rows, lengths))
         self.fingerprints = simhash(self.hashes, self.rows, len(texts))
         self.bounds = np.searchsorted(self.rows, np.arange(len(texts) + 1))
         self.order = np.argsort(self.fingerprints, axis=0, kind="stable")
@@ -81,18 +79,34 @@ class Items:
         near = np.bitwise_count(fingerprints[window] ^ self.fingerprints[item]).sum(1) <= RADIUS
         return window[near], item[near]
 
-    def find(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        """Row, item, similarity and first word of the most similar window, for every item that a text holds."""
-        starts, hashes = texts.windows(SHINGLE_WORDS)
+    def windows(self, texts: Texts, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """First word, length and row of every window as long as an item that has enough of its shingles to be similar."""
         common = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
         low, high = np.searchsorted(self.sorted, hashes[common]), np.searchsorted(self.sorted, hashes[common], "right")
         places, of = spans_of(low, high - low)
-        shingle, word = self.by_hash[places], starts[common[of]]
+        # Each word with a shingle of an item, by item and place.
+        item, word = np.divmod(np.unique(self.rows[self.by_hash[places]] * len(texts.word_starts) + starts[common[of]]), max(1, len(texts.word_starts)))
         row = texts.word_rows[word]
-        length = self.lengths[self.rows[shingle]]
-        # A window around the common shingle, kept inside its text.
-        begin = np.maximum(np.minimum(word - self.offsets[shingle], texts.word_bounds[row + 1] - length), texts.word_bounds[row])
-        windows = np.unique(np.stack([begin, np.minimum(length, texts.word_bounds[row + 1] - begin), row], 1), axis=0)
+        first, stop = texts.word_bounds[row], texts.word_bounds[row + 1]
+        length = np.minimum(self.lengths[item], stop - first)
+        inside = length - SHINGLE_WORDS + 1
+        least = np.ceil(SIMILAR / (1 + SIMILAR) * (inside + self.lengths[item] - SHINGLE_WORDS + 1) - 1e-9).astype(np.int64)
+        # The windows whose first such word is this one, and which reach the last that they need.
+        last = np.arange(len(word)) + least - 1
+        enough = last < len(word)
+        last = np.where(enough, last, 0)
+        enough &= (item[last] == item) & (row[last] == row)
+        before = np.r_[-1, word[:-1]][: len(word)]
+        before[1:][(item[1:] != item[:-1]) | (row[1:] != row[:-1])] = -1
+        begin = np.maximum(np.maximum(first, before + 1), word[last] - inside + 1)
+        count = np.where(enough, np.maximum(np.minimum(word, stop - length) - begin + 1, 0), 0)
+        begin, of = spans_of(begin, count)
+        return np.unique(np.stack([begin, length[of], row[of]], 1), axis=0)
+
+    def find(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """Row, item, similarity and first word of the most similar window, for every item that a text holds."""
+        starts, hashes = texts.windows(SHINGLE_WORDS)
+        windows = self.windows(texts, starts, hashes)
         # The place of each word's shingle among the hashes.
         at = np.searchsorted(starts, np.arange(len(texts.word_starts) + 1))
         out = [np.zeros((4, 0))]
@@ -100,6 +114,8 @@ class Items:
             begin, length, row = windows[k : k + WINDOWS_AT_ONCE].T
             inside, window = spans_of(at[begin], length - SHINGLE_WORDS + 1)
             pair, item = self.within_radius(simhash(hashes[inside], window, len(begin)))
+            own = length[pair] == np.minimum(self.lengths[item], np.diff(texts.word_bounds)[row[pair]])
+            pair, item = pair[own], item[own]
             ours, of_ours = spans_of(at[begin[pair]], length[pair] - SHINGLE_WORDS + 1)
             theirs, of_theirs = spans_of(self.bounds[item], np.diff(self.bounds)[item])
             similar = jaccard(bags(hashes[ours], of_ours), bags(self.hashes[theirs], of_theirs), len(pair))
