@@ -2,7 +2,8 @@
 
 Filters of several widths slide over the words of a text, each keeps its highest response, and a
 logistic layer turns those into a score.  It is fitted on the driver to a bounded sample of labelled
-texts; scoring runs in the tasks, where a filter is a sum of table look-ups.
+texts; scoring runs in the tasks, where a filter is a sum of table look-ups.  The thresholds of the
+languages come from all other labelled texts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from flightdesk.llm.encoding import Texts, bound_batches, mix, span_hashes, text_blocks
+from flightdesk.llm.near_duplicates import BROADCAST_IDS
 
 BUCKETS = 1 << 16
 STEM_BYTES = 4
@@ -26,6 +28,7 @@ PADDING = max(WIDTHS)
 # The sample that the classifier is fitted to: at most so many texts of at most so many words.
 TRAINING_TEXTS = 8000
 TRAINING_WORDS = 5000
+CUTS = np.linspace(0.1, 0.9, 17)
 LEAST_FOR_THRESHOLD = 20  # toxic texts of a language; with fewer, it shares the common threshold
 
 # Letters in lower case, anything else below 0x80 a space.
@@ -80,11 +83,10 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(hidden @ self.weights + self.offset, -30, 30)))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None], steps: int = 1000, batch: int = 64, seed: int = 7) -> Classifier:
-    """Fit by at least ``steps`` steps of Adam to texts given as ``word_buckets`` (zeros at the end included), then calibrate.
+def fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 1000, batch: int = 64, seed: int = 7) -> Classifier:
+    """Fit by at least ``steps`` steps of Adam to texts given as ``word_buckets`` (zeros at the end included).
 
-    Every fifth text is kept out of the fit and sets the thresholds.  Without both labels the
-    score is the share of toxic texts.
+    Without both labels the score is the share of toxic texts.
     """
     rng = np.random.default_rng(seed)
     sizes = [(w, DIMENSIONS, FILTERS) for w in WIDTHS]
@@ -97,10 +99,9 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None],
         params[-2][:] = 0
         return model()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    training = np.flatnonzero(np.arange(len(texts)) % 5 != 0) if len(texts) >= 50 else np.arange(len(texts))
     step = 0
     while step < steps:
-        order = rng.permutation(training)
+        order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
             buckets = np.concatenate([texts[i] for i in rows])
@@ -142,23 +143,23 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None],
                 v[part] = 0.999 * v[part] + 0.001 * grad**2
                 p[part] -= rate * m[part] / (np.sqrt(v[part]) + 1e-8)
             params[0][0] = 0
-    out = model()
-    out.thresholds = _calibrate(out, texts, toxic, languages)
-    return out
-
-
-def _calibrate(model: Classifier, texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None]) -> dict[str | None, float]:
-    """By language, the cut with the best F1 on the texts kept out of the fit; of equal cuts the one nearest 0.5."""
-    rows = np.arange(0, len(texts), 5)
-    tables = model.tables()
-    scores = np.array([model.predict(texts[i], np.array([0, len(texts[i])]), tables)[0] for i in rows])
-    out, cuts = {}, np.linspace(0.1, 0.9, 17)
-    for language in sorted({languages[i] for i in rows} - {None}):
-        own = np.array([languages[i] == language for i in rows])
-        truth = toxic[rows][own] == 1
-        if truth.sum() >= LEAST_FOR_THRESHOLD:
-            f1 = [2 * (truth & (scores[own] >= c)).sum() / max(1, truth.sum() + (scores[own] >= c).sum()) for c in cuts]
-            out[language] = float(min((c for c, f in zip(cuts, f1) if f == max(f1)), key=lambda c: abs(c - 0.5)))
+    return model()
+
+
+def _thresholds(model: Classifier, labelled: DataFrame) -> dict[str, float]:
+    """By language, the cut with the best F1 on ``labelled`` (text, lang, toxic); of equal cuts the one nearest 0.5."""
+    scored = labelled.where("lang IS NOT NULL").select("lang", "toxic", toxicity_score(model, "text").alias("score"))
+    reached = F.size(F.filter(F.array(*map(F.lit, CUTS.tolist())), lambda c: c <= F.col("score")))
+    counts: dict[str, np.ndarray] = {}
+    for r in scored.groupBy("lang", reached.alias("reached")).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).collect():
+        counts.setdefault(r.lang, np.zeros((2, len(CUTS) + 1)))[:, r.reached] = r.texts, r.toxic
+    out = {}
+    for language, own in sorted(counts.items()):
+        toxic = own[1].sum()
+        if toxic >= LEAST_FOR_THRESHOLD:
+            above, hits = own[:, ::-1].cumsum(1)[:, ::-1][:, 1:]
+            f1 = 2 * hits / (toxic + above)
+            out[language] = float(min(CUTS[f1 == f1.max()], key=lambda c: abs(c - 0.5)))
     return out
 
 
@@ -172,10 +173,11 @@ def _encoded(column: pa.Array) -> pa.Array:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
-    """Fit to at most ``most`` texts of ``docs`` that ``labels`` (doc_id, toxic) covers.
+    """Fit to at most ``most`` texts of ``docs`` that ``labels`` (doc_id, toxic) covers, and set the thresholds by all others.
 
-    The sample is the rows with the lowest hash of their id, so it is the same at every run.  Rows
-    with a null id or label and texts of over ``TRAINING_WORDS`` words are left out of the fit.
+    The sample is the rows with the lowest hash of their id, so it is the same at every run; every fifth
+    of them stays out of the fit.  So do texts of over ``TRAINING_WORDS`` words.  Rows with a null id or
+    label are not used.
     """
     bound_batches(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -183,7 +185,13 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Cla
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "toxic", _encoded("text").alias("words"))
     rows = sample.where(F.length("words") <= 8 * (TRAINING_WORDS + PADDING)).collect()
     rows.sort(key=lambda r: (r.doc_id * 0x9E3779B1 % (1 << 32), r.doc_id))
-    return fit([np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], float), [r.lang for r in rows])
+    rows = [r for i, r in enumerate(rows) if i % 5 or len(rows) < 50]
+    model = fit([np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], float))
+    fitted = docs.sparkSession.createDataFrame([(i,) for i in {r.doc_id for r in rows}], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}")
+    others = marks.join(F.broadcast(fitted), "doc_id", "left_anti")
+    others = F.broadcast(others) if others.count() <= BROADCAST_IDS else others
+    model.thresholds = _thresholds(model, docs.select("doc_id", "text", "lang").join(others, "doc_id"))
+    return model
 
 
 def toxicity_score(model: Classifier, text: Column | str) -> Column:
