@@ -19,8 +19,10 @@ from pyspark.sql.types import StringType
 
 from flightdesk.llm.boosting import BoostedTrees
 
+# A head without an end tag is read element by element: all that may stand in it is skipped anyway.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head|title|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<head(?=[\s/>])(?:(?!<body[\s/>]).)*?</head\s*>"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|title|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -55,7 +57,7 @@ class Page:
                 continue
             if m[2]:
                 here = self._close(here, name)
-            elif name in VOID or name in ("html", "body"):
+            elif name in VOID or name in ("html", "head", "body"):
                 if name not in INLINE:
                     self.pieces.append((here, None))
                 continue
