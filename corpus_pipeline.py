@@ -30,9 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item; the digest of the text tells them apart, as ids may be null or shared."""
+    marked = docs.withColumn("_digest", F.md5("text"))
+    found = contaminated(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_digest").select("_digest").distinct().checkpoint()
+    return marked.join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, "_digest", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

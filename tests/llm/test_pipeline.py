@@ -13,3 +13,11 @@ def test_stages_keep_columns_and_shrink_the_corpus(spark):
     assert mixed.columns == [*docs.columns, "size", "source_size", "target", "taken"]
     assert 0 < mixed.count() < docs.count()
     assert mixed.where("text RLIKE 'password=[0-9a-f]{8}'").isEmpty()
+
+
+def test_documents_without_an_id_are_decontaminated(spark, scratch_dir):
+    item = "one two three four five six seven"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"see {item} here"), (None, "plain"), (2, None), (3, item)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in kept} == {(None, "plain"), (2, None)}
