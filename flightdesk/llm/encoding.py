@@ -147,8 +147,8 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]]:
-    """The texts of an Arrow column block by block, with the rows they stand in; null is empty."""
+def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
+    """The texts of an Arrow column in blocks of ``size`` bytes, with the rows they stand in; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -157,6 +157,6 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Tex
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield slice(row, end), Texts(data[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row])
         row = end
