@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdesk.llm.encoding import LOWER, Texts, bound_batches, text_blocks
@@ -159,6 +159,12 @@ def merged_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _phrases(merge(held))
 
 
+def cut_score(a: str, left: str, right: str) -> Column:
+    """floor(1,000,000 * a * a / (left * right)) of three columns of counts, exact for counts of up to 15 digits."""
+    exact = [f"CAST({name} AS DECIMAL(15, 0))" for name in (a, left, right)]
+    return F.expr(f"(1000000BD * ({exact[0]} * {exact[0]})) DIV ({exact[1]} * {exact[2]})")
+
+
 def collocations(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language by how much oftener they occur than their parts would by chance.
 
@@ -195,13 +201,13 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     phrases = phrases.join(words.withColumnRenamed("f", "first_count"), ["lang", "word"])
     phrases = phrases.join(words.select("lang", F.col("word").alias("last"), F.col("f").alias("last_count")), ["lang", "last"])
 
-    def cut(left: str, right: str) -> str:
-        exact = [f"CAST({name} AS DECIMAL(15, 0))" for name in ("a", left, right)]
-        return f"named_struct('score', (1000000BD * ({exact[0]} * {exact[0]})) DIV ({exact[1]} * {exact[2]}), 'k', {{}}, 'l', {left}, 'r', {right})"
+    def cut(k: int, left: str, right: str) -> Column:
+        return F.struct(cut_score("a", left, right).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
 
-    first = cut("first_count", "coalesce(tail, last_count)").format(1)
-    second = f"CASE WHEN pair IS NOT NULL THEN {cut('pair', 'last_count').format(2)} END"
-    scored = phrases.withColumn("cut", F.least(F.expr(first), F.coalesce(F.expr(second), F.expr(first))))
+    # A pair has one cut, and a triple two; the least of the structs has the lowest score, then the earliest cut.
+    phrases = phrases.withColumn("tail", F.coalesce("tail", "last_count"))
+    first = cut(1, "first_count", "tail")
+    scored = phrases.withColumn("cut", F.least(first, F.when(F.col("pair").isNotNull(), cut(2, "pair", "last_count"))))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_LANGS else sizes, "lang").select(
