@@ -23,8 +23,9 @@ from flightdesk.plans.storage import shared_dir
 LEAST_COUNT = 10
 TOP = 2000
 PARTS = 4
-TEXT_BYTES = 8 << 20  # text whose stripes a task merges before it hands them on
-MERGED_ENTRIES = 1 << 20
+TEXT_BYTES = 3 << 20  # text whose stripes a task merges before it hands them on
+MERGED_ENTRIES = 1 << 19
+ROWS_AT_ONCE = 20_000
 BROADCAST_LANGS = 10_000
 
 # Lower case, and a line break wherever a piece ends.
@@ -88,7 +89,8 @@ def text_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(table["text"], TEXT_BYTES):
             texts = Texts(PIECES[texts.data], texts.bounds)
             if len(texts.word_starts):
-                yield _stripes(texts, table["lang"].combine_chunks()[rows])
+                stripes = _stripes(texts, table["lang"].combine_chunks()[rows])
+                yield from (stripes.slice(at, ROWS_AT_ONCE) for at in range(0, len(stripes), ROWS_AT_ONCE))
 
     held, size = [], 0
     for batch in batches:
@@ -135,8 +137,8 @@ def _phrases(merged: pa.Table) -> pa.RecordBatch:
 
 
 def merged_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``PHRASES`` from the stripes of a task, which come in order of language, word and part."""
-    key = ["lang", "word", "part", "next"]
+    """``PHRASES`` from the stripes of a task, which come in order of ``key``, a hash of language, word and part."""
+    key = ["key", "lang", "word", "next"]
 
     def merge(held: list[pa.Table]) -> pa.Table:
         return pa.concat_tables(held).group_by(key, use_threads=False).aggregate([("count", "sum")]).rename_columns([*key, "count"])
@@ -150,9 +152,7 @@ def merged_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         size += len(counts)
         if size >= MERGED_ENTRIES and batch.num_rows:
             table = merge(held)
-            # The last stripe may go on in the next batch.
-            last = pc.and_(*(pc.equal(table[name], batch[name][-1]) for name in ("word", "part")))
-            last = pc.and_(last, pc.equal(table["lang"], batch["lang"][-1]))
+            last = pc.equal(table["key"], batch["key"][-1])  # this stripe may go on in the next batch
             yield _phrases(table.filter(pc.invert(last)))
             held, size = [table.filter(last)], 0
     if held:
@@ -181,7 +181,7 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     bound_batches(spark)
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     stripes = texts.mapInArrow(text_stripes, STRIPES)
-    dealt = stripes.repartition("lang", "word", "part").sortWithinPartitions("lang", "word", "part")
+    dealt = stripes.withColumn("key", F.xxhash64("lang", "word", "part")).drop("part").repartition("key").sortWithinPartitions("key")
     found = dealt.mapInArrow(merged_stripes, PHRASES).checkpoint()
 
     words = found.where("words = 1").groupBy("lang", "word").agg(F.sum("a").alias("f"))
