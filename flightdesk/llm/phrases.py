@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdesk.llm.encoding import LOWER, Texts, bound_batches, text_blocks
+from flightdesk.llm.encoding import LOWER, Texts, bound_batches, mix, text_blocks
 from flightdesk.plans.storage import shared_dir
 
 LEAST_COUNT = 10
@@ -32,7 +32,8 @@ BROADCAST_LANGS = 10_000
 PIECES = LOWER.copy()
 PIECES[[*b".,;:!?\n\x0b\x0c\r"]] = 10
 
-STRIPES = "lang string, word string, part int, next string, counts binary"
+STRIPES = "key bigint, lang string, stripe string, counts binary"
+ENTRY = ["key", "lang", "word", "second", "third"]
 PHRASES = "lang string, word string, rest string, words int, a bigint, pair bigint, longer bigint"
 
 
@@ -47,9 +48,10 @@ def _distinct_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _stripes(texts: Texts, langs: pa.Array) -> pa.RecordBatch:
-    """The stripes of some texts: for each language, word and part, its continuations and how often each occurs.
+    """The stripes of some texts, as lines: the word, then each next word with all third words after it.
 
-    The continuation "" stands for a word that ends its piece, so the counts of "" and of single words add up to the word's.
+    ``counts`` has a number for each next and third word in turn, and is null where all are 1.  An empty line stands for
+    the end of a piece, so the counts of next words add up to the word's own.  ``key`` is a hash of word and part.
     """
     words, hashes, ids = _distinct_words(texts)
     coded = langs.dictionary_encode()
@@ -62,23 +64,29 @@ def _stripes(texts: Texts, langs: pa.Array) -> pa.RecordBatch:
     whole = np.flatnonzero(follows[:n] & follows[1:])
     triples, triple_counts = np.unique(pair_of[whole] * end + ids[np.minimum(whole + 2, n - 1)], return_counts=True)
 
-    keys, second = np.divmod(np.r_[pairs, pairs[triples // end]], end + 1)
-    third = np.r_[np.full(len(pairs), end), triples % end]
-    part = (np.r_[hashes, 0][second] % np.uint64(PARTS)).astype(np.int64)
-    order = np.argsort(keys * PARTS + part, kind="stable")
-    stripe = (keys * PARTS + part)[order]
+    # Pairs in order of their stripes, and each followed by its triples.
+    heads, second = np.divmod(pairs, end + 1)
+    stripes = heads * PARTS + (np.r_[hashes, 0][second] % np.uint64(PARTS)).astype(np.int64)
+    place = np.empty(len(pairs), np.int64)
+    place[np.argsort(stripes, kind="stable")] = np.arange(len(pairs))
+    order = np.argsort(np.r_[2 * place, 2 * place[triples // end] + 1], kind="stable")
+    stripe = np.r_[stripes, stripes[triples // end]][order]
     bounds = np.flatnonzero(np.r_[True, stripe[1:] != stripe[:-1], True])
-    names = pa.concat_arrays([words, pa.array([""])])
-    tails = pa.concat_arrays([pc.binary_join_element_wise("", words, " "), pa.array([""])])
-    entries = pc.binary_join_element_wise(names.take(pa.array(second[order])), tails.take(pa.array(third[order])), "")
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries), "\n")
-    counts = np.r_[pair_counts, triple_counts][order].astype("<i8")
+    names = pa.concat_arrays([pc.binary_join_element_wise("\n", words, ""), pa.array(["\n"]), pc.binary_join_element_wise(" ", words, "")])
+    entries = names.take(pa.array(np.r_[second, end + 1 + triples % end][order]))
+    follow = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries), "")
     heads, parts = np.divmod(stripe[bounds[:-1]], PARTS)
+    word = heads % end
+    counts = np.r_[pair_counts, triple_counts][order].astype("<i4")
+    once = np.maximum.reduceat(counts, bounds[:-1]) == 1
+    held = np.repeat(~once, np.diff(bounds))
+    offsets = np.r_[0, np.cumsum(np.where(once, 0, 4 * np.diff(bounds)))].astype(np.int32)
     columns = [
-        coded.dictionary.take(pa.array(heads // end)), words.take(pa.array(heads % end)), pa.array(parts, pa.int32()),
-        joined, pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(counts)]),
+        pa.array(mix(hashes[word] + parts.astype(np.uint64)).view(np.int64)), coded.dictionary.take(pa.array(heads // end)),
+        pc.binary_join_element_wise(words.take(pa.array(word)), follow, ""),
+        pc.if_else(pa.array(once), None, pa.Array.from_buffers(pa.binary(), len(once), [None, pa.py_buffer(offsets), pa.py_buffer(counts[held])])),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "word", "part", "next", "counts"])
+    return pa.RecordBatch.from_arrays(columns, ["key", "lang", "stripe", "counts"])
 
 
 def text_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,53 +111,59 @@ def text_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from made(held)
 
 
+def _entries(batch: pa.RecordBatch) -> pa.Table:
+    """Stripes as rows of ``ENTRY`` and a count; ``third`` is empty for the count of a next word."""
+    lines = pc.split_pattern(batch["stripe"], "\n")
+    row, flat = pc.list_parent_indices(lines).to_numpy(), pc.list_flatten(lines)
+    first = np.r_[True, row[1:] != row[:-1]][: len(row)]
+    row, word = row[~first], flat.filter(pa.array(first))
+    tokens = pc.split_pattern(flat.filter(pa.array(~first)), " ")
+    line, token = pc.list_parent_indices(tokens).to_numpy(), pc.list_flatten(tokens)
+    pair = np.r_[True, line[1:] != line[:-1]][: len(line)]
+    row = row[line]
+    counts = np.ones(len(row), np.int64)
+    counts[pc.is_valid(batch["counts"]).to_numpy(zero_copy_only=False)[row]] = np.frombuffer(b"".join(batch["counts"].drop_null().to_pylist()), "<i4")
+    second, rows = token.filter(pa.array(pair)).take(pa.array(line)), pa.array(row)
+    columns = [batch["key"].take(rows), batch["lang"].take(rows), word.take(rows), second, pc.if_else(pa.array(pair), "", token)]
+    return pa.table([*columns, pa.array(counts)], [*ENTRY, "count"])
+
+
 def _phrases(merged: pa.Table) -> pa.RecordBatch:
-    """What whole stripes (lang, word, next, count) say: phrases with ``LEAST_COUNT`` occurrences, and each word's own count.
+    """What whole stripes say: phrases with ``LEAST_COUNT`` occurrences, and each word's own count.
 
     ``pair`` is the count of a triple's first two words, and ``longer`` that of the most frequent triple that a pair begins.
     """
-    entries = merged["next"].combine_chunks()
-    single = pc.invert(pc.match_substring(entries, " "))
-    own = merged.filter(single).group_by(["lang", "word"]).aggregate([("count", "sum")])
-    often = merged.filter(pc.greater_equal(merged["count"], LEAST_COUNT))
-    rest = often["next"].combine_chunks()
-    space = pc.find_substring(rest, " ").to_numpy(zero_copy_only=False)
-    counts = often["count"].to_numpy()
-    second = pc.replace_substring_regex(rest, " .*", "")
-    keys = pc.binary_join_element_wise(often["lang"].combine_chunks(), often["word"].combine_chunks(), second, "\n").dictionary_encode().indices.to_numpy()
-    size = len(keys) and keys.max() + 1
-    pair, longer = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    pair[keys[space < 0]] = counts[space < 0]
-    np.maximum.at(longer, keys[space >= 0], counts[space >= 0])
-    kept = np.flatnonzero(pc.not_equal(rest, "").to_numpy(zero_copy_only=False))
-    phrases = often.take(pa.array(kept))
-    triple = space[kept] >= 0
-    out = pa.table({
-        "lang": pa.chunked_array([*phrases["lang"].chunks, *own["lang"].chunks], pa.string()),
-        "word": pa.chunked_array([*phrases["word"].chunks, *own["word"].chunks], pa.string()),
-        "rest": pa.chunked_array([*phrases["next"].chunks, pa.array([""] * len(own))], pa.string()),
-        "words": pa.array(np.r_[2 + triple, np.ones(len(own))].astype(np.int32)),
-        "a": pa.array(np.r_[counts[kept], own["count_sum"].to_numpy()].astype(np.int64)),
-        "pair": pa.array(np.r_[pair[keys[kept]], np.zeros(len(own))].astype(np.int64)),
-        "longer": pa.array(np.r_[np.where(triple, 0, longer[keys[kept]]), np.zeros(len(own))].astype(np.int64)),
-    })
-    return out.combine_chunks().to_batches()[0] if len(out) else pa.RecordBatch.from_pylist([], out.schema)
+    own = merged.filter(pc.equal(merged["third"], "")).group_by(["lang", "word"]).aggregate([("count", "sum")])
+    often = merged.filter(pc.and_(pc.greater_equal(merged["count"], LEAST_COUNT), pc.not_equal(merged["second"], ""))).combine_chunks()
+    counts, triple = often["count"].to_numpy(), pc.not_equal(often["third"], "").to_numpy()
+    pairs = pc.binary_join_element_wise(often["lang"], often["word"], often["second"], "\n").combine_chunks().dictionary_encode()
+    ids, pair, longer = pairs.indices.to_numpy(), np.zeros(len(pairs.dictionary), np.int64), np.zeros(len(pairs.dictionary), np.int64)
+    pair[ids[~triple]] = counts[~triple]
+    np.maximum.at(longer, ids[triple], counts[triple])
+    rest = pc.if_else(pa.array(triple), pc.binary_join_element_wise(often["second"], often["third"], " "), often["second"])
+    none = np.zeros(len(own), np.int64)
+    columns = {
+        "lang": pa.chunked_array([*often["lang"].chunks, *own["lang"].chunks], pa.string()),
+        "word": pa.chunked_array([*often["word"].chunks, *own["word"].chunks], pa.string()),
+        "rest": pa.chunked_array([*rest.chunks, pa.array([""] * len(own))], pa.string()),
+        "words": pa.array(np.r_[2 + triple, none + 1], pa.int32()),
+        "a": pa.array(np.r_[counts, own["count_sum"].to_numpy()]),
+        "pair": pa.array(np.r_[np.where(triple, pair[ids], 0), none]),
+        "longer": pa.array(np.r_[np.where(triple, 0, longer[ids]), none]),
+    }
+    return pa.RecordBatch.from_arrays([column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in columns.values()], list(columns))
 
 
 def merged_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``PHRASES`` from the stripes of a task, which come in order of ``key``, a hash of language, word and part."""
-    key = ["key", "lang", "word", "next"]
+    """``PHRASES`` from the stripes of a task, which come in order of ``key``."""
 
     def merge(held: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(held).group_by(key, use_threads=False).aggregate([("count", "sum")]).rename_columns([*key, "count"])
+        return pa.concat_tables(held).group_by(ENTRY, use_threads=False).aggregate([("count", "sum")]).rename_columns([*ENTRY, "count"])
 
     held, size = [], 0
     for batch in batches:
-        lists = pc.split_pattern(batch["next"], "\n")
-        row = pc.list_parent_indices(lists)
-        counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), "<i8")
-        held.append(pa.table([*(batch[name].take(row) for name in key[:3]), pc.list_flatten(lists), pa.array(counts)], [*key, "count"]))
-        size += len(counts)
+        held.append(_entries(batch))
+        size += len(held[-1])
         if size >= MERGED_ENTRIES and batch.num_rows:
             table = merge(held)
             last = pc.equal(table["key"], batch["key"][-1])  # this stripe may go on in the next batch
@@ -180,9 +194,8 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     shared_dir(spark)
     bound_batches(spark)
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    stripes = texts.mapInArrow(text_stripes, STRIPES)
-    dealt = stripes.withColumn("key", F.xxhash64("lang", "word", "part")).drop("part").repartition("key").sortWithinPartitions("key")
-    found = dealt.mapInArrow(merged_stripes, PHRASES).checkpoint()
+    stripes = texts.mapInArrow(text_stripes, STRIPES).repartition("key").sortWithinPartitions("key")
+    found = stripes.mapInArrow(merged_stripes, PHRASES).checkpoint()
 
     words = found.where("words = 1").groupBy("lang", "word").agg(F.sum("a").alias("f"))
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
