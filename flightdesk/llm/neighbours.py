@@ -68,7 +68,7 @@ def nearest_neighbours(
         table = table.where(F.col(id_column).isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0))
         return table.select(F.col(id_column).cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
 
-    held = first_copies(usable(rows), ["vector"], k + 1)
+    held = first_copies(usable(rows), ["vector"], k + 1).checkpoint()
     found = search_shards(held, usable(queries).dropDuplicates(["id"]), graph_search(k, breadth), FOUND, shard_rows)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

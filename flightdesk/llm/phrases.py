@@ -145,7 +145,7 @@ def _phrases(merged: pa.Table) -> pa.RecordBatch:
     columns = {
         "lang": pa.chunked_array([*often["lang"].chunks, *own["lang"].chunks], pa.string()),
         "word": pa.chunked_array([*often["word"].chunks, *own["word"].chunks], pa.string()),
-        "rest": pa.chunked_array([*rest.chunks, pa.array([""] * len(own))], pa.string()),
+        "rest": pa.chunked_array([*rest.chunks, pa.array([""] * len(own), pa.string())], pa.string()),
         "words": pa.array(np.r_[2 + triple, none + 1], pa.int32()),
         "a": pa.array(np.r_[counts, own["count_sum"].to_numpy()]),
         "pair": pa.array(np.r_[np.where(triple, pair[ids], 0), none]),
