@@ -17,8 +17,7 @@ from flightdesk.plans.sql import CARRIER_SUMMARY_SQL, sql_over_flights as _sql_o
 from flightdesk.plans.storage import fresh_dir
 from flightdesk.schema import FLIGHT_COLUMNS
 from flightdesk.sources import csv_files, exports, tables
-from flightdesk.streaming import lateness
-from flightdesk.streaming.board import FeedStore, run_feed
+from flightdesk.streaming import board, lateness
 from flightdesk.streaming.feed import read_feed_stream
 from flightdesk.streaming.running import route_running_delay as _route_running_delay
 
@@ -50,8 +49,6 @@ def merge_flight_files(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all accepted export records into a stored flight table; latest record wins."""
     parsed = exports.parse_export_lines(tables.export_lines(spark, folder))
     merged = exports.upsert_flights(spark, exports.accepted_records(parsed), fresh_dir(spark, "flights"))
-    from flightdesk.schema import FLIGHT_COLUMNS
-
     return merged.select(*FLIGHT_COLUMNS)
 
 
@@ -386,54 +383,62 @@ def arrival_delay_quantiles_by_carrier(spark: SparkSession, folder: str) -> Data
 # -- the live feed -----------------------------------------------------------------
 
 
-def _feed_store(spark: SparkSession, folder: str) -> FeedStore:
-    """Run the feed of ``folder`` into a new live-board store.
+def _logged_feed(spark: SparkSession, folder: str) -> str:
+    """Log the feed of ``folder`` under a new root, and return that.
 
-    To follow a feed over time, keep the store's root and call ``run_feed`` with it again.
+    To follow a feed over time, keep the root and call ``log_feed`` with it again.
     """
-    return run_feed(spark, read_feed_stream(spark, f"{folder}/{FEED_PATTERN}"), fresh_dir(spark, "feed"))
+    root = fresh_dir(spark, "feed")
+    board.log_feed(read_feed_stream(spark, f"{folder}/{FEED_PATTERN}"), root).awaitTermination()
+    return root
+
+
+def _feed_log(spark: SparkSession, folder: str) -> DataFrame:
+    return board.feed_log(spark, _logged_feed(spark, folder))
 
 
 def stream_parse_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid feed record, parsed into typed columns, from the live-board store."""
-    return _feed_store(spark, folder).log()
+    """Every valid feed record, parsed into typed columns."""
+    return _feed_log(spark, folder)
 
 
 def stream_corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed message that fails parsing, with its seq and raw payload."""
-    return _feed_store(spark, folder).quarantine()
+    return board.feed_quarantine(spark, _logged_feed(spark, folder))
 
 
 def stream_route_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Route delay totals per flight date kept from the feed; late records count for their own date."""
-    return _feed_store(spark, folder).route_totals()
+    """Route delay totals per flight date of the logged feed; late records count for their own date."""
+    return board.route_totals(_feed_log(spark, folder))
 
 
 def stream_top_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most delayed routes of every flight date, as last published from the feed."""
-    return _feed_store(spark, folder).top_routes()
+    """The ten most delayed routes of every flight date of the logged feed."""
+    return routes.top_routes_per_date(board.route_totals(_feed_log(spark, folder)), board.BOARD_SIZE)
 
 
 def stream_current_day(spark: SparkSession, folder: str) -> DataFrame:
     """Route totals of the current run of one date: any change of date discards what was held."""
-    return _feed_store(spark, folder).current_day()
+    return board.current_day(_feed_log(spark, folder))
 
 
 def route_running_delay(spark: SparkSession, folder: str) -> DataFrame:
     """For each feed record, its route's delay total for that date right after it arrived."""
-    return _route_running_delay(_feed_store(spark, folder).log())
+    return _route_running_delay(_feed_log(spark, folder))
 
 
 def stream_day_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log of valid feed records, exactly once across stops and restarts."""
-    return _feed_store(spark, folder).log()
+    return _feed_log(spark, folder)
 
 
 def live_delay_board(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most delayed routes of the current day: the date of the newest valid record."""
-    return _feed_store(spark, folder).live_board()
+    """The ten most delayed routes of the current day, as published after the last trigger."""
+    root = _logged_feed(spark, folder)
+    board.publish_boards(spark, root).awaitTermination()
+    return board.live_board(spark, root)
 
 
 def stream_route_delay_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day route totals of the feed without the records that came over 3 days late."""
-    return lateness.route_delay_with_lateness(_feed_store(spark, folder).log(), 3)
+    return lateness.route_delay_with_lateness(_feed_log(spark, folder), 3)

@@ -1,357 +1,123 @@
-"""The live delay board: feed records kept exactly once, per-date route totals as state.
-
-A Structured Streaming query parses the feed and hands each micro-batch to
-:meth:`FeedStore.apply_batch`.  Every table a batch writes lives in folders named
-after its batch id, and a batch reads only what earlier batches committed, so a
-batch that is retried after a failure rewrites exactly its own output and nothing
-is lost or counted twice.  Together with the stream checkpoint this gives
-exactly-once results across stops and restarts.
-
-Stored tables under the store's root folder::
-
-    records/bucket=B/batch_id=N/kind=valid|corrupt   log and quarantine, by seq bucket
-    totals/batch_id=N      all route totals of the dates batch N touched
-    board/batch_id=N       top routes of the dates batch N touched
-    live/batch_id=N        top routes of the current day after batch N
-    current/batch_id=N     route totals of the current run of one date
-    versions/batch_id=N    per date ever seen: the batch holding its latest totals
-    progress/batch_id=N    one row: seq range, last valid record, last active batch
-
-``versions`` and ``progress`` are cumulative, so a batch reads only its
-predecessor's (one small table each), the route totals of the dates it touches, and
-the records of the seq buckets its own seqs fall in.  A batch's cost therefore
-follows its own size, never the age of the stream.  ``progress`` is written last:
-a batch without it never happened as far as readers are concerned.  Late records
-are credited to their own date.
+"""The live delay board: a stored log of the feed, and the boards and totals that come from it.
+
+Two Structured Streaming queries do the work, and Spark keeps their state and progress.  The first parses the feed,
+drops messages that came before, and appends the records to a table, with corrupt ones in a partition of their own.
+The second reads that table as a stream, holds the delay total of every route and date as state, and publishes the
+board of the current day after every trigger.  Both start where they stopped, and the table's own commit log makes each
+record count once.
+
+Folders under the root of a feed::
+
+    records/kind=valid|corrupt    every message once
+    boards                        each published board, with the trigger that published it
+    progress                      checkpoints of the two queries
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flightdesk.operators.routes import top_routes_per_date
 from flightdesk.schema import FLIGHT_COLUMNS, FLIGHT_FIELDS
 from flightdesk.sources.exports import PARSED_EXPORT_LINES_SQL
 from flightdesk.streaming.feed import delay_minutes, parse_feed
 
-TOTAL_COLUMNS = ["fl_date", "origin", "dest", "dep_delay_sum"]
+RECORD_SCHEMA = "seq bigint, payload string, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLIGHT_FIELDS) + ", kind string"
+BOARD_SCHEMA = "fl_date date, origin string, dest string, dep_delay_sum bigint, rank int, trigger bigint"
 BOARD_SIZE = 10
-# Records are stored by seq bucket, so a duplicate check reads only the buckets
-# that the batch's own seqs fall in.
-SEQ_BUCKET = 1 << 20
-PROGRESS_SCHEMA = (
-    "batch_id int, seq_lo bigint, seq_hi bigint, last_seq bigint, last_date date, "
-    "n_valid bigint, active int"
-)
 
 
-class FeedStore:
-    """The stored state of the live board under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, board_size: int = BOARD_SIZE):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.board_size = board_size
-
-    # -- paths ---------------------------------------------------------------------
-
-    def path(self, table: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
-
-    def _exists(self, path: str) -> bool:
-        jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
-
-    def _subdirs(self, path: str, prefix: str) -> list[str]:
-        jvm, fs = self._fs()
-        base = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(base):
-            return []
-        return [
-            s.getPath().getName()
-            for s in fs.listStatus(base)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)
-        ]
-
-    def _committed(self, batch_id: int) -> bool:
-        return self._exists(f"{self.path('progress', batch_id)}/_SUCCESS")
-
-    def last_committed(self, below: int | None = None) -> int | None:
-        """The latest batch whose progress row is written (below ``below`` if given).
-
-        Batch ids are consecutive, so the predecessor is normally found at once; a
-        folder listing is the fallback.
-        """
-        if below is not None:
-            for candidate in range(below - 1, max(below - 4, -1), -1):
-                if self._committed(candidate):
-                    return candidate
-        ids = [int(n.split("=", 1)[1]) for n in self._subdirs(self.path("progress"), "batch_id=")]
-        ids = [i for i in ids if (below is None or i < below) and self._committed(i)]
-        return max(ids) if ids else None
-
-    def _progress(self, batch_id: int | None):
-        if batch_id is None:
-            return None
-        return self.spark.read.parquet(self.path("progress", batch_id)).first()
-
-    # -- one micro-batch -----------------------------------------------------------
-
-    def apply_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of parsed feed messages (output of :func:`parse_feed`)."""
-        previous = self._progress(self.last_committed(below=batch_id))
-        fresh = parsed.dropDuplicates(["seq"]).persist()
-        try:
-            self._apply(fresh, batch_id, previous)
-        finally:
-            fresh.unpersist()
-
-    def _apply(self, fresh: DataFrame, batch_id: int, previous) -> None:
-        prev_active = None if previous is None else previous["active"]
-        prev_versions = None if previous is None else previous["batch_id"]
-        bounds = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        if bounds["lo"] is None:
-            self._carry_versions(prev_versions, batch_id)
-            self._write_progress(batch_id, None, None, None, None, 0, prev_active)
-            return
-        # A re-delivered message repeats a seq; only the buckets of this batch's
-        # seqs, written by earlier batches, can hold it.
-        seen = self._records_in_buckets(bounds["lo"], bounds["hi"], batch_id)
-        if seen is not None:
-            seen_seq = seen.select("seq").where(F.col("seq").between(bounds["lo"], bounds["hi"]))
-            fresh = fresh.join(seen_seq, "seq", "left_anti")
-        records = fresh.select(
-            "seq",
-            "payload",
-            *FLIGHT_COLUMNS,
-            F.floor(F.col("seq") / SEQ_BUCKET).alias("bucket"),
-            F.lit(batch_id).alias("batch_id"),
-            F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("corrupt")).alias("kind"),
-        )
-        (
-            records.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id", "kind")
-            .parquet(self.path("records"))
-        )
-        valid_paths = [
-            f"{self.path('records')}/bucket={b}/batch_id={batch_id}/kind=valid"
-            for b in range(bounds["lo"] // SEQ_BUCKET, bounds["hi"] // SEQ_BUCKET + 1)
-        ]
-        valid_paths = [p for p in valid_paths if self._exists(p)]
-        if not valid_paths:
-            self._carry_versions(prev_versions, batch_id)
-            self._write_progress(batch_id, bounds["lo"], bounds["hi"], None, None, 0, prev_active)
-            return
-        valid = self.spark.read.parquet(*valid_paths).select("seq", *FLIGHT_COLUMNS)
-        last = valid.orderBy(F.desc("seq")).select("seq", "FL_DATE").first()
-        last_seq, last_date = last["seq"], last["FL_DATE"]
-        n_valid = valid.count()
-
-        self._update_totals(valid, batch_id, prev_versions)
-        self._update_current(valid, batch_id, prev_active, last_date)
-        self._write_progress(batch_id, bounds["lo"], bounds["hi"], last_seq, last_date, n_valid, batch_id)
-
-    def _records_in_buckets(self, lo: int, hi: int, batch_id: int) -> DataFrame | None:
-        paths = []
-        for bucket in range(lo // SEQ_BUCKET, hi // SEQ_BUCKET + 1):
-            folder = f"{self.path('records')}/bucket={bucket}"
-            for name in self._subdirs(folder, "batch_id="):
-                earlier = int(name.split("=", 1)[1])
-                if earlier < batch_id and self._committed(earlier):
-                    for kind in self._subdirs(f"{folder}/{name}", "kind="):
-                        paths.append(f"{folder}/{name}/{kind}")
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", self.path("records")).parquet(*paths)
-
-    def _write_progress(self, batch_id, lo, hi, last_seq, last_date, n_valid, active) -> None:
-        row = [(batch_id, lo, hi, last_seq, last_date, n_valid, active)]
-        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self.path("progress", batch_id)
-        )
-
-    def _versions(self, batch_id: int | None) -> DataFrame | None:
-        if batch_id is None or not self._exists(self.path("versions", batch_id)):
-            return None
-        return self.spark.read.parquet(self.path("versions", batch_id))
-
-    def _carry_versions(self, previous: int | None, batch_id: int) -> None:
-        versions = self._versions(previous)
-        if versions is not None:
-            versions.coalesce(1).write.mode("overwrite").parquet(self.path("versions", batch_id))
-
-    def _update_totals(self, valid: DataFrame, batch_id: int, prev_versions: int | None) -> None:
-        """Merge the batch's route totals into the stored totals of the dates it touches."""
-        batch_totals = valid.groupBy(
-            F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
-        ).agg(F.sum(delay_minutes(valid)).alias("dep_delay_sum"))
-        touched = batch_totals.select("fl_date").distinct()
-        versions = self._versions(prev_versions)
-        merged_input = batch_totals
-        if versions is not None:
-            wanted = _on_dates(versions, touched, "semi").persist()
-            ids = sorted(r["version"] for r in wanted.select("version").distinct().collect())
-            if ids:
-                previous = self.spark.read.option("basePath", self.path("totals")).parquet(
-                    *[self.path("totals", i) for i in ids]
-                )
-                merged_input = merged_input.unionByName(_latest_rows(previous, wanted).select(*TOTAL_COLUMNS))
-            wanted.unpersist()
-        merged = merged_input.groupBy("fl_date", "origin", "dest").agg(
-            F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
-        )
-        merged.write.mode("overwrite").parquet(self.path("totals", batch_id))
-        totals = self.spark.read.parquet(self.path("totals", batch_id))
-        top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("board", batch_id))
-        # Every date keeps its latest version; the touched ones now point at this batch.
-        mine = touched.select("fl_date", F.lit(batch_id).alias("version"))
-        carried = mine if versions is None else _on_dates(versions, touched, "anti").unionByName(mine)
-        carried.coalesce(1).write.mode("overwrite").parquet(self.path("versions", batch_id))
-
-    def _update_current(self, valid: DataFrame, batch_id: int, prev_active: int | None, last_date) -> None:
-        """Route totals of the last run of consecutive valid records sharing one date.
-
-        Any change of date between consecutive valid records, forwards or backwards,
-        discards what was held: the board of a single-day server that resets on a new date.
-        """
-        same_day = F.col("FL_DATE").eqNullSafe(F.lit(last_date).cast("date"))
-        cut = valid.where(~same_day).agg(F.max("seq").alias("cut")).first()["cut"]
-        run = valid if cut is None else valid.where(F.col("seq") > F.lit(cut))
-        run_totals = run.groupBy(
-            F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
-        ).agg(F.sum(delay_minutes(run)).alias("dep_delay_sum"))
-        if cut is None and prev_active is not None:
-            prev_state = self.spark.read.parquet(self.path("current", prev_active))
-            prev_state = prev_state.where(F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date")))
-            run_totals = run_totals.unionByName(prev_state.select(*TOTAL_COLUMNS))
-        state = run_totals.groupBy("fl_date", "origin", "dest").agg(
-            F.sum("dep_delay_sum").cast("bigint").alias("dep_delay_sum")
-        )
-        state.write.mode("overwrite").parquet(self.path("current", batch_id))
-        # The live board ranks the full totals of the current day, late records included.
-        totals = self.spark.read.parquet(self.path("totals", batch_id)).where(
-            F.col("fl_date").eqNullSafe(F.lit(last_date).cast("date"))
-        )
-        top_routes_per_date(totals, self.board_size).write.mode("overwrite").parquet(self.path("live", batch_id))
-
-    # -- reading results -----------------------------------------------------------
-
-    def committed(self) -> list[int]:
-        """All committed batch ids, in order."""
-        ids = [int(n.split("=", 1)[1]) for n in self._subdirs(self.path("progress"), "batch_id=")]
-        return sorted(i for i in ids if self._committed(i))
-
-    def _stored_records(self, kind: str) -> DataFrame | None:
-        last = self.last_committed()
-        if last is None or not self._exists(self.path("records")):
-            return None
-        stored = self.spark.read.parquet(self.path("records"))
-        return stored.where((F.col("kind") == kind) & (F.col("batch_id") <= last))
-
-    def log(self) -> DataFrame:
-        """Every valid record exactly once: seq and the 27 typed columns."""
-        stored = self._stored_records("valid")
-        if stored is None:
-            return self.spark.createDataFrame([], self._log_schema())
-        return stored.select("seq", *FLIGHT_COLUMNS)
-
-    def quarantine(self) -> DataFrame:
-        """Every corrupt record exactly once: seq and payload as received."""
-        stored = self._stored_records("corrupt")
-        if stored is None:
-            return self.spark.createDataFrame([], "seq bigint, payload string")
-        return stored.select("seq", "payload")
-
-    def _latest_of(self, table: str) -> DataFrame | None:
-        versions = self._versions(self.last_committed())
-        if versions is None:
-            return None
-        ids = sorted(r["version"] for r in versions.select("version").distinct().collect())
-        stored = self.spark.read.option("basePath", self.path(table)).parquet(*[self.path(table, i) for i in ids])
-        return _latest_rows(stored, versions)
-
-    def route_totals(self) -> DataFrame:
-        """Route totals per date: fl_date, origin, dest, dep_delay_sum."""
-        latest = self._latest_of("totals")
-        if latest is None:
-            return self.spark.createDataFrame([], "fl_date date, origin string, dest string, dep_delay_sum bigint")
-        return latest.select(*TOTAL_COLUMNS)
-
-    def top_routes(self) -> DataFrame:
-        """The ranked top routes of every date, as last published."""
-        latest = self._latest_of("board")
-        if latest is None:
-            return self.spark.createDataFrame(
-                [], "fl_date date, origin string, dest string, dep_delay_sum bigint, rank int"
-            )
-        return latest.select(*TOTAL_COLUMNS, "rank")
-
-    def _active(self) -> int | None:
-        progress = self._progress(self.last_committed())
-        return None if progress is None else progress["active"]
-
-    def current_day(self) -> DataFrame:
-        """Route totals held for the current run of one date (reset on every date change)."""
-        active = self._active()
-        if active is None:
-            return self.spark.createDataFrame([], "fl_date date, origin string, dest string, dep_delay_sum bigint")
-        return self.spark.read.parquet(self.path("current", active)).select(*TOTAL_COLUMNS)
-
-    def live_board(self) -> DataFrame:
-        """The top routes of the current day: the date of the valid record with the highest seq."""
-        active = self._active()
-        if active is None:
-            return self.spark.createDataFrame(
-                [], "fl_date date, origin string, dest string, dep_delay_sum bigint, rank int"
-            )
-        return self.spark.read.parquet(self.path("live", active)).select(*TOTAL_COLUMNS, "rank")
-
-    def _log_schema(self) -> str:
-        return "seq bigint, " + ", ".join(f"{n} {t.simpleString()}" for n, t in FLIGHT_FIELDS)
-
-
-def _on_dates(versions: DataFrame, dates: DataFrame, how: str) -> DataFrame:
-    """Rows of ``versions`` whose date is (semi) or is not (anti) among ``dates``; NULL matches NULL."""
-    d = dates.select(F.col("fl_date").alias("_d"))
-    cond = versions["fl_date"].eqNullSafe(d["_d"])
-    return versions.join(d, cond, "left_semi" if how == "semi" else "left_anti")
-
-
-def _latest_rows(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Rows of versioned ``stored`` whose (date, batch) is the date's current version.
-
-    The version index has one row per date, so it is broadcast; NULL dates match.
+def log_feed(messages: DataFrame, root: str, repeats_within: str | None = None) -> StreamingQuery:
+    """Start to append every message of the stream ``messages`` that has arrived by now to the log under ``root``.
+
+    A message that is delivered again repeats its seq and is dropped.  Spark remembers every seq for that; where repeats
+    come within a known time by ``sent_at``, such as "7 days", ``repeats_within`` lets it forget older ones.  Messages
+    that are sent later than that behind the newest are then dropped too.
     """
-    v = versions.select(F.col("fl_date").alias("_d"), F.col("version").alias("_v"))
-    cond = stored["fl_date"].eqNullSafe(v["_d"]) & (stored["batch_id"] == v["_v"])
-    return stored.join(F.broadcast(v), cond).drop("_d", "_v")
+    records = parse_feed(messages)
+    if repeats_within:
+        records = records.withWatermark("sent_at", repeats_within).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        records = records.dropDuplicates(["seq"])
+    kind = F.when(F.col("valid"), "valid").otherwise("corrupt").alias("kind")
+    return (
+        records.select("seq", F.when(~F.col("valid"), F.col("payload")).alias("payload"), *FLIGHT_COLUMNS, kind)
+        .writeStream.format("parquet")
+        .partitionBy("kind")
+        .option("checkpointLocation", f"{root}/progress/records")
+        .trigger(availableNow=True)
+        .start(f"{root}/records")
+    )
 
 
-def run_feed(spark: SparkSession, messages: DataFrame, root: str) -> FeedStore:
-    """Process every available feed message with the streaming DataFrame ``messages``.
+def publish_boards(spark: SparkSession, root: str, size: int = BOARD_SIZE, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start to publish the board after every trigger, for all records that were logged since the last one.
 
-    Runs the query with an available-now trigger (one or more micro-batches) and
-    returns the store.  Calling it again with the same ``root`` resumes from the
-    checkpoint and processes only messages that arrived since.
+    The current day is that of the record with the highest seq; records that come late count for their own date.  What a
+    trigger handles is one row for each route and date seen so far, however many records there were.
     """
-    store = FeedStore(spark, root)
-    query = (
-        parse_feed(messages)
-        .writeStream.foreachBatch(lambda batch, batch_id: store.apply_batch(batch, batch_id))
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    valid = reader.parquet(f"{root}/records").where("kind = 'valid'")
+    # Readers find an empty table until the first board is out.
+    spark.createDataFrame([], BOARD_SCHEMA).write.mode("ignore").parquet(f"{root}/boards")
+
+    def publish(totals: DataFrame, trigger: int) -> None:
+        days = totals.groupBy("fl_date").agg(F.max("last_seq").alias("last_seq"))
+        newest = days.orderBy(F.desc("last_seq")).limit(1).select(F.struct("fl_date").alias("day"))
+        today = totals.join(F.broadcast(newest), F.struct("fl_date") == F.col("day"))
+        board = top_routes_per_date(today.select("fl_date", "origin", "dest", "dep_delay_sum"), size)
+        board.withColumn("trigger", F.lit(trigger).cast("long")).coalesce(1).write.mode("append").parquet(f"{root}/boards")
+
+    return (
+        route_totals(valid, F.max("seq").alias("last_seq"))
+        .writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{root}/progress/boards")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return store
+
+
+def run_feed(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Log all messages that have arrived by now; the valid records so far.  Call it again for those that arrive later."""
+    log_feed(messages, root).awaitTermination()
+    return feed_log(spark, root)
+
+
+def feed_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record once: seq and the 27 typed columns."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records").where("kind = 'valid'").select("seq", *FLIGHT_COLUMNS)
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every message that doesn't parse, once: seq and payload as received."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records").where("kind = 'corrupt'").select("seq", "payload")
+
+
+def live_board(spark: SparkSession, root: str) -> DataFrame:
+    """The board that was published last.  A trigger that had to run twice may have published its board twice."""
+    boards = spark.read.schema(BOARD_SCHEMA).parquet(f"{root}/boards")
+    newest = boards.agg(F.max("trigger").alias("trigger"))
+    return boards.join(F.broadcast(newest), "trigger").distinct().select("fl_date", "origin", "dest", "dep_delay_sum", "rank")
+
+
+def route_totals(log: DataFrame, *more: F.Column) -> DataFrame:
+    """Departure delay minutes per route and flight date: fl_date, origin, dest, dep_delay_sum, and ``more`` aggregates."""
+    key = F.col("FL_DATE").alias("fl_date"), F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")
+    return log.groupBy(*key).agg(F.sum(delay_minutes(log)).alias("dep_delay_sum"), *more)
+
+
+def current_day(log: DataFrame) -> DataFrame:
+    """Route totals over the last run of records, by seq, that share one date: each change of date starts anew.
+
+    The run begins after the last record of any other date, so two rows of a table of dates say where.
+    """
+    days = log.groupBy("FL_DATE").agg(F.max("seq").alias("last")).orderBy(F.desc("last")).limit(2).collect()
+    return route_totals(log.where(F.col("seq") > days[1]["last"]) if len(days) > 1 else log)
 
 
 # Plain SQL statements of the feed results, over a view named feed_messages.  Feed

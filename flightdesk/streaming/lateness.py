@@ -17,14 +17,14 @@ SEQ_BUCKET = 100_000
 
 
 def accepted_records(records: DataFrame, days: int) -> DataFrame:
-    """``records`` (seq, FL_DATE, ...) that are at most ``days`` behind the newest date before them."""
+    """``records`` (seq, FL_DATE, ...) that are at most ``days`` behind the newest date before them, and those without a date."""
     dealt = records.withColumn("_bucket", F.floor(F.col("seq") / SEQ_BUCKET))
     newest = dealt.groupBy("_bucket").agg(F.max("FL_DATE").alias("_newest"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = newest.select("_bucket", F.max("_newest").over(earlier).alias("_before"))
     inside = Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     seen = dealt.join(before, "_bucket").withColumn("_seen", F.greatest("_before", F.max("FL_DATE").over(inside)))
-    on_time = F.col("_seen").isNull() | (F.datediff("_seen", "FL_DATE") <= days)
+    on_time = F.col("_seen").isNull() | F.col("FL_DATE").isNull() | (F.datediff("_seen", "FL_DATE") <= days)
     return seen.where(on_time).select(*records.columns)
 
 

@@ -143,15 +143,16 @@ def test_typed_scan_and_null_tokens(spark, scratch_dir):
     assert inferred.columns == FLIGHT_COLUMNS
 
 
-def test_upsert_rewrites_only_touched_months(spark):
+def test_upsert_writes_only_its_own_records(spark):
     folder = data_dir("sf0.01")
     parsed = exports.parse_export_lines(spark.read.parquet(os.path.join(folder, "flight_csv_lines.parquet")))
     records = exports.accepted_records(parsed)
     table = fresh_dir(spark, "test-months")
     exports.upsert_flights(spark, records.where(F.col("file_name") == "ontime_2009_01_000.csv"), table)
+    before = {*spark.read.parquet(table).inputFiles()}
     exports.upsert_flights(spark, records.where(F.col("file_name") == "ontime_2018_12_000.csv"), table)
-    second = spark.read.parquet(f"{table}/snapshot=1").select("flight_month").distinct().collect()
-    assert all(r.flight_month.startswith("2018") for r in second)
+    after = {*spark.read.parquet(table).inputFiles()}
+    assert before < after and all("flight_month=2018" in name for name in after - before)
     assert exports.read_flight_table(spark, table).where(F.year("FL_DATE") == 2009).count() > 0
 
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flightdesk import jobs
+from flightdesk.operators.routes import top_routes_per_date
 from flightdesk.plans.storage import fresh_dir
 from flightdesk.streaming import board
 from flightdesk.streaming import lateness
@@ -39,14 +40,23 @@ def _expected(scale: str):
     }
 
 
-def _check_store(store, expected):
-    assert_same_rows(rows_of_spark(store.log()), expected["FEED_VALID_SQL"])
-    assert_same_rows(rows_of_spark(store.quarantine()), expected["FEED_CORRUPT_SQL"])
-    assert_same_rows(rows_of_spark(store.route_totals()), expected["ROUTE_TOTALS_SQL"])
-    assert_same_rows(rows_of_spark(store.top_routes()), expected["TOP_ROUTES_SQL"])
-    assert_same_rows(rows_of_spark(store.current_day()), expected["CURRENT_DAY_SQL"])
-    assert_same_rows(rows_of_spark(store.live_board()), expected["LIVE_BOARD_SQL"])
-    assert_same_rows(rows_of_spark(route_running_delay(store.log())), expected["RUNNING_DELAY_SQL"])
+def _follow(spark, feed, root, files=1):
+    """Log what has arrived in the folder ``feed`` and publish the boards, some files at a time."""
+    log = run_feed(spark, read_feed_stream(spark, feed, "*.parquet", max_files_per_trigger=files), root)
+    board.publish_boards(spark, root, files_per_trigger=files).awaitTermination()
+    return log
+
+
+def _check_feed(spark, root, expected):
+    log = board.feed_log(spark, root)
+    assert_same_rows(rows_of_spark(log), expected["FEED_VALID_SQL"])
+    assert_same_rows(rows_of_spark(board.feed_quarantine(spark, root)), expected["FEED_CORRUPT_SQL"])
+    totals = board.route_totals(log)
+    assert_same_rows(rows_of_spark(totals), expected["ROUTE_TOTALS_SQL"])
+    assert_same_rows(rows_of_spark(top_routes_per_date(totals, 10)), expected["TOP_ROUTES_SQL"])
+    assert_same_rows(rows_of_spark(board.current_day(log)), expected["CURRENT_DAY_SQL"])
+    assert_same_rows(rows_of_spark(board.live_board(spark, root)), expected["LIVE_BOARD_SQL"])
+    assert_same_rows(rows_of_spark(route_running_delay(log)), expected["RUNNING_DELAY_SQL"])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -78,17 +88,19 @@ def test_replay_in_batches_with_restart(spark, scratch_dir, scale):
     root = fresh_dir(spark, "test-replay")
 
     _write_parts(table, feed, parts[:3])
-    run_feed(spark, read_feed_stream(spark, feed, "*.parquet", max_files_per_trigger=1), root)
+    _follow(spark, feed, root)
     for i, part in enumerate(parts[3:], start=3):
         pq.write_table(part, os.path.join(feed, f"part-{i:03d}.parquet"))
         time.sleep(0.05)
-    store = run_feed(spark, read_feed_stream(spark, feed, "*.parquet", max_files_per_trigger=1), root)
-    assert len(store.committed()) == len(parts)
-    _check_store(store, _expected(scale))
+    _follow(spark, feed, root)
+    boards = spark.read.schema(board.BOARD_SCHEMA).parquet(f"{root}/boards")
+    triggers = boards.select("trigger").distinct().count()
+    assert triggers >= len(parts)
+    _check_feed(spark, root, _expected(scale))
     # A restart with nothing new changes nothing.
-    again = run_feed(spark, read_feed_stream(spark, feed, "*.parquet", max_files_per_trigger=1), root)
-    assert len(again.committed()) == len(parts)
-    assert_same_rows(rows_of_spark(again.log()), rows_of_spark(store.log()))
+    _follow(spark, feed, root)
+    assert spark.read.schema(board.BOARD_SCHEMA).parquet(f"{root}/boards").select("trigger").distinct().count() == triggers
+    _check_feed(spark, root, _expected(scale))
 
 
 def test_late_record_resets_current_day_but_counts_for_its_date(spark, scratch_dir):
@@ -113,12 +125,13 @@ def test_late_record_resets_current_day_but_counts_for_its_date(spark, scratch_d
             os.path.join(folder, f"m{seq}.parquet"),
         )
         time.sleep(0.05)
-    store = run_feed(spark, read_feed_stream(spark, folder, "*.parquet", max_files_per_trigger=2), fresh_dir(spark, "t"))
-    totals = {(str(r.fl_date), r.dep_delay_sum) for r in store.route_totals().collect()}
+    root = fresh_dir(spark, "t")
+    log = _follow(spark, folder, root, files=2)
+    totals = {(str(r.fl_date), r.dep_delay_sum) for r in board.route_totals(log).collect()}
     assert totals == {("2018-03-01", 9), ("2018-03-02", 5)}
-    current = [(str(r.fl_date), r.dep_delay_sum) for r in store.current_day().collect()]
+    current = [(str(r.fl_date), r.dep_delay_sum) for r in board.current_day(log).collect()]
     assert current == [("2018-03-01", 4)]
-    board_rows = [(str(r.fl_date), r.dep_delay_sum, r.rank) for r in store.live_board().collect()]
+    board_rows = [(str(r.fl_date), r.dep_delay_sum, r.rank) for r in board.live_board(spark, root).collect()]
     assert board_rows == [("2018-03-01", 9, 1)]
 
 
@@ -133,6 +146,8 @@ def test_records_too_late_are_dropped_by_order_of_arrival(spark, monkeypatch, bu
     got = sorted((str(r.fl_date), r.dep_delay_sum) for r in lateness.route_delay_with_lateness(log, 3).collect())
     assert got == [("2018-03-10", 5), ("2018-03-18", 2), ("2018-03-20", 8)]
     assert lateness.route_delay_with_lateness(log.limit(0), 3).collect() == []
+    undated = log.union(log.selectExpr("seq + 10", "CAST(NULL AS DATE)", "ORIGIN", "DEST", "DEP_DELAY"))
+    assert (None, 115) in {(r.fl_date, r.dep_delay_sum) for r in lateness.route_delay_with_lateness(undated, 3).collect()}
 
 
 def test_feed_reads_one_file_and_a_folder_of_parts_alike(spark, scratch_dir):
@@ -184,10 +199,20 @@ def test_records_without_a_date_form_their_own_group(spark, scratch_dir):
             os.path.join(folder, f"m{seq}.parquet"),
         )
         time.sleep(0.05)
-    store = run_feed(spark, read_feed_stream(spark, folder, "*.parquet", max_files_per_trigger=1), fresh_dir(spark, "nd"))
-    totals = sorted((str(r.fl_date), r.dep_delay_sum) for r in store.route_totals().collect())
+    root = fresh_dir(spark, "nd")
+    log = _follow(spark, folder, root)
+    totals = sorted((str(r.fl_date), r.dep_delay_sum) for r in board.route_totals(log).collect())
     assert totals == [("2018-03-02", 1), ("None", 14)]
-    board_rows = sorted((str(r.fl_date), r.dep_delay_sum, r.rank) for r in store.top_routes().collect())
+    board_rows = sorted((str(r.fl_date), r.dep_delay_sum, r.rank) for r in top_routes_per_date(board.route_totals(log), 10).collect())
     assert board_rows == [("2018-03-02", 1, 1), ("None", 14, 1)]
-    assert [(str(r.fl_date), r.dep_delay_sum) for r in store.current_day().collect()] == [("None", 9)]
-    assert [(str(r.fl_date), r.dep_delay_sum) for r in store.live_board().collect()] == [("None", 14)]
+    assert [(str(r.fl_date), r.dep_delay_sum) for r in board.current_day(log).collect()] == [("None", 9)]
+    assert [(str(r.fl_date), r.dep_delay_sum) for r in board.live_board(spark, root).collect()] == [("None", 14)]
+
+
+def test_an_empty_feed(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "empty-feed")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "feed_messages.parquet"))
+    pq.write_table(table.slice(0, 0), os.path.join(folder, "feed_messages.parquet"))
+    for job in (jobs.stream_parse_flights, jobs.stream_corrupt_records, jobs.stream_current_day, jobs.live_delay_board):
+        assert job(spark, folder).collect() == []
