@@ -7,8 +7,7 @@ weighted shingles.  Once all registers of a text are taken, later arrivals canno
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,20 +76,20 @@ def bands(column: pa.Array) -> pa.Array:
 def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """What chooses, for each label in a block, the ``partners`` pairs with other labels that agree in most registers.
 
-    A block has the columns id, own, label and signature; the second table has its pairs (a, b) that were chosen before,
-    which do not come again.  Texts that share several bands are a pair in the first of them only.
+    A block has the columns id, label, signature and apart; the second table has its pairs (a, b) that were chosen before,
+    which do not come again.  Texts that share several bands are a pair in the first of them only, unless ``apart`` says
+    that they may not meet there.
     """
 
     def choose(table: pa.Table, before: pa.Table) -> pa.Table:
         ids = table["id"].combine_chunks()
         labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-        own = table["own"].to_numpy()
         if not len(ids) or labels.max() == 0:
-            return before.select(["band", "low", "high", "a", "b"]).slice(0, 0)
+            return before.select(["band", "block", "a", "b"]).slice(0, 0)
         rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
-        band = int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
-        apart = own.min() != own.max()  # two parts of a band meet; each part meets itself elsewhere
-        ends = [pc.index_in(before[name].combine_chunks(), ids).to_numpy() for name in ("a", "b")]
+        band = 0 if table["apart"][0].as_py() else int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
+        ends = [pc.fill_null(pc.index_in(before[name].combine_chunks(), ids), -1).to_numpy() for name in ("a", "b")]
+        ends = np.stack(ends)[:, (ends[0] >= 0) & (ends[1] >= 0)]  # a text may have left the block
         ends = np.stack([np.r_[ends[0], ends[1]], np.r_[ends[1], ends[0]]])
         ends = ends[:, np.argsort(ends[0], kind="stable")]
         found = []
@@ -105,8 +104,6 @@ def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 if k < band:
                     agree[equal == BAND_ROWS] = -REGISTERS
             agree[labels[some, None] == labels] = 0
-            if apart:
-                agree[own[some, None] == own] = 0
             first, last = np.searchsorted(ends[0], [at, some.stop])
             agree[ends[0, first:last] - at, ends[1, first:last]] = 0
             best = np.argpartition(-agree, min(partners, len(rows) - 1), axis=1)[:, :partners]
@@ -119,33 +116,63 @@ def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         mine = labels[left[order]]
         chosen = order[np.arange(len(order)) - np.searchsorted(mine, mine) < partners]
         a, b = np.unique(np.sort(np.stack([left[chosen], right[chosen]], 1), axis=1), axis=0).T
-        keys = [table[name].combine_chunks().take(pa.array(a)) for name in ("band", "low", "high")]
-        return pa.table([*keys, ids.take(pa.array(a)), ids.take(pa.array(b))], ["band", "low", "high", "a", "b"])
+        keys = [table[name].combine_chunks().take(pa.array(a)) for name in ("band", "block")]
+        return pa.table([*keys, ids.take(pa.array(a)), ids.take(pa.array(b))], ["band", "block", "a", "b"])
 
     return choose
 
 
+def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links (id, other) of a task as stars: each id with the lowest one that the task's links join it to."""
+    held = [batch for batch in batches if len(batch)]
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    ends = [table[name].to_numpy() for name in ("id", "other")]
+    ids, place = np.unique(np.concatenate(ends), return_inverse=True)
+    left, right = place.reshape(2, -1)
+    label = np.arange(len(ids))
+    while (label[left] != label[right]).any():
+        low = np.minimum(label[left], label[right])
+        for side in (left, right):
+            np.minimum.at(label, label[side], low)
+        while (label != label[label]).any():
+            label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(ids)))
+    kind = table["id"].type
+    yield pa.record_batch([pa.array(ids[linked], kind), pa.array(ids[label[linked]], kind)], ["id", "other"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b) as groups: every id in them with the lowest id that it is linked to in any way, as ``label``.
 
-    Labels spread to neighbours, and each round also follows labels of labels, so that long chains
-    take few rounds.  The tables have as many partitions as their rows call for, since a partition
-    costs files in every round.
+    Each task first turns its own links into stars.  Then labels spread between the stars of all tasks, and each round
+    also follows labels of labels, so that long chains take few rounds.  The tables have as many partitions as their rows
+    call for, since a partition costs files in every round.
     """
+    links = links.where("a <> b").toDF("id", "other").checkpoint()
     tasks = links.count() // LINKS_PER_TASK + 1
-    edges = links.union(links.select("b", "a")).where("a <> b").distinct().toDF("id", "other").coalesce(tasks).checkpoint()
+    found = links.repartition(tasks).mapInArrow(stars, links.schema)
+    edges = found.union(found.select("other", "id")).distinct().coalesce(tasks).checkpoint()
     labels = edges.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("label")).coalesce(tasks).checkpoint()
     while True:
-        near = edges.join(labels.toDF("other", "near"), "other").groupBy("id").agg(F.min("near").alias("near"))
-        lower = labels.join(near, "id").select("id", F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        near = edges.join(labels.toDF("other", "near").hint("merge"), "other").groupBy("id").agg(F.min("near").alias("near"))
+        lower = labels.join(near.hint("merge"), "id").select("id", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         jump = lower.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        moved = lower.join(jump, "label", "left").select("id", F.least("label", "next").alias("label"), "old").coalesce(tasks).checkpoint()
+        moved = lower.join(jump.hint("merge"), "label", "left").select("id", F.least("label", "next").alias("label"), "old").coalesce(tasks).checkpoint()
         changed = not moved.where("label <> old").isEmpty()
         labels = moved.select("id", "label")
         if not changed:
             return labels
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, label) after the ``links`` (a, b) between ids have joined their groups."""
+    ends = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b").select("label_a", "label_b")
+    groups = components(ends.distinct().toDF("a", "b")).toDF("label", "lowest")
+    return labels.join(groups, "label", "left").select("id", F.coalesce("lowest", "label").alias("label")).checkpoint()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of ids whose texts are similar."""
     ids = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct().checkpoint()
@@ -179,36 +206,37 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = texts.select("id", F.explode(bands("signature")).alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = members.join(sizes, "band").checkpoint()
+    labels = shared.select("id", F.col("id").alias("label")).distinct().checkpoint()
     small, large = shared.where(F.col("size") <= SMALL_BAND), shared.where(F.col("size") > SMALL_BAND)
-    pairs = small.select("band", F.col("id").alias("a")).join(small.select("band", F.col("id").alias("b")), "band").where("a < b")
-    compared = pairs.select("a", "b").distinct().checkpoint()
-    links = [_verified(compared, plain).checkpoint()]
+    pairs = small.select("band", F.col("id").alias("a")).join(small.select("band", F.col("id").alias("b")), "band").where("a < b").select("a", "b")
 
-    # A large band is dealt in blocks, and every two blocks meet in one task.
+    # A large band is dealt in blocks, each band by another rule, so that a large group is linked over all its bands.
     blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    met = large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    block = ["band", "low", "high"]
-    met = met.select("id", "own", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    large = large.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks))
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"band bigint, low bigint, high bigint, a {kind}, b {kind}"
-    chosen, partners = docs.sparkSession.createDataFrame([], schema), PARTNERS
-    while not large.isEmpty():
-        labels = components(reduce(DataFrame.union, links))
-        named = met.join(texts, "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        near = named.groupBy(*block).cogroup(chosen.groupBy(*block)).applyInArrow(nearest(partners), schema).checkpoint()
-        if near.isEmpty():
+    schema = f"band bigint, block bigint, a {kind}, b {kind}"
+    chosen, compared = (docs.sparkSession.createDataFrame([], names) for names in (schema, f"a {kind}, b {kind}"))
+    key, partners = ["band", "block"], PARTNERS
+    met = large.select("id", *key, F.col("id").alias("label"), (F.col("blocks") > 1).alias("apart"))
+    while True:
+        near = met.join(texts, "id").groupBy(*key).cogroup(chosen.groupBy(*key)).applyInArrow(nearest(partners), schema).checkpoint()
+        if partners > PARTNERS and near.isEmpty():
             break
-        pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
-        links.append(_verified(pairs, plain).checkpoint())
-        compared, chosen = compared.union(pairs), chosen.union(near)
-        # A block without a pair to compare never gets one again, since groups only grow.
-        left = near.select(*block).distinct()
-        met, chosen = met.join(left, block, "left_semi").checkpoint(), chosen.join(left, block, "left_semi").checkpoint()
+        found = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        found = (found if partners > PARTNERS else found.union(pairs)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        labels = merged(labels, _verified(found, plain))
+        compared, chosen = compared.union(found).checkpoint(), chosen.union(near).checkpoint()
+        # Texts outside the most common group of their band go to all of its blocks; those inside needn't meet each other.
+        named = large.join(labels, "id")
+        counts = named.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
+        mixed = counts.agg(F.max_by("label", F.struct("n", "label")).alias("common"), F.count("*").alias("labels")).where("labels > 1")
+        place = F.when(F.col("label") == F.col("common"), F.array("block")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        met = named.join(mixed, "band").select("id", "band", F.explode(place).alias("block"), "label", F.lit(False).alias("apart")).checkpoint()
         partners = min(partners * MORE_PARTNERS, MOST_PARTNERS)
 
-    groups = components(reduce(DataFrame.union, links, copies)).toDF("_id", "_label").checkpoint()
+    # Copies follow the first of them.
+    copies = copies.join(labels.toDF("a", "label"), "a", "left").select(F.col("b").alias("id"), F.coalesce("label", "a").alias("label"))
+    groups = labels.where("id <> label").union(copies).toDF("_id", "_label").checkpoint()
     groups = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
     joined = docs.join(groups, F.col(id_column) == F.col("_id"), "left")
     return joined.select(*docs.columns, F.coalesce("_label", id_column).alias("class_id"))
