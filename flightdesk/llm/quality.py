@@ -74,7 +74,8 @@ def _assess(texts: Texts, with_text: bool) -> dict[str, np.ndarray | list]:
     last = texts.word_ends[np.maximum(of_words[1] - 1, 0)] - 1 if len(words) else np.zeros(len(starts), np.int64)
     closed = np.isin(data[last], SENTENCE_ENDS) | (data[last] >= 0x80) if len(words) else np.zeros(len(starts), bool)
     boilerplate = np.zeros(len(starts), bool)
-    found = [m.start() for m in BOILERPLATE.finditer(texts.lower().data.tobytes())]
+    lower = texts.lower().data.tobytes()
+    found = [start + m.start() for start, end in zip(texts.bounds[:-1], texts.bounds[1:]) for m in BOILERPLATE.finditer(lower[start:end])]
     boilerplate[np.searchsorted(starts, found, "right") - 1] = True
 
     bad = (
