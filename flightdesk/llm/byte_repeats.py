@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdesk.llm.anchors import in_lists, join_lists, lowest, repeated_anchors, row_key
+from flightdesk.llm.columns import numbered
 from flightdesk.llm.encoding import BYTE_VALUE, Texts, rolling_sums, span_hashes, text_blocks
 from flightdesk.llm.suffixes import suffix_array
 
@@ -131,6 +132,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["n_bytes", "n_removed", "n_spans", "kept"])
 
+    docs, named_again, (id_column, text_column) = numbered(docs, id_column, text_column, without=into)
     keyed = docs.withColumn("_id", F.col(id_column)).withColumn("_key", row_key(text_column))
     plain = keyed.where("_id IS NOT NULL").select("_id", "_key", F.col(text_column).alias("text"))
     anchors = repeated_anchors(plain.select("_id", "_key", "text"), string_anchors, rows_of)
@@ -153,8 +155,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     starts = removed.where(F.size("offsets") > 0).select("_id", "_key", F.transform("offsets", lambda o: o + F.col("start")).alias("starts"))
     lists = starts.groupBy("_id", "_key").agg(F.flatten(F.collect_list("starts")).alias("_list")).checkpoint()
     joined = join_lists(keyed, lists, "left")
-    columns = [c for c in docs.columns if c != into]
-    return joined.select(*columns, keep.asNondeterministic()(F.col(text_column), F.col("_list")).alias(into))
+    return joined.select(*named_again, keep.asNondeterministic()(F.col(text_column), F.col("_list")).alias(into))
 
 
 def document_byte_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightdesk.llm.columns import numbered
 from flightdesk.plans.storage import shared_dir
 
 SHARE = 1.5
@@ -59,6 +60,7 @@ def mix_sources(
     Columns of ``docs`` that carry one of the four names are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
+    docs, named_again, (id_column, text_column, source_column) = numbered(docs, id_column, text_column, source_column)
     key = F.xxhash64(F.col(id_column), F.col(text_column), F.lit(seed))
     part = F.shiftrightunsigned(key, 64 - RANGE_BITS).cast("int")
     source = F.col(source_column)
@@ -88,7 +90,7 @@ def mix_sources(
     room = F.col("rest") - F.col("end.earlier") - F.coalesce(F.sum("size").over(order), F.lit(0))
     edge = edge.withColumn("_more", F.greatest(F.lit(0), F.least("size", room))).drop("_key")
     mixed = inside.unionByName(edge).withColumn("taken", F.col("epochs") * F.col("size") + F.col("_more"))
-    return mixed.select(*docs.columns, "size", "source_size", "target", "taken")
+    return mixed.select(*named_again, "size", "source_size", "target", "taken")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

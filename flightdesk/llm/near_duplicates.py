@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
+from flightdesk.llm.columns import numbered
 from flightdesk.llm.encoding import Texts, bound_batches, mix, text_blocks
 from flightdesk.llm.similarity import SIMILAR, shingles, similarity, weighted
 from flightdesk.plans.storage import shared_dir
@@ -24,6 +25,7 @@ BANDS = 28
 BAND_ROWS = 5  # texts at the least similarity share a band with a chance of 1 - (1 - 0.8 ** 5) ** 28 > 0.99998
 REGISTERS = BANDS * BAND_ROWS
 SMALL_BAND = 8
+LED_BANDS = 3
 BLOCK = 4000
 PARTNERS, MORE_PARTNERS, MOST_PARTNERS = 3, 8, 512  # in the first round, times so many in each later one, and at most at once
 LEAST_AGREEING = int((0.8 - 4 * 0.034) * REGISTERS)  # four standard deviations below the least similarity
@@ -76,9 +78,8 @@ def bands(column: pa.Array) -> pa.Array:
 def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """What chooses, for each label in a block, the ``partners`` pairs with other labels that agree in most registers.
 
-    A block has the columns id, label, signature and apart; the second table has its pairs (a, b) that were chosen before,
-    which do not come again.  Texts that share several bands are a pair in the first of them only, unless ``apart`` says
-    that they may not meet there.
+    A block has the columns id, label and signature; the second table has its pairs (a, b) that were chosen before,
+    which do not come again.  Texts that share several bands are a pair in the first of them only.
     """
 
     def choose(table: pa.Table, before: pa.Table) -> pa.Table:
@@ -87,7 +88,7 @@ def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if not len(ids) or labels.max() == 0:
             return before.select(["band", "block", "a", "b"]).slice(0, 0)
         rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
-        band = 0 if table["apart"][0].as_py() else int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
+        band = int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
         ends = [pc.fill_null(pc.index_in(before[name].combine_chunks(), ids), -1).to_numpy() for name in ("a", "b")]
         ends = np.stack(ends)[:, (ends[0] >= 0) & (ends[1] >= 0)]  # a text may have left the block
         ends = np.stack([np.r_[ends[0], ends[1]], np.r_[ends[1], ends[0]]])
@@ -122,6 +123,19 @@ def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return choose
 
 
+def around_leaders(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) that link the texts (id, signature) of a block: the first text leads all that agree with it, then the first of the rest."""
+    ids, left, pairs = table["id"].combine_chunks(), np.arange(len(table)), []
+    rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
+    while len(left) > 1:
+        leader, left = left[0], left[1:]
+        near = (rows[left] == rows[leader]).sum(1) >= SIMILAR * REGISTERS
+        pairs.append(np.stack([np.full(near.sum(), leader), left[near]]))
+        left = left[~near]
+    a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], 1)
+    return pa.table([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+
 def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links (id, other) of a task as stars: each id with the lowest one that the task's links join it to."""
     held = [batch for batch in batches if len(batch)]
@@ -146,13 +160,16 @@ def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b) as groups: every id in them with the lowest id that it is linked to in any way, as ``label``.
 
-    Each task first turns its own links into stars.  Then labels spread between the stars of all tasks, and each round
-    also follows labels of labels, so that long chains take few rounds.  The tables have as many partitions as their rows
-    call for, since a partition costs files in every round.
+    Each task first turns its own links into stars, which are the groups if one task can hold all links.  Otherwise labels
+    spread between the stars of all tasks, and each round also follows labels of labels, so that long chains take few
+    rounds.  The tables have as many partitions as their rows call for, since a partition costs files in every round.
     """
     links = links.where("a <> b").toDF("id", "other").checkpoint()
     tasks = links.count() // LINKS_PER_TASK + 1
     found = links.repartition(tasks).mapInArrow(stars, links.schema)
+    if tasks == 1:
+        found = found.toDF("id", "label").checkpoint()
+        return found.union(found.select("label", "label").distinct())
     edges = found.union(found.select("other", "id")).distinct().coalesce(tasks).checkpoint()
     labels = edges.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("label")).coalesce(tasks).checkpoint()
     while True:
@@ -189,13 +206,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Equal texts are one class without being compared.  A null text is in no group, and a null id
     has the class null; rows that share an id are one document.  A ``class_id`` column is replaced.
 
-    The members of a small band are all compared.  In a larger one, each group is first compared with the
-    ``PARTNERS`` texts of other groups that it is nearest to by signature, then with more, until no two
-    groups have a pair left that may be similar.  So a large group of copies never gives all its pairs.
+    The members of a small band are all compared.  In a larger one, texts are first compared with a leader that they
+    agree with, which joins most groups.  Each group is then compared with the ``PARTNERS`` texts of other groups that it
+    is nearest to by signature, then with more, until no two groups have a pair left that may be similar.  So a large
+    group of copies never gives all its pairs.
     """
     shared_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
-    text, docs = F.col(text_column), docs.drop("class_id")
+    kind = docs.schema[id_column].dataType.simpleString()
+    docs, named_again, (id_column, text_column) = numbered(docs.drop("class_id"), id_column, text_column)
+    text = F.col(text_column)
     plain = docs.where(F.col(id_column).isNotNull() & text.isNotNull()).select(F.col(id_column).alias("_id"), text.alias("text"))
     marked = plain.select("_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), signature("text").alias("signature")).checkpoint()
     first = marked.groupBy("h1", "h2").agg(F.min("_id").alias("first"), F.count("*").alias("copies"))
@@ -210,28 +230,30 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     small, large = shared.where(F.col("size") <= SMALL_BAND), shared.where(F.col("size") > SMALL_BAND)
     pairs = small.select("band", F.col("id").alias("a")).join(small.select("band", F.col("id").alias("b")), "band").where("a < b").select("a", "b")
 
-    # A large band is dealt in blocks, each band by another rule, so that a large group is linked over all its bands.
+    # Each text of a large band first meets a leader in the largest of its bands.  These are dealt in blocks, each by another
+    # rule, so that the members of a large group are linked whole over a few bands.
     blocks = F.ceil(F.col("size") / BLOCK)
-    large = large.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks))
-    kind = docs.schema[id_column].dataType.simpleString()
+    large = large.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "band")), asc=False).alias("bands")).join(texts, "id").checkpoint()
+    key = ["band", "block"]
+    led = large.select("id", "signature", F.inline(F.slice("bands", 1, LED_BANDS))).withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks))
+    led = led.groupBy(*key).applyInArrow(around_leaders, f"a {kind}, b {kind}")
     schema = f"band bigint, block bigint, a {kind}, b {kind}"
     chosen, compared = (docs.sparkSession.createDataFrame([], names) for names in (schema, f"a {kind}, b {kind}"))
-    key, partners = ["band", "block"], PARTNERS
-    met = large.select("id", *key, F.col("id").alias("label"), (F.col("blocks") > 1).alias("apart"))
+    found, partners = pairs.union(led), PARTNERS
     while True:
-        near = met.join(texts, "id").groupBy(*key).cogroup(chosen.groupBy(*key)).applyInArrow(nearest(partners), schema).checkpoint()
-        if partners > PARTNERS and near.isEmpty():
-            break
-        found = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        found = (found if partners > PARTNERS else found.union(pairs)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-        labels = merged(labels, _verified(found, plain))
-        compared, chosen = compared.union(found).checkpoint(), chosen.union(near).checkpoint()
+        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        labels, compared = merged(labels, _verified(found, plain)), compared.union(found).checkpoint()
         # Texts outside the most common group of their band go to all of its blocks; those inside needn't meet each other.
-        named = large.join(labels, "id")
+        named = large.join(labels, "id").select("id", "label", "signature", F.inline("bands"))
         counts = named.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
         mixed = counts.agg(F.max_by("label", F.struct("n", "label")).alias("common"), F.count("*").alias("labels")).where("labels > 1")
-        place = F.when(F.col("label") == F.col("common"), F.array("block")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        met = named.join(mixed, "band").select("id", "band", F.explode(place).alias("block"), "label", F.lit(False).alias("apart")).checkpoint()
+        own = F.array(F.pmod(F.xxhash64("id", "band"), blocks))
+        place = F.when(F.col("label") == F.col("common"), own).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
+        met = named.join(mixed, "band").select("id", "band", "label", "signature", F.explode(place).alias("block"))
+        near = met.groupBy(*key).cogroup(chosen.groupBy(*key)).applyInArrow(nearest(partners), schema).checkpoint()
+        if near.isEmpty():
+            break
+        found, chosen = near.select("a", "b"), chosen.union(near).checkpoint()
         partners = min(partners * MORE_PARTNERS, MOST_PARTNERS)
 
     # Copies follow the first of them.
@@ -239,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     groups = labels.where("id <> label").union(copies).toDF("_id", "_label").checkpoint()
     groups = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
     joined = docs.join(groups, F.col(id_column) == F.col("_id"), "left")
-    return joined.select(*docs.columns, F.coalesce("_label", id_column).alias("class_id"))
+    return joined.select(*named_again, F.coalesce("_label", id_column).alias("class_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdesk.llm.anchors import in_lists, join_lists, lowest, repeated_anchors, row_key
+from flightdesk.llm.columns import numbered
 from flightdesk.llm.encoding import Texts, rolling_sums, span_hashes, text_blocks
 
 WINDOW = 50
@@ -122,12 +123,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             parts = [[pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.string())]]
         return pa.StructArray.from_arrays([pa.concat_arrays(list(p)) for p in zip(*parts)], names=["n_words", "n_removed", "kept_text"])
 
+    docs, named_again, (id_column, text_column) = numbered(docs, id_column, text_column, without=into)
     keyed = docs.withColumn("_id", F.col(id_column)).withColumn("_key", row_key(text_column))
     removed = repeated_windows(keyed.select("_id", "_key", F.col(text_column).alias("text"))).checkpoint()
     joined = join_lists(keyed, removed, "left")
     spans = F.coalesce("_list", F.array().cast("array<bigint>"))
-    columns = [c for c in docs.columns if c != into]
-    return joined.select(*columns, keep.asNondeterministic()(F.col(text_column), spans).alias(into))
+    return joined.select(*named_again, keep.asNondeterministic()(F.col(text_column), spans).alias(into))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_documents_without_an_id_are_decontaminated(spark, scratch_dir):
     docs = spark.createDataFrame([(None, f"see {item} here"), (None, "plain"), (2, None), (3, item)], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()
     assert {tuple(r) for r in kept} == {(None, "plain"), (2, None)}
+
+
+def test_stages_keep_columns_with_names_used_inside(spark, scratch_dir):
+    spark.createDataFrame([(1, "one two three four five six")], "item_id bigint, text string").write.parquet(f"{scratch_dir}/columns/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "plain", "a", "b")], "doc_id bigint, text string, _digest string, digest string")
+    for stage in (corpus_pipeline.drop_contaminated, corpus_pipeline.hide_secrets):
+        got = stage(spark, docs, f"{scratch_dir}/columns")
+        assert got.columns == docs.columns and got.collect() == docs.collect()
