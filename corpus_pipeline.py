@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdesk.llm.columns import numbered
 from flightdesk.llm.contamination import contaminated
 from flightdesk.llm.mixing import mix_sources
 from flightdesk.llm.near_duplicates import BROADCAST_IDS, near_duplicate_groups
@@ -19,8 +20,7 @@ from flightdesk.plans.storage import fresh_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier, fitted to the labelled ones among them, does not find toxic."""
     model = train(docs.where(~held_out("doc_id")), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("_score", toxicity_score(model, "text"))
-    return scored.where(~is_toxic(model, F.col("_score"), F.col("lang"))).select(*docs.columns)
+    return docs.where(~is_toxic(model, toxicity_score(model, "text"), F.col("lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item; the digest of the text tells them apart, as ids may be null or shared."""
-    marked = docs.withColumn("_digest", F.md5("text"))
-    found = contaminated(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_digest").select("_digest").distinct().checkpoint()
-    return marked.join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, "_digest", "left_anti").select(*docs.columns)
+    docs, named_again, (text,) = numbered(docs, "text")
+    marked = docs.withColumn("digest", F.md5(text))
+    found = contaminated(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "digest", text).select("digest").distinct().checkpoint()
+    return marked.join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, "digest", "left_anti").select(*named_again)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with a mark in place of each secret and ``n_chars``, if there is such a column, counted anew."""
+    hidden = redact_secrets(docs)
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
