@@ -1,4 +1,4 @@
-"""Airport encoding and the two logistic models, fitted with ``pyspark.ml``.
+"""Airport encoding and the two logistic models.
 
 The cancellation model regresses the cancellation flag on the numeric codes of the
 two airports of a route; the departure-slot model classifies the scheduled
@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdesk.operators.lookups import bounded_broadcast
 from flightdesk.operators.profiling import complete_cases
+from flightdesk.operators.softmax import SoftmaxModel, fit_softmax, predict_softmax
 from flightdesk.plans.parallelism import spread
 from flightdesk.plans.storage import shared_dir
 
@@ -26,6 +27,8 @@ from flightdesk.plans.storage import shared_dir
 MAX_ITER = 500
 TOLERANCE = 1e-12
 
+SLOT_FEATURES = ["WHEELS_OFF", "WHEELS_ON"]
+
 
 def airport_dictionary(df: DataFrame) -> DataFrame:
     """Distinct non-NULL origins, coded 0, 1, 2, ... in code-point order: airport, code.
@@ -159,100 +162,45 @@ def prediction_r2(scored: DataFrame, label: str = "label", prediction: str = "pr
     return prediction_scores(scored, label, prediction).select("r2")
 
 
-@dataclass
-class SlotModel:
-    """A fitted departure-slot model: label indexer, classifier and training size."""
-
-    indexer: StringIndexerModel
-    model: LogisticRegressionModel
-    n_rows: int
-
-
-def _slot_features(rows: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=["WHEELS_OFF", "WHEELS_ON"], outputCol="features")
-    return assembler.transform(rows)
-
-
-def departure_slot_model(df: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> SlotModel:
-    """Multinomial logistic regression of CRS_DEP_TIME (one class per slot) on wheels times.
+def departure_slot_model(df: DataFrame) -> SoftmaxModel:
+    """Multinomial logistic regression of CRS_DEP_TIME (one class per slot) on the wheels-off and wheels-on times.
 
-    Trains on the complete cases of ``df``; the label is indexed first, so there is
-    one class per distinct scheduled time rather than one per hhmm number.  As in
-    the cancellation model, identical (slot, wheels-off, wheels-on) rows are folded
-    into weighted rows, which leaves the objective unchanged.
+    Trains on all complete cases of ``df``, to the optimum.  Wheels times are clock minutes, so a
+    solver pass never reads more than 1,440 squared cells, however many flights there are.
     """
-    rows = complete_cases(df).groupBy(
-        F.col("CRS_DEP_TIME").cast("string").alias("slot"),
-        F.col("WHEELS_OFF").cast("double").alias("WHEELS_OFF"),
-        F.col("WHEELS_ON").cast("double").alias("WHEELS_ON"),
-    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    data = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = data.agg(F.sum("weight")).first()[0] or 0
-        indexer = StringIndexer(inputCol="slot", outputCol="label", stringOrderType="alphabetAsc").fit(data)
-        lr = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=1.0 / max(n, 1),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-        )
-        model = lr.fit(_slot_features(indexer.transform(data)))
-    finally:
-        data.unpersist()
-    return SlotModel(indexer, model, int(n))
+    return fit_softmax(complete_cases(df), "CRS_DEP_TIME", SLOT_FEATURES)
 
 
-def slot_predictions(fitted: SlotModel, df: DataFrame) -> DataFrame:
-    """Scheduled departure (label) and predicted slot mapped back to hhmm (prediction)."""
-    rows = complete_cases(df).select(
-        F.col("CRS_DEP_TIME").alias("label"),
-        F.col("WHEELS_OFF").cast("double").alias("WHEELS_OFF"),
-        F.col("WHEELS_ON").cast("double").alias("WHEELS_ON"),
-    )
-    scored = fitted.model.transform(_slot_features(rows))
-    labels = F.array(*[F.lit(int(v)) for v in fitted.indexer.labels])
-    return scored.select(
-        F.col("label").cast("double").alias("label"),
-        F.element_at(labels, F.col("prediction").cast("int") + 1).cast("double").alias("prediction"),
+def slot_predictions(fitted: SoftmaxModel, df: DataFrame) -> DataFrame:
+    """Scheduled departure (label) and predicted slot (prediction), both as hhmm, of the complete cases."""
+    return complete_cases(df).select(
+        F.col("CRS_DEP_TIME").cast("double").alias("label"), predict_softmax(fitted, SLOT_FEATURES).alias("prediction")
     )
 
 
-def slot_coefficients(slot: SlotModel) -> DataFrame:
+def _slot_rows(slot: SoftmaxModel) -> list[tuple[str, str, float]]:
+    return [
+        (str(label), feature, float(value))
+        for label, weights, intercept in zip(slot.classes, slot.weights, slot.intercepts)
+        for feature, value in zip([*SLOT_FEATURES, "intercept"], [*weights, intercept])
+    ]
+
+
+def slot_coefficients(slot: SoftmaxModel) -> DataFrame:
     """Weights of a fitted slot model: class_label (hhmm), feature, coefficient."""
-    rows = []
-    matrix = slot.model.coefficientMatrix.toArray()
-    intercepts = slot.model.interceptVector.toArray()
-    for k, label in enumerate(slot.indexer.labels):
-        rows.append((label, "WHEELS_OFF", float(matrix[k][0])))
-        rows.append((label, "WHEELS_ON", float(matrix[k][1])))
-        rows.append((label, "intercept", float(intercepts[k])))
-    return _session().createDataFrame(rows, "class_label string, feature string, coefficient double")
+    return _session().createDataFrame(_slot_rows(slot), "class_label string, feature string, coefficient double")
 
 
-def model_coefficients(cancel: CancellationModel, slot: SlotModel) -> DataFrame:
+def model_coefficients(cancel: CancellationModel, slot: SoftmaxModel) -> DataFrame:
     """Fitted weights of both models as rows: model, class_label, feature, coefficient.
 
     The cancellation model has one row per feature for class 1.0; the slot model has
     one row per (slot, feature), the intercept included as a feature.
     """
-    rows = []
-    cw = cancel.model.coefficients.toArray().tolist()
-    for feature, value in zip(["origin_code", "dest_code"], cw):
-        rows.append(("cancellation", "1.0", feature, float(value)))
-    rows.append(("cancellation", "1.0", "intercept", float(cancel.model.intercept)))
-    matrix = slot.model.coefficientMatrix.toArray()
-    intercepts = slot.model.interceptVector.toArray()
-    for k, label in enumerate(slot.indexer.labels):
-        rows.append(("departure_slot", label, "WHEELS_OFF", float(matrix[k][0])))
-        rows.append(("departure_slot", label, "WHEELS_ON", float(matrix[k][1])))
-        rows.append(("departure_slot", label, "intercept", float(intercepts[k])))
-    return _session().createDataFrame(
-        rows, "model string, class_label string, feature string, coefficient double"
-    )
+    weights = [*cancel.model.coefficients.toArray().tolist(), cancel.model.intercept]
+    rows = [("cancellation", "1.0", f, float(w)) for f, w in zip(["origin_code", "dest_code", "intercept"], weights)]
+    rows += [("departure_slot", *row) for row in _slot_rows(slot)]
+    return _session().createDataFrame(rows, "model string, class_label string, feature string, coefficient double")
 
 
 def _session():

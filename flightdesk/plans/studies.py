@@ -65,8 +65,8 @@ def departure_slot_model_study(df: DataFrame, n: int = TRAINING_ROWS) -> DataFra
     weights = slot_coefficients(fitted).agg(F.collect_list(F.struct("class_label", "feature", "coefficient")).alias("coefficients"))
     return prediction_scores(scored).crossJoin(weights).select(
         F.lit(fitted.n_rows).cast("bigint").alias("n_rows"),
-        F.lit(len(fitted.indexer.labels)).cast("int").alias("n_classes"),
-        F.lit(fitted.model.summary.totalIterations).cast("int").alias("iterations"),
+        F.lit(len(fitted.classes)).cast("int").alias("n_classes"),
+        F.lit(fitted.steps).cast("int").alias("iterations"),
         "coefficients",
         "mse",
         "r2",

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flightdesk import jobs
-from flightdesk.operators import models
+from flightdesk.operators import models, softmax
 from tests.conftest import data_dir
 
 
@@ -98,7 +98,37 @@ def test_slot_model_classes_and_scores(spark):
     complete = flights.dropna(subset=["CRS_DEP_TIME", "WHEELS_ON", "WHEELS_OFF"])
     assert row.n_rows == len(complete)
     assert row.n_classes == complete["CRS_DEP_TIME"].nunique()
-    assert row.mse >= 0
+    fitted = {(r.class_label, r.feature): r.coefficient for r in row.coefficients}
+    slots = sorted(complete["CRS_DEP_TIME"].unique())
+    theta = np.array([[fitted[str(s), f] for f in ("WHEELS_OFF", "WHEELS_ON", "intercept")] for s in slots])
+    x = np.column_stack([complete["WHEELS_OFF"], complete["WHEELS_ON"], np.ones(len(complete))])
+    predicted = np.array(slots, float)[(x @ theta.T).argmax(axis=1)]
+    assert row.mse == pytest.approx(((complete["CRS_DEP_TIME"] - predicted) ** 2).mean())
     coefficients = jobs.model_coefficients(spark, folder)
     kinds = {r.model for r in coefficients.select("model").distinct().collect()}
     assert kinds == {"cancellation", "departure_slot"}
+
+
+def test_slot_model_ends_where_the_gradient_is_zero(spark):
+    folder = data_dir("sf0.001")
+    flights = spark.read.parquet(os.path.join(folder, "flight_records.parquet"))
+    fitted = models.departure_slot_model(flights)
+    rows = models.complete_cases(flights).toPandas()
+    x = rows[["WHEELS_OFF", "WHEELS_ON"]].to_numpy(float)
+    logits = x @ fitted.weights.T + fitted.intercepts
+    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+    chance /= chance.sum(axis=1, keepdims=True)
+    chance -= rows["CRS_DEP_TIME"].to_numpy()[:, None] == np.array(fitted.classes)
+    n = len(rows)
+    assert fitted.n_rows == n
+    # Clock times reach 2,400, so these bounds are 1e-9 or less of the size of a row's own part.
+    assert np.abs(chance.T @ x / n + fitted.weights / n).max() < 1e-5
+    assert np.abs(chance.sum(axis=0) / n).max() < 1e-8
+
+
+def test_slot_model_of_one_class_and_of_no_rows(spark):
+    rows = spark.createDataFrame([(900, 910.0, 1000.0), (900, 915.0, 1010.0)], "slot int, a double, b double")
+    fitted = softmax.fit_softmax(rows, "slot", ["a", "b"])
+    assert fitted.classes == [900] and np.allclose(fitted.weights, 0.0)
+    with pytest.raises(ValueError):
+        softmax.fit_softmax(rows.limit(0), "slot", ["a", "b"])
