@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdesk.operators import causes, cleaning, incidents, lookups, models, profiling, reports, routes
+from flightdesk.operators import audit, causes, cleaning, incidents, lookups, models, profiling, rebooking, reports, routes
 from flightdesk.plans import studies
 from flightdesk.plans.sql import CARRIER_SUMMARY_SQL, sql_over_flights as _sql_over_flights
 from flightdesk.plans.storage import fresh_dir
@@ -375,6 +375,24 @@ def cancellations_by_carrier_name(spark: SparkSession, folder: str) -> DataFrame
     return lookups.cancellations_by_carrier_name(_flights(spark, folder), tables.carriers(spark, folder))
 
 
+def carrier_name_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per name period of each carrier code, and per gap between two periods."""
+    return lookups.carrier_name_history_report(_flights(spark, folder), tables.carriers(spark, folder))
+
+
+def rebooking_wait_after_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from each cancelled flight to the next one on its route that operated."""
+    return rebooking.rebooking_waits(_flights(spark, folder))
+
+
+def flight_data_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that break each audit rule; stores a clean flight table and a quarantine table."""
+    checked = audit.audit_flights(
+        _flights(spark, folder), tables.airports(spark, folder), tables.carriers(spark, folder), fresh_dir(spark, "audit")
+    )
+    return audit.rule_counts(checked)
+
+
 def arrival_delay_quantiles_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
     return lookups.arrival_delay_quantiles_by_carrier(_flights(spark, folder))

@@ -8,7 +8,7 @@ after its row count is checked against a limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdesk.functions.expressions import cancelled, has_value, late
@@ -67,6 +67,42 @@ def cancellations_by_carrier_name(flights: DataFrame, carriers: DataFrame) -> Da
     )
 
 
+def carrier_name_history_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Flights per name period of a carrier code, and per gap between periods that has flights.
+
+    A flight belongs to the latest period that starts on or before its date.  If that period has
+    ended by then, it counts for the gap after it: ``carrier_name`` is NULL, and ``last_day`` is
+    the day before the code's next period, NULL if there is none.  Flights before the first period
+    of their code, or with an unknown or NULL code, form one row per code without days.  Equal
+    rows of ``carriers`` count as one.  The flights add up to the number of rows of ``flights``.
+    """
+    per_day = flights.groupBy(F.col("OP_CARRIER").alias("carrier"), "FL_DATE").agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("carrier_code").orderBy("valid_from", "valid_to", "carrier_name")
+    periods = carriers.select("carrier_code", "carrier_name", "valid_from", "valid_to").distinct().withColumn(
+        "next_from", F.lead("valid_from").over(in_order)
+    )
+    in_period = (
+        (F.col("carrier") == F.col("carrier_code"))
+        & (F.col("valid_from") <= F.col("FL_DATE"))
+        & (F.col("next_from").isNull() | (F.col("FL_DATE") < F.col("next_from")))
+    )
+    in_gap = F.coalesce(F.col("valid_to") < F.col("FL_DATE"), F.lit(False))
+    counted = per_day.join(bounded_broadcast(periods), in_period, "left").select(
+        "carrier",
+        F.when(in_gap, F.date_add("valid_to", 1)).otherwise(F.col("valid_from")).alias("first_day"),
+        F.when(in_gap, F.date_sub("next_from", 1)).otherwise(F.col("valid_to")).alias("last_day"),
+        F.when(~in_gap, F.col("carrier_name")).alias("carrier_name"),
+        "n",
+    )
+    without_flights = periods.select("carrier_code", "valid_from", "valid_to", "carrier_name", F.lit(0).cast("bigint"))
+    return (
+        counted.union(without_flights)
+        .groupBy("carrier", "first_day", "last_day", "carrier_name")
+        .agg(F.sum("n").alias("flights"))
+        .orderBy("carrier", "first_day")
+    )
+
+
 def arrival_delay_quantiles_by_carrier(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per carrier.
 
@@ -107,3 +143,26 @@ FROM flight_records f LEFT JOIN carriers c
 WHERE f.CANCELLED = 1.0
 GROUP BY 1, 2 ORDER BY carrier NULLS FIRST, carrier_name NULLS FIRST
 """
+
+CARRIER_NAME_HISTORY_SQL = """
+WITH placed AS (
+  SELECT f.OP_CARRIER AS carrier, f.FL_DATE AS day,
+    (SELECT MAX(c.valid_from) FROM carriers c WHERE c.carrier_code = f.OP_CARRIER AND c.valid_from <= f.FL_DATE) AS start
+  FROM flight_records f
+), named AS (
+  SELECT DISTINCT c.carrier_code, c.carrier_name, c.valid_from, c.valid_to,
+    (SELECT MIN(d.valid_from) FROM carriers d WHERE d.carrier_code = c.carrier_code AND d.valid_from > c.valid_from) AS later
+  FROM carriers c
+)
+SELECT c.carrier_code AS carrier, c.valid_from AS first_day, c.valid_to AS last_day, c.carrier_name, COUNT(p.day) AS flights
+FROM named c LEFT JOIN placed p
+  ON p.carrier = c.carrier_code AND p.start = c.valid_from AND (c.valid_to IS NULL OR p.day <= c.valid_to)
+GROUP BY ALL
+UNION ALL
+SELECT p.carrier, CAST(c.valid_to + 1 AS DATE), CAST(c.later - 1 AS DATE), NULL, COUNT(*)
+FROM placed p JOIN named c ON p.carrier = c.carrier_code AND p.start = c.valid_from AND p.day > c.valid_to
+GROUP BY ALL
+UNION ALL
+SELECT carrier, NULL, NULL, NULL, COUNT(*) FROM placed WHERE start IS NULL GROUP BY ALL
+ORDER BY carrier NULLS FIRST, first_day NULLS FIRST
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightdesk import jobs
-from flightdesk.operators import causes, cleaning, incidents, lookups, models, profiling, reports, routes
+from flightdesk.operators import audit, causes, cleaning, incidents, lookups, models, profiling, rebooking, reports, routes
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -45,6 +45,9 @@ CASES = [
     (jobs.daily_top_routes, routes.DAILY_TOP_ROUTES_SQL, False),
     (jobs.delays_by_origin_city, lookups.DELAYS_BY_ORIGIN_CITY_SQL, True),
     (jobs.cancellations_by_carrier_name, lookups.CANCELLATIONS_BY_CARRIER_NAME_SQL, True),
+    (jobs.carrier_name_history_report, lookups.CARRIER_NAME_HISTORY_SQL, True),
+    (jobs.rebooking_wait_after_cancellation, rebooking.REBOOKING_WAITS_SQL, False),
+    (jobs.flight_data_audit, audit.RULE_COUNTS_SQL, False),
     (jobs.distinct_flight_records, cleaning.DISTINCT_FLIGHT_RECORDS_SQL, False),
     (jobs.rows_missing, profiling.ROWS_MISSING_SQL, False),
     (jobs.drop_missing, profiling.DROP_MISSING_SQL, False),
