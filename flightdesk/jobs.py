@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdesk.operators import audit, causes, cleaning, incidents, lookups, models, profiling, rebooking, reports, routes
+from flightdesk.operators import audit, causes, cleaning, forecast, incidents, lookups, models, profiling, rebooking, reports, routes
 from flightdesk.plans import studies
 from flightdesk.plans.sql import CARRIER_SUMMARY_SQL, sql_over_flights as _sql_over_flights
 from flightdesk.plans.storage import fresh_dir
@@ -141,6 +141,11 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_coefficients(models.fit_cancellation_model(encoded), models.departure_slot_model(train))
 
 
+def late_arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected and actual late arrivals by month of the latest year, from a stored model of the earlier years."""
+    return forecast.late_arrival_forecast(_flights(spark, folder), fresh_dir(spark, "late-arrivals"))
+
+
 # -- profiling ---------------------------------------------------------------------
 
 
