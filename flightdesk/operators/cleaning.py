@@ -11,10 +11,12 @@ from flightdesk.schema import FLIGHT_KEY
 def distinct_flight_records(df: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL and NaN equals NaN.
 
-    A hash aggregation on all columns with a partial step before the shuffle, so
-    many copies of one row collapse inside each task.
+    Rows are shuffled before they are compared.  Nearly all are distinct, so a comparison inside each
+    scan task would save little and hold the whole task's rows in memory.  The columns that
+    deal them leave out floating-point ones, which Spark would normalise and shuffle again.
     """
-    return df.distinct()
+    keys = [name for name, kind in df.dtypes if kind not in ("double", "float")]
+    return (df.repartition(*keys) if keys else df).distinct()
 
 
 def flights_head(df: DataFrame, n: int | None = 10000, order_by: list[str] | None = None) -> DataFrame:

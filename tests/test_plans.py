@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightdesk import jobs
+from flightdesk.operators import cleaning
 from tests.conftest import data_dir
 
 
@@ -77,3 +78,11 @@ def test_export_parsing_stays_in_the_jvm(spark):
     text = plan_text(exports.accepted_records(exports.parse_export_lines(lines)))
     assert "Python" not in text
     assert "lambdafunction" in text.lower()
+
+
+def test_distinct_rows_are_shuffled_before_they_are_compared(spark):
+    rows = [(1, 0.0, None), (1, -0.0, None), (1, float("nan"), "a"), (1, float("nan"), "a"), (None, None, None), (None, None, None)]
+    got = cleaning.distinct_flight_records(spark.createDataFrame(rows, "n int, x double, s string"))
+    plan = plan_text(got).split("\n\n")[0]
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert got.count() == 3
