@@ -1,7 +1,8 @@
 """Language-model scores: how likely each text is, learned from the training documents of the corpus.
 
-A word's chance joins three predictors: how often it occurs in the training texts, how it is spelled
-(``bit_mixing``, learned from every distinct training word), and how often the text has used it already.
+A word's chance joins three predictors: which words stand before it (``word_mixing``, learned from the running text
+of all training documents), how it is spelled if it is not frequent (``bit_mixing``, learned from every distinct
+training word), and how often the text has used it already.
 Frequent words are looked up in a table of bounded size that every task holds; all others are joined.
 """
 
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from flightdesk.llm.bit_mixing import GATES, ORDERS, SLOTS, Mixer, count_bits
 from flightdesk.llm.encoding import Texts, mix, per_row, span_hashes, text_blocks
 from flightdesk.llm.toxicity import held_out
+from flightdesk.llm.word_mixing import SUMS, Code, Learner, Predictor, Tokens
 from flightdesk.plans.storage import fresh_dir
 
 FREQUENT_WORDS = 1_000_000
+CODED_WORDS = 1 << 14  # the most frequent ones, which are foreseen one by one from the words before them
 RECENT = 0.1
 CHUNK = 8192
 
@@ -62,6 +65,44 @@ def _batch_words(batch: pa.RecordBatch) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if len(column) else np.zeros(0, np.uint8), bounds - bounds[0])
 
 
+def _chunks(flat: np.ndarray) -> pa.RecordBatch:
+    """The parts of ``flat`` that are not all zero."""
+    filled = [at for at in range(0, len(flat), CHUNK) if flat[at : at + CHUNK].any()]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([flat[at : at + CHUNK].tobytes() for at in filled], pa.binary())], ["at", "counts"])
+
+
+def _summed(chunks: DataFrame, size: int) -> np.ndarray:
+    """The ``_chunks`` of all tasks, added up."""
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in table["counts"])
+        return pa.table({"at": table["at"][:1], "counts": [total.tobytes()]})
+
+    flat, found = np.zeros(size, np.float32), chunks.groupBy("at").applyInArrow(add, "at bigint, counts binary").toArrow()
+    for at, part in zip(found["at"].to_pylist(), found["counts"]):
+        values = np.frombuffer(part.as_buffer(), np.float32)
+        flat[at : at + len(values)] = values
+    return flat
+
+
+def fit_order(texts: DataFrame, code: Code) -> Predictor:
+    """The model of which words follow each other in all ``texts`` (text).
+
+    Every task sends a table of counts, so there are no more tasks than the cluster runs at once.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner()
+        for batch in batches:
+            for _, block in text_blocks(batch.column("text")):
+                learner.learn(Tokens(block.lower(), code))
+        yield _chunks(learner.sums())
+
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    sums = _summed(texts.coalesce(tasks).mapInArrow(learn, "at bigint, counts binary"), SUMS)
+    return Predictor.new(sums if sums.any() else Learner().sums())
+
+
 def fit_spelling(words: DataFrame) -> Mixer:
     """The spelling model of all ``words`` (word): counts summed over the tasks, weights averaged over them."""
 
@@ -69,20 +110,9 @@ def fit_spelling(words: DataFrame) -> Mixer:
         counts = np.zeros((2, SLOTS), np.float32)
         for batch in batches:
             count_bits(_batch_words(batch), counts)
-        flat = counts.reshape(-1)
-        filled = [at for at in range(0, len(flat), CHUNK) if flat[at : at + CHUNK].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([flat[at : at + CHUNK].tobytes() for at in filled], pa.binary())], ["at", "counts"])
+        yield _chunks(counts.reshape(-1))
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.float32) for x in table["counts"].to_pylist())
-        return pa.table({"at": table["at"][:1], "counts": [total.tobytes()]})
-
-    chunks = words.mapInArrow(count, "at bigint, counts binary").groupBy("at").applyInArrow(add, "at bigint, counts binary").toArrow()
-    flat = np.zeros(2 * SLOTS, np.float32)
-    for at, part in zip(chunks["at"].to_pylist(), chunks["counts"]):
-        values = np.frombuffer(part.as_buffer(), np.float32)
-        flat[at : at + len(values)] = values
-    counts = flat.reshape(2, SLOTS)
+    counts = _summed(words.mapInArrow(count, "at bigint, counts binary"), 2 * SLOTS).reshape(2, SLOTS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n = Mixer.new(counts), 0
@@ -131,8 +161,14 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     order = np.argsort(table["hash"].to_numpy().view(np.uint64))
     known, counts, chances = table["hash"].to_numpy().view(np.uint64)[order], table["n"].to_numpy()[order], table["chance"].to_numpy()[order]
     smooth = total + 0.1 * (distinct + 1)
-    end_base, end_chance = np.log10((ends + 0.1) / smooth), (1 - new) * ends / max(total, 1) + new / 256
+    end_base = np.log10((ends + 0.1) / smooth)
     log_counts = np.log10((counts + 0.1) / smooth)
+    coded = np.lexsort((known, -counts))[:CODED_WORDS]
+    coded = coded[counts[coded] > 0]
+    others, written = words - int(counts[coded].sum()), (1 - new) * counts[coded] / max(total, 1)
+    code = Code.new(known[coded], counts[coded], others, ends)
+    order_model = fit_order(texts.where("training").select("text"), code)
+    uncoded = (1 - new) * others / max(total, 1) + max(new - (chances[coded] - written).sum(), new * 1e-6)  # the chance of all words without a code
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,32 +179,36 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 recent = _used_before(hashes, block.word_rows) / np.maximum(place, 1)
                 at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
                 found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                chance = np.where(found, chances[at] if len(known) else 0, 1)
+                running = Tokens(block, code)
+                follows = order_model.log10_chances(running)
+                share = np.where(running.coded, 1, 1 / uncoded) * 10 ** follows[running.words]
+                chance = np.where(found, share * np.where(running.coded, 1, chances[at] if len(known) else 1), 1)
                 log = np.where(found, np.log10(np.where(place > 0, (1 - RECENT) * chance + RECENT * recent, chance)), 0)
                 tokens = np.diff(bounds)
-                last = np.log10(np.where(tokens > 0, (1 - RECENT) * end_chance, end_chance))
+                last = follows[running.ends] + np.where(tokens > 0, np.log10(1 - RECENT), 0)
                 base = np.where(found, log_counts[at] if len(known) else 0, 0.0)
                 seen = found & (counts[at] > 0) if len(known) else found
                 ids = batch.column("row")[rows]
                 none = pa.nulls(len(block), pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    ids, none, pa.nulls(len(block), pa.float64()), batch.column("_id")[rows], pa.array(tokens + 1), pa.array(per_row(seen, bounds) + (ends > 0)),
+                    ids, none, pa.nulls(len(block), pa.float64()), pa.nulls(len(block), pa.float64()), batch.column("_id")[rows], pa.array(tokens + 1), pa.array(per_row(seen, bounds) + (ends > 0)),
                     pa.array(per_row(base, bounds) + end_base), pa.array(per_row(log, bounds) + last),
                 ], names)
                 rare = np.flatnonzero(~found)
                 empty = [pa.nulls(len(rare), kind) for kind in (batch.column("_id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(block.word_rows[rare])), pa.array(hashes[rare].view(np.int64)), pa.array(np.where(place > 0, recent, -1.0)[rare]), *empty], names)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(block.word_rows[rare])), pa.array(hashes[rare].view(np.int64)), pa.array(np.where(place > 0, recent, -1.0)[rare]), pa.array(share[rare]), *empty], names)
 
-    names = ["row", "hash", "recent", "_id", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "hash", "recent", "share", "_id", "n_tokens", "n_known", "base_score", "score"]
     kind = docs.schema[id_column].dataType.simpleString()
     numbered = texts.select("_id", "text", F.monotonically_increasing_id().alias("row"))
-    scored = _stored(numbered.mapInArrow(score, f"row bigint, hash bigint, recent double, _id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"), "scored")
+    scored = _stored(numbered.mapInArrow(score, f"row bigint, hash bigint, recent double, share double, _id {kind}, n_tokens bigint, n_known bigint, base_score double, score double"), "scored")
 
-    mixed = F.when(F.col("recent") < 0, F.col("chance")).otherwise((1 - RECENT) * F.col("chance") + RECENT * F.col("recent"))
-    rare = scored.where("hash IS NOT NULL").select("row", "hash", "recent").join(judged, "hash").groupBy("row").agg(
+    chance = F.col("share") * F.col("chance")
+    mixed = F.when(F.col("recent") < 0, chance).otherwise((1 - RECENT) * chance + RECENT * F.col("recent"))
+    rare = scored.where("hash IS NOT NULL").select("row", "hash", "recent", "share").join(judged, "hash").groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10((F.col("n") + 0.1) / smooth)).alias("more_base"), F.sum(F.log10(mixed)).alias("more_score")
     )
-    joined = scored.where("hash IS NULL").drop("hash", "recent").join(rare, "row", "left")
+    joined = scored.where("hash IS NULL").drop("hash", "recent", "share").join(rare, "row", "left")
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return joined.select(
         F.col("_id").alias(id_column), "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("bigint").alias("train_tokens"),
