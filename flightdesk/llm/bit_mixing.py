@@ -27,6 +27,15 @@ SYMBOLS_AT_ONCE = 1 << 17
 RATE = 0.3
 
 
+def slots_of(keys: np.ndarray, size: int, start: int) -> np.ndarray:
+    """The slots of 32-bit ``keys``, which are overwritten, in a table of 2 ** ``size`` slots that begins at ``start``."""
+    keys ^= keys >> np.uint32(15)
+    keys *= np.uint32(0x85EBCA77)
+    keys >>= np.uint32(32 - size)
+    keys += np.uint32(start)
+    return keys.astype(np.int64)
+
+
 class Bits:
     """All bits of some words: for each of the 8 in a byte, its value and its slot under each context."""
 
@@ -45,12 +54,12 @@ class Bits:
             before[self.place < back] = 0
             context = context * np.uint64(257) + before
             if back in ORDERS:
-                self.contexts.append(mix(context + np.uint64(back)))
+                self.contexts.append((mix(context + np.uint64(back)) >> np.uint64(32)).astype(np.uint32))
 
     def __iter__(self):
         for bit in range(8):
-            node = np.uint64(1 << bit) | (self.symbols >> (8 - bit)).astype(np.uint64)
-            slots = [(mix(c + node * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - size)).astype(np.int64) + start for c, size, start in zip(self.contexts, TABLE_BITS, STARTS)]
+            node = (1 << bit | self.symbols >> (8 - bit)).astype(np.uint32) * np.uint32(0x9E3779B1)
+            slots = [slots_of(context + node, size, start) for context, size, start in zip(self.contexts, TABLE_BITS, STARTS.tolist())]
             yield bit, (self.symbols >> (7 - bit)) & 1, slots
 
 
@@ -86,15 +95,19 @@ class Mixer:
 
     def _inputs(self, bit: int, slots: list[np.ndarray], own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds under each context and the length of the longest one seen; ``own`` bits do not count themselves."""
-        odds, longest = np.ones((len(slots[0]), len(ORDERS) + 1)), np.zeros(len(slots[0]), np.int64)
+        odds, longest = np.ones((len(slots[0]), len(ORDERS) + 1), np.float32), np.zeros(len(slots[0]), np.int16)
+        own_zero, own_one = (None, None) if own is None else ((own == 0).astype(np.float32), own.astype(np.float32))
         for k, slot in enumerate(slots):
-            zeros, ones = self.counts[0][slot].astype(np.float64), self.counts[1][slot].astype(np.float64)
+            zeros, ones = self.counts[0].take(slot), self.counts[1].take(slot)
             if own is not None:
-                zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - (own == 1), 0)
-            odds[:, k] = np.log((ones + PRIOR) / (zeros + PRIOR))
+                zeros, ones = np.maximum(zeros - own_zero, 0), np.maximum(ones - own_one, 0)
+            odds[:, k] = np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
             total = zeros + ones
-            longest = np.where(total > 0, k * TRUST + 1 + (total > 1) + (total > 4) + (total > 30), longest)
-        return odds, longest
+            longest = np.where(total > 0, np.int16(k * TRUST + 1) + (total > 1) + (total > 4) + (total > 30), longest)
+        return odds, longest.astype(np.int64)
+
+    def _mixed(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.clip(np.einsum("ij,ij->i", inputs, self.weights.astype(np.float32).take(gate, 0)), -12, 12)
 
     @staticmethod
     def _step(odds: np.ndarray) -> np.ndarray:
@@ -107,8 +120,8 @@ class Mixer:
             for bit, value, slots in bits:
                 inputs, longest = self._inputs(bit, slots, value)
                 gate = longest * 8 + bit
-                odds = np.clip((inputs * self.weights[gate]).sum(1), -12, 12)
-                error = value - 1 / (1 + np.exp(-odds))
+                odds = self._mixed(inputs, gate)
+                error = value.astype(np.float32) - 1 / (1 + np.exp(-odds))
                 total = np.maximum(np.bincount(gate, minlength=GATES), 1)
                 for k in range(inputs.shape[1]):
                     self.weights[:, k] += RATE / (len(ORDERS) + 1) * np.bincount(gate, error * inputs[:, k], GATES) / total
@@ -122,7 +135,7 @@ class Mixer:
             log = np.zeros(len(bits.symbols))
             for bit, value, slots in bits:
                 inputs, longest = self._inputs(bit, slots, None)
-                odds = np.clip((inputs * self.weights[longest * 8 + bit]).sum(1), -12, 12)
+                odds = self._mixed(inputs, longest * 8 + bit)
                 chance, step = 1 / (1 + np.exp(-odds)), self._step(odds)
                 zeros, ones = self.seen[0][longest, step], self.seen[1][longest, step]
                 chance = (chance + (ones + 100 * chance) / (zeros + ones + 100)) / 2

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from flightdesk.llm.bit_mixing import slots_of
 from flightdesk.llm.encoding import Texts, mix
 
 TABLE_BITS = (16, 20, 21)  # by context: none, the word before, the two words before
@@ -101,14 +102,7 @@ class Tokens:
             node = self.codes[:n] >> left
             node |= 1 << place
             node = node.astype(np.uint32) * np.uint32(0x9E3779B1)
-            slots = []
-            for context, size, start in zip(self.contexts, TABLE_BITS, STARTS.tolist()):
-                slot = context[:n] + node
-                slot ^= slot >> np.uint32(15)
-                slot *= np.uint32(0x85EBCA77)
-                slot >>= np.uint32(32 - size)
-                slot += np.uint32(start)
-                slots.append(slot.astype(np.int64))
+            slots = [slots_of(context[:n] + node, size, start) for context, size, start in zip(self.contexts, TABLE_BITS, STARTS.tolist())]
             yield n, self.codes[:n] >> (left - 1) & 1, slots
 
 
@@ -126,7 +120,7 @@ def packed(counts: np.ndarray) -> np.ndarray:
 
 def _chances(slots: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The mixed chance that each bit is 1, the gate that gave its weights, and the log-odds under each context, from ``packed`` slots."""
-    gate = (slots[1] & 7) * np.int16(LEVELS) + (slots[2] & 7)
+    gate = ((slots[1] & 7) * np.int16(LEVELS) + (slots[2] & 7)).astype(np.int64)
     inputs = [(slot >> 3) * np.float32(1 / STEPS) for slot in slots]
     odds = weights[-1].take(gate)
     for own, weight in zip(inputs, weights):
@@ -150,7 +144,7 @@ class Learner:
         flat = self.counts.reshape(-1)
         for _, value, slots in tokens:
             chance, gate, inputs = _chances([self.table.take(slot) for slot in slots], self.weights.astype(np.float32))
-            error, steep = value - chance, chance * (1 - chance)
+            error, steep = value.astype(np.float32) - chance, chance * (1 - chance)
             for k, own in enumerate([*inputs, np.float32(1)]):
                 self.curve[k] += np.bincount(gate, steep * own * own, GATES)
                 self.weights[k] += np.bincount(gate, error * own, GATES) / self.curve[k]
