@@ -7,11 +7,10 @@ weighted shingles.  Once all registers of a text are taken, later arrivals canno
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
@@ -27,8 +26,8 @@ REGISTERS = BANDS * BAND_ROWS
 SMALL_BAND = 8
 LED_BANDS = 3
 BLOCK = 4000
-PARTNERS, MORE_PARTNERS, MOST_PARTNERS = 3, 8, 512  # in the first round, times so many in each later one, and at most at once
-LEAST_AGREEING = int((0.8 - 4 * 0.034) * REGISTERS)  # four standard deviations below the least similarity
+PART, TEXT_WEIGHT = 4_000_000, 1000  # characters of half a block of texts, where each text counts for so many more
+ROWS_AT_ONCE, COLUMNS_AT_ONCE = 256, 1024
 BROADCAST_IDS = 2_000_000
 LINKS_PER_TASK = 200_000
 
@@ -75,52 +74,56 @@ def bands(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, BANDS, dtype=np.int32)), pa.array(band.view(np.int64).ravel()))
 
 
-def nearest(partners: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """What chooses, for each label in a block, the ``partners`` pairs with other labels that agree in most registers.
+def joined(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The lowest of the numbers below ``n`` that each is joined to by the links between ``left`` and ``right``."""
+    label = np.arange(n)
+    while (label[left] != label[right]).any():
+        low = np.minimum(label[left], label[right])
+        for side in (left, right):
+            np.minimum.at(label, label[side], low)
+        while (label != label[label]).any():
+            label = label[label]
+    return label
 
-    A block has the columns id, label and signature; the second table has its pairs (a, b) that were chosen before,
-    which do not come again.  Texts that share several bands are a pair in the first of them only.
-    """
 
-    def choose(table: pa.Table, before: pa.Table) -> pa.Table:
-        ids = table["id"].combine_chunks()
-        labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-        if not len(ids) or labels.max() == 0:
-            return before.select(["band", "block", "a", "b"]).slice(0, 0)
-        rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), REGISTERS)
-        band = int((rows == rows[0]).all(0).reshape(BANDS, BAND_ROWS).all(1).argmax())
-        ends = [pc.fill_null(pc.index_in(before[name].combine_chunks(), ids), -1).to_numpy() for name in ("a", "b")]
-        ends = np.stack(ends)[:, (ends[0] >= 0) & (ends[1] >= 0)]  # a text may have left the block
-        ends = np.stack([np.r_[ends[0], ends[1]], np.r_[ends[1], ends[0]]])
-        ends = ends[:, np.argsort(ends[0], kind="stable")]
-        found = []
-        for at in range(0, len(rows), 256):
-            some = slice(at, min(at + 256, len(rows)))
-            agree = np.zeros((some.stop - at, len(rows)), np.int16)
-            for k in range(BANDS):
-                equal = np.zeros(agree.shape, np.int8)
-                for column in rows.T[k * BAND_ROWS : (k + 1) * BAND_ROWS]:
-                    equal += column[some, None] == column
-                agree += equal
-                if k < band:
-                    agree[equal == BAND_ROWS] = -REGISTERS
-            agree[labels[some, None] == labels] = 0
-            first, last = np.searchsorted(ends[0], [at, some.stop])
-            agree[ends[0, first:last] - at, ends[1, first:last]] = 0
-            best = np.argpartition(-agree, min(partners, len(rows) - 1), axis=1)[:, :partners]
-            left = np.repeat(np.arange(len(agree)), best.shape[1])
-            chosen = np.stack([left + at, best.ravel(), agree[left, best.ravel()]], 1)
-            found.append(chosen[chosen[:, 2] >= LEAST_AGREEING])
-        left, right, agree = np.concatenate(found).T
-        # A group of many members needs no more partners at once than a single document.
-        order = np.lexsort((-agree, labels[left]))
-        mine = labels[left[order]]
-        chosen = order[np.arange(len(order)) - np.searchsorted(mine, mine) < partners]
-        a, b = np.unique(np.sort(np.stack([left[chosen], right[chosen]], 1), axis=1), axis=0).T
-        keys = [table[name].combine_chunks().take(pa.array(a)) for name in ("band", "block")]
-        return pa.table([*keys, ids.take(pa.array(a)), ids.take(pa.array(b))], ["band", "block", "a", "b"])
-
-    return choose
+def similar_labels(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) that join the labels of a block (label, text) wherever two of its texts are similar.
+
+    All texts are compared, some at a time with all others: the shingles that two have in common are the product of
+    their rows in a table of shingles, where one that a text repeats has a column for each time.
+    """
+    names = table["label"].combine_chunks().dictionary_encode()
+    labels, names = names.indices.to_numpy(), names.dictionary
+    parts = [(*weighted(*shingles(texts)), rows.start) for rows, texts in text_blocks(table["text"])]
+    hashes, rows, counts = (np.concatenate(x) for x in zip(*[(h, r + start, c) for h, r, c, start in parts]))
+    sizes = np.bincount(rows, counts, len(table))
+    times = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    rows = np.repeat(rows, counts)
+    _, columns, found = np.unique(mix(np.repeat(hashes, counts) + times.astype(np.uint64)), return_inverse=True, return_counts=True)
+    again = found[columns] > 1
+    order = np.flatnonzero(again)[np.argsort(rows[again], kind="stable")]
+    rows, columns = rows[order], columns[order]
+    groups = np.arange(len(names))
+    for at in range(0, len(table), ROWS_AT_ONCE):
+        end = min(at + ROWS_AT_ONCE, len(table))
+        first, last = np.searchsorted(rows, [at, end])
+        own = np.unique(columns[first:last])
+        place = np.full(len(found), -1)
+        place[own] = np.arange(len(own))
+        held = np.flatnonzero(place[columns[first:]] >= 0) + first  # earlier texts have met these
+        common = np.zeros((end - at, len(table) - at), np.float32)
+        for low in range(0, len(own), COLUMNS_AT_ONCE):
+            some = held[(place[columns[held]] >= low) & (place[columns[held]] < low + COLUMNS_AT_ONCE)]
+            has = np.zeros((len(table) - at, min(COLUMNS_AT_ONCE, len(own) - low)), np.float32)
+            has[rows[some] - at, place[columns[some]] - low] = 1
+            common += has[: end - at] @ has.T
+        left, right = np.nonzero(common >= SIMILAR * np.maximum(sizes[at:end, None], sizes[at:]) - 1)
+        shared = common[left, right].astype(np.float64)
+        near = shared / np.maximum(sizes[left + at] + sizes[right + at] - shared, 1) >= SIMILAR
+        ends = groups[labels[left[near] + at]], groups[labels[right[near] + at]]
+        groups = joined(*ends, len(names))[groups]
+    moved = np.flatnonzero(groups != np.arange(len(names)))
+    return pa.table([names.take(pa.array(moved)), names.take(pa.array(groups[moved]))], ["a", "b"])
 
 
 def around_leaders(table: pa.Table) -> pa.Table:
@@ -144,14 +147,7 @@ def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(held)
     ends = [table[name].to_numpy() for name in ("id", "other")]
     ids, place = np.unique(np.concatenate(ends), return_inverse=True)
-    left, right = place.reshape(2, -1)
-    label = np.arange(len(ids))
-    while (label[left] != label[right]).any():
-        low = np.minimum(label[left], label[right])
-        for side in (left, right):
-            np.minimum.at(label, label[side], low)
-        while (label != label[label]).any():
-            label = label[label]
+    label = joined(*place.reshape(2, -1), len(ids))
     linked = np.flatnonzero(label != np.arange(len(ids)))
     kind = table["id"].type
     yield pa.record_batch([pa.array(ids[linked], kind), pa.array(ids[label[linked]], kind)], ["id", "other"])
@@ -190,15 +186,39 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(groups, "label", "left").select("id", F.coalesce("lowest", "label").alias("label")).checkpoint()
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``_id`` is among the distinct ``ids``."""
+    ids = ids.toDF("_id").checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "_id", "left_semi")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of ids whose texts are similar."""
-    ids = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct().checkpoint()
-    needed = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "_id", "left_semi")
+    needed = _with_ids(docs, pairs.select("a").union(pairs.select("b")).distinct())
     with_a = pairs.join(needed.toDF("a", "text_a"), "a")
     both = with_a.join(needed.toDF("b", "text_b"), "b")
     return both.where(similarity("text_a", "text_b") >= SIMILAR).select("a", "b")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """The ``members`` (id, label, length, band) of bands with several labels, each in the ``block``s where it meets the others.
+
+    A band is cut into parts of bounded length, and a block has two of them.  The texts of the most common label have parts
+    of their own, which needn't meet each other; any two other texts of a band share a block.
+    """
+    weight = F.sum(F.col("length") + TEXT_WEIGHT)
+    counts = members.groupBy("band", "label").agg(F.count("*").alias("n"), weight.alias("weight")).groupBy("band")
+    most = F.max_by(F.struct("label", "weight"), F.struct("n", "label")).alias("most")
+    mixed = counts.agg(most, F.sum("weight").alias("weight"), F.count("*").alias("labels")).where("labels > 1")
+    inner, outer = F.ceil(F.col("most.weight") / PART), F.ceil((F.col("weight") - F.col("most.weight")) / PART)
+    parts = mixed.select("band", F.col("most.label").alias("common"), inner.alias("inner"), outer.alias("outer"))
+    common, dealt = F.col("label") == F.col("common"), F.xxhash64("id", "band")
+    part = F.when(common, F.pmod(dealt, "inner")).otherwise(F.col("inner") + F.pmod(dealt, "outer"))
+    others = F.sequence(F.when(common, F.col("inner")).otherwise(F.lit(0)), F.col("inner") + F.col("outer") - 1)
+    met = members.join(parts, "band").withColumn("part", part).select("*", F.explode(others).alias("other")).where("part <> other")
+    return met.select("id", "label", F.struct("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with ``class_id``: the lowest id among all documents that similar texts link it to.
 
@@ -207,9 +227,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     has the class null; rows that share an id are one document.  A ``class_id`` column is replaced.
 
     The members of a small band are all compared.  In a larger one, texts are first compared with a leader that they
-    agree with, which joins most groups.  Each group is then compared with the ``PARTNERS`` texts of other groups that it
-    is nearest to by signature, then with more, until no two groups have a pair left that may be similar.  So a large
-    group of copies never gives all its pairs.
+    agree with, which joins most groups.  Bands that still have several groups are then compared whole, in blocks, each
+    of which gives only the groups that it joins.  So a large band never gives a row for each of its pairs.
     """
     shared_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
@@ -217,11 +236,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     docs, named_again, (id_column, text_column) = numbered(docs.drop("class_id"), id_column, text_column)
     text = F.col(text_column)
     plain = docs.where(F.col(id_column).isNotNull() & text.isNotNull()).select(F.col(id_column).alias("_id"), text.alias("text"))
-    marked = plain.select("_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), signature("text").alias("signature")).checkpoint()
+    marked = plain.select("_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), F.length("text").alias("length"), signature("text").alias("signature")).checkpoint()
     first = marked.groupBy("h1", "h2").agg(F.min("_id").alias("first"), F.count("*").alias("copies"))
     first = first.join(marked, ["h1", "h2"]).checkpoint()
     copies = first.where("_id <> first").select(F.col("first").alias("a"), F.col("_id").alias("b"))
-    texts = first.where("_id = first AND signature IS NOT NULL").select(F.col("_id").alias("id"), "signature")
+    texts = first.where("_id = first AND signature IS NOT NULL").select(F.col("_id").alias("id"), "length", "signature")
 
     members = texts.select("id", F.explode(bands("signature")).alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -232,29 +251,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     # Each text of a large band first meets a leader in the largest of its bands.  These are dealt in blocks, each by another
     # rule, so that the members of a large group are linked whole over a few bands.
-    blocks = F.ceil(F.col("size") / BLOCK)
     large = large.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "band")), asc=False).alias("bands")).join(texts, "id").checkpoint()
-    key = ["band", "block"]
-    led = large.select("id", "signature", F.inline(F.slice("bands", 1, LED_BANDS))).withColumn("block", F.pmod(F.xxhash64("id", "band"), blocks))
-    led = led.groupBy(*key).applyInArrow(around_leaders, f"a {kind}, b {kind}")
-    schema = f"band bigint, block bigint, a {kind}, b {kind}"
-    chosen, compared = (docs.sparkSession.createDataFrame([], names) for names in (schema, f"a {kind}, b {kind}"))
-    found, partners = pairs.union(led), PARTNERS
-    while True:
-        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-        labels, compared = merged(labels, _verified(found, plain)), compared.union(found).checkpoint()
-        # Texts outside the most common group of their band go to all of its blocks; those inside needn't meet each other.
-        named = large.join(labels, "id").select("id", "label", "signature", F.inline("bands"))
-        counts = named.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band")
-        mixed = counts.agg(F.max_by("label", F.struct("n", "label")).alias("common"), F.count("*").alias("labels")).where("labels > 1")
-        own = F.array(F.pmod(F.xxhash64("id", "band"), blocks))
-        place = F.when(F.col("label") == F.col("common"), own).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
-        met = named.join(mixed, "band").select("id", "band", "label", "signature", F.explode(place).alias("block"))
-        near = met.groupBy(*key).cogroup(chosen.groupBy(*key)).applyInArrow(nearest(partners), schema).checkpoint()
-        if near.isEmpty():
-            break
-        found, chosen = near.select("a", "b"), chosen.union(near).checkpoint()
-        partners = min(partners * MORE_PARTNERS, MOST_PARTNERS)
+    key = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    led = large.select("id", "signature", F.inline(F.slice("bands", 1, LED_BANDS))).select("id", "signature", "band", key)
+    led = led.groupBy("band", "block").applyInArrow(around_leaders, f"a {kind}, b {kind}")
+    found = pairs.union(led).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    labels = merged(labels, _verified(found, plain))
+
+    placed = _blocks(large.join(labels, "id").select("id", "label", "length", F.inline("bands")))
+    placed = placed.groupBy("id", "label").agg(F.collect_list("block").alias("blocks")).checkpoint()
+    needed = _with_ids(plain, placed.select("id")).toDF("id", "text").join(placed, "id")
+    blocks = needed.select("label", "text", F.explode("blocks").alias("block")).groupBy("block")
+    labels = merged(labels, blocks.applyInArrow(similar_labels, f"a {kind}, b {kind}").checkpoint())
 
     # Copies follow the first of them.
     copies = copies.join(labels.toDF("a", "label"), "a", "left").select(F.col("b").alias("id"), F.coalesce("label", "a").alias("label"))
