@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightdesk.llm.encoding import Texts, mix, text_blocks
 from flightdesk.llm.similarity import SHINGLE_WORDS, SIMILAR, bags, jaccard
@@ -153,7 +154,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
         return rows.mapInArrow(emit, schema)
 
-    found = docs.sparkSession.createDataFrame([], schema)
+    found = docs.sparkSession.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
     items = benchmark.where("text IS NOT NULL").select("item_id", F.lower("text").alias("text")).toArrow()
     for at in range(0, len(items), ITEMS_AT_ONCE):
         block = items.slice(at, ITEMS_AT_ONCE)

@@ -123,6 +123,24 @@ def find_in_text(text: str, letters: np.ndarray) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def find_in_column(column: pa.Array, letters: np.ndarray) -> list[list[tuple[str, int, int]]]:
+    """The spans of :func:`find_in_text` for each text of an Arrow column; none for a null one."""
+    out = []
+    for _, texts in text_blocks(column):
+        data = texts.data
+        # A span needs a digit, ":" or "=", or is a long run of the letters a to f or of capitals.
+        marked = per_row(((data >= 48) & (data <= 58)) | (data == 61), texts.bounds) > 0
+        for low, high, least in ((97, 102, 32), (65, 90, 16)):
+            edges = np.flatnonzero(np.r_[True, (data < low) | (data > high), True])
+            for k in np.flatnonzero(np.diff(edges) > least):
+                first, last = np.searchsorted(texts.bounds, [edges[k], edges[k + 1] - 1], "right") - 1
+                marked[first : last + 1] = True
+        raw = data.tobytes()
+        for i, (start, end) in enumerate(zip(texts.bounds, texts.bounds[1:])):
+            out.append(find_in_text(raw[start:end].decode(), letters) if marked[i] else [])
+    return out
+
+
 def secret_spans(text: Column | str, letters: np.ndarray = ANY_LETTER) -> Column:
     """The ``SPANS`` of the secrets in a text; none in a null or empty one.
 
@@ -131,20 +149,7 @@ def secret_spans(text: Column | str, letters: np.ndarray = ANY_LETTER) -> Column
 
     @F.arrow_udf(SPANS)
     def scan(column: pa.Array) -> pa.Array:
-        out: list[list] = []
-        for _, texts in text_blocks(column):
-            data = texts.data
-            # A span needs a digit, ":" or "=", or is a long run of the letters a to f or of capitals.
-            marked = per_row(((data >= 48) & (data <= 58)) | (data == 61), texts.bounds) > 0
-            for low, high, least in ((97, 102, 32), (65, 90, 16)):
-                edges = np.flatnonzero(np.r_[True, (data < low) | (data > high), True])
-                for k in np.flatnonzero(np.diff(edges) > least):
-                    first, last = np.searchsorted(texts.bounds, [edges[k], edges[k + 1] - 1], "right") - 1
-                    marked[first : last + 1] = True
-            raw = data.tobytes()
-            for i, (start, end) in enumerate(zip(texts.bounds, texts.bounds[1:])):
-                spans = find_in_text(raw[start:end].decode(), letters) if marked[i] else []
-                out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
+        out = [[{"kind": k, "start": a, "end": b} for k, a, b in spans] for spans in find_in_column(column, letters)]
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         return pa.array(out, pa.list_(kind))
 
@@ -157,22 +162,23 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SEC
     Overlapping spans are replaced together.  Each row is judged alone, so repeated rows give
     repeated results, and an empty table an empty one.
     """
+    letters = letter_chances(docs, text_column)
 
     @F.arrow_udf("string")
-    def cover(column: pa.Array, found: pa.Array) -> pa.Array:
+    def cover(column: pa.Array) -> pa.Array:
         out = column.to_pylist()
-        for i, spans in enumerate(found.to_pylist()):
+        for i, spans in enumerate(find_in_column(column, letters)):
             merged: list[list[int]] = []
-            for s in spans or []:  # by start
-                if merged and s["start"] < merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], s["end"])
+            for _, first, last in spans:  # by start
+                if merged and first < merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], last)
                 else:
-                    merged.append([s["start"], s["end"]])
+                    merged.append([first, last])
             for start, end in reversed(merged):
                 out[i] = out[i][:start] + mark + out[i][end:]
         return pa.array(out, pa.string())
 
-    return docs.withColumn(text_column, cover(F.col(text_column), secret_spans(text_column, letter_chances(docs, text_column))))
+    return docs.withColumn(text_column, cover.asNondeterministic()(F.col(text_column)))  # so that it runs once
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

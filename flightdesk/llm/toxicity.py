@@ -172,6 +172,14 @@ def _encoded(column: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def _training_rows(docs: DataFrame, marks: DataFrame, most: int) -> DataFrame:
+    """The ``most`` documents with the lowest hash of their id among those that ``marks`` covers, their words as buckets."""
+    chosen = docs.select("doc_id").join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    encoded = _encoded.asNondeterministic()("text")  # so that it runs once, though the words are also filtered by length
+    return sample.select("doc_id", "lang", "toxic", encoded.alias("words")).where(F.length("words") <= 8 * (TRAINING_WORDS + PADDING))
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
     """Fit to at most ``most`` texts of ``docs`` that ``labels`` (doc_id, toxic) covers, and set the thresholds by all others.
 
@@ -181,13 +189,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Cla
     """
     bound_batches(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = docs.select("doc_id").join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "toxic", _encoded("text").alias("words"))
-    rows = sample.where(F.length("words") <= 8 * (TRAINING_WORDS + PADDING)).collect()
+    rows = _training_rows(docs, marks, most).collect()
     rows.sort(key=lambda r: (r.doc_id * 0x9E3779B1 % (1 << 32), r.doc_id))
     rows = [r for i, r in enumerate(rows) if i % 5 or len(rows) < 50]
     model = fit([np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows], np.array([r.toxic for r in rows], float))
-    fitted = docs.sparkSession.createDataFrame([(i,) for i in {r.doc_id for r in rows}], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}")
+    # As an Arrow table, which the executors read without a Python process.
+    fitted = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array([*{r.doc_id for r in rows}], pa.int64())}))
     others = marks.join(F.broadcast(fitted), "doc_id", "left_anti")
     others = F.broadcast(others) if others.count() <= BROADCAST_IDS else others
     model.thresholds = _thresholds(model, docs.select("doc_id", "text", "lang").join(others, "doc_id"))
