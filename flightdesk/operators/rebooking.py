rebooking_wait_after_cancellation: shuffle flights once, without joins

Symptom: the query shuffled 359 MB to read 0.08 GB of flights (3.4 million rows), and spent 525 CPU seconds a GB.
Evidence: the table was scanned three times, and six exchanges each carried nearly a row per flight: two to fold flights by route and minute, two by route and day, one by route and one for a join. The search inside a day also restarted for every row.
Fix: flights now go through one exchange, by route and period of 30 days, where a window finds the next departure. Only cancelled flights and the first departure of each period are shuffled again, to look into later periods. There is one scan and no join; waits stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 395 s, shuffle 3.50 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.20 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 5368 -> 1300 s, shuffle 19.18 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.20 GB, longest task 163 -> 19 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1095 -> 389 s, shuffle 3.37 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.20 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -9,6 +9,9 @@ from flightdesk.functions.expressions import cancelled
 
 MINUTES_A_DAY = 1440
 
+# Days of a route that are searched together for the next departure.
+PERIOD_DAYS = 30
+
 
 def scheduled_minute(day: str = "FL_DATE", clock: str = "CRS_DEP_TIME") -> Column:
     """Minutes from 1970-01-01 to an hhmm clock time on a date; 2400 is 0000 of the next day."""
@@ -16,43 +19,51 @@ def scheduled_minute(day: str = "FL_DATE", clock: str = "CRS_DEP_TIME") -> Colum
     return F.unix_date(F.col(day)).cast("bigint") * MINUTES_A_DAY + minutes
 
 
+def _nearest_departure(direction: str, part: Column) -> Column:
+    """The ``lead`` or ``lag`` departure on the route within ``part``; a flight at the same minute counts as before a cancelled one."""
+    in_order = Window.partitionBy("ORIGIN", "DEST", part).orderBy("minute", F.asc_nulls_last("departure"))
+    return F.expr(f"{direction}(departure) IGNORE NULLS").over(in_order)
+
+
 def rebooking_waits(flights: DataFrame) -> DataFrame:
     """One row per cancelled flight with ``wait_minutes`` to the next operated departure on its route.
 
     Only strictly later departures count, of any carrier, neither cancelled nor diverted; the wait
     is NULL if none follows, or if the flight lacks an airport, a date or a time.
 
-    Flights are first folded to one row per route and minute.  The next departure is then looked up
-    within the day, and where the day has none, in a table with one row per route and day.  So a
-    busy route is spread over its days, and no sorted group grows with the number of flights.
+    The next departure is first looked up within periods of ``PERIOD_DAYS``.  What is left of a period
+    then are its cancelled flights and its first departure, among which the others find theirs.  So all
+    flights are shuffled once, and a busy route is spread over its periods.
     """
-    route = ["ORIGIN", "DEST"]
-    timed = flights.withColumn("minute", scheduled_minute())
+    minute = scheduled_minute()
     operated = (F.col("CANCELLED") == 0.0) & (F.col("DIVERTED") == 0.0)
-    minutes = (
-        timed.where(cancelled() | operated)
-        .groupBy(*route, "minute")
-        .agg(F.max(F.when(operated, F.col("minute"))).alias("departure"), F.max(cancelled()).alias("cancels"))
-        .withColumn("day", F.floor(F.col("minute") / MINUTES_A_DAY))
-    )
-    days = minutes.groupBy(*route, "day").agg(F.min("departure").alias("first"))
-    later_days = Window.partitionBy(*route).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    days = days.select(*route, "day", F.min("first").over(later_days).alias("on_later_day"))
-    later_minutes = Window.partitionBy(*route, "day").orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
-    waits = (
-        minutes.withColumn("same_day", F.min("departure").over(later_minutes))
-        .where("cancels")
-        .join(days, [*route, "day"], "left")
-        .select(*route, "minute", (F.coalesce("same_day", "on_later_day") - F.col("minute")).alias("wait_minutes"))
+    reachable = operated & F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull() & minute.isNotNull()
+    # Of an operated flight, only the route and the time are needed.
+    details = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "CRS_DEP_TIME"]
+    timed = flights.where(cancelled() | reachable).select(
+        "ORIGIN",
+        "DEST",
+        minute.alias("minute"),
+        F.floor(minute / (MINUTES_A_DAY * PERIOD_DAYS)).alias("period"),
+        F.when(operated, minute).alias("departure"),
+        *[F.when(cancelled(), F.col(c)).alias(c) for c in details],
     )
-    return timed.where(cancelled()).join(waits, [*route, "minute"], "left").select(
+    is_cancelled = F.col("departure").isNull()
+    left = timed.select(
+        "*",
+        _nearest_departure("lead", F.col("period")).alias("in_period"),
+        _nearest_departure("lag", F.col("period")).alias("earlier"),
+    ).where(is_cancelled | F.col("earlier").isNull())
+    # Cancelled flights that have their next departure stay apart, by period, from those that still look for it.
+    found = F.when(is_cancelled & F.col("in_period").isNotNull(), F.col("period"))
+    return left.withColumn("in_later_period", _nearest_departure("lead", found)).where(is_cancelled).select(
         F.col("FL_DATE").alias("fl_date"),
         F.col("OP_CARRIER").alias("carrier"),
         F.col("OP_CARRIER_FL_NUM").alias("flight_number"),
         F.col("ORIGIN").alias("origin"),
         F.col("DEST").alias("dest"),
         F.col("CRS_DEP_TIME").alias("crs_dep_time"),
-        "wait_minutes",
+        (F.coalesce("in_period", "in_later_period") - F.col("minute")).alias("wait_minutes"),
     )
 
 

@@ -64,10 +64,33 @@ def test_wait_crosses_days_and_reads_2400_as_the_end_of_the_day(spark):
     assert _waits(spark, CANCELLED, {"FL_DATE": date(2015, 4, 1)}) == [(1, 31 * 1440)]
 
 
+def test_wait_spans_periods_without_departures(spark):
+    days = rebooking.PERIOD_DAYS
+    start = date.fromordinal(date(1970, 1, 1).toordinal() + 500 * days)
+    last = date.fromordinal(start.toordinal() - 1)
+    after = date.fromordinal(start.toordinal() + 3 * days)
+    waits = _waits(
+        spark,
+        {"FL_DATE": last, "CRS_DEP_TIME": 100},
+        {"FL_DATE": last} | CANCELLED,
+        # The end of a period is the same minute as the start of the next one, so this flight does not wait for that one.
+        {"FL_DATE": last, "CRS_DEP_TIME": 2400, "OP_CARRIER_FL_NUM": 2} | CANCELLED,
+        {"FL_DATE": start, "CRS_DEP_TIME": 0},
+        {"FL_DATE": start, "CRS_DEP_TIME": 0},
+        {"FL_DATE": start, "CRS_DEP_TIME": 1, "OP_CARRIER_FL_NUM": 3} | CANCELLED,
+        {"FL_DATE": after, "CRS_DEP_TIME": 1},
+        {"FL_DATE": after, "CRS_DEP_TIME": 2},
+        {"FL_DATE": after, "CRS_DEP_TIME": 2, "OP_CARRIER_FL_NUM": 4} | CANCELLED,
+    )
+    assert waits == [(1, 900), (2, 3 * days * 1440 + 1), (3, 3 * days * 1440), (4, None)]
+
+
 def test_wait_is_null_without_airport_or_time(spark):
     later = {"CRS_DEP_TIME": 1000}
     assert _waits(spark, CANCELLED | {"ORIGIN": None}, later | {"ORIGIN": None}) == [(1, None)]
     assert _waits(spark, CANCELLED | {"CRS_DEP_TIME": None}, later) == [(1, None)]
+    assert _waits(spark, CANCELLED | {"FL_DATE": None}, later) == [(1, None)]
+    assert _waits(spark, CANCELLED, later | {"CRS_DEP_TIME": None}, later | {"DIVERTED": None}) == [(1, None)]
     assert _waits(spark, later) == []
 
 

@@ -86,3 +86,10 @@ def test_distinct_rows_are_shuffled_before_they_are_compared(spark):
     plan = plan_text(got).split("\n\n")[0]
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert got.count() == 3
+
+
+def test_rebooking_waits_scan_flights_once_and_shuffle_them_without_a_join(spark):
+    text = plan_text(jobs.rebooking_wait_after_cancellation(spark, data_dir("sf0.001")))
+    assert text.count("flight_records.parquet") == 1
+    plan = text.split("\n\n")[0]
+    assert plan.count("Exchange") == 2 and "Join" not in plan
