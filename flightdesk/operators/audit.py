flight_data_audit: deal flights to tasks before comparing whole rows

Symptom: on 34 million flights (0.78 GB) the query spilled 2,898 MB to disk, 11,095 MB as held in memory.
Evidence: all of it came from the scan tasks. Each grouped its 3.4 million rows by all 27 columns before the shuffle, which held every row and folded almost none, as nearly all differ.
Fix: a table of more than one million rows for each core is first shuffled into partitions of about 250,000 rows, and compared there. Smaller tables keep their plan. The row count this needs is one more job, which reads no columns of a stored table.
Effect: at 1 GB of input CPU 946 -> 817 s, shuffle 3.01 -> 2.91 GB, spill 2.81 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 885 -> 428 MB; at 6 GB of input CPU 3830 -> 3513 s, shuffle 17.98 -> 17.63 GB, spill 17.07 -> 0.29 GB, read 6.17 -> 6.18 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 970 -> 852 s, shuffle 2.99 -> 2.89 GB, spill 2.77 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 885 -> 461 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flightdesk.functions.expressions import cancelled, diverted, has_value, nan_to_null
 from flightdesk.operators.lookups import bounded_broadcast
-from flightdesk.schema import CAUSE_COLUMNS
+from flightdesk.plans.parallelism import deal
+from flightdesk.schema import CAUSE_COLUMNS, DOUBLE_COLUMNS
 
 RULES = [
     "repeated_row",
@@ -25,6 +26,9 @@ RULES = [
 # Sums of minutes that lie further apart than this differ.
 MINUTES_APART = 0.01
 
+# Rows that one task holds to find equal ones among them.
+ROWS_A_TASK = 250_000
+
 # Copies of one row that are written out from one array.
 COPIES_AT_ONCE = 10_000
 
@@ -58,9 +62,14 @@ def broken_rules(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -
     cancellation code on a flight that flew, or none on a cancelled one; no delay on a flight that
     arrived; parts that do not add up to the elapsed time, or causes to a delay of 15 minutes or more;
     a route with several distances.  ``repeated_row`` is not among them, as ``copies`` tells it.
+
+    Rows of a large table are dealt to tasks before they are compared, as nearly all differ: comparing
+    them inside each scan task first would hold all of its rows and fold few.
     """
     columns = flights.columns
-    rows = flights.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Grouping normalises floating-point values, so rows dealt by those would be shuffled again.
+    dealt = deal(flights, [c for c in columns if c not in DOUBLE_COLUMNS], ROWS_A_TASK)
+    rows = dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     known = airports.where(F.col("airport_code").isNotNull()).select("airport_code").distinct()
     known = bounded_broadcast(known)
     periods = carriers.where(F.col("carrier_code").isNotNull()).groupBy("carrier_code").agg(

@@ -139,6 +139,28 @@ def test_audit_writes_every_copy_of_a_row(spark, dimensions, scratch_dir, monkey
     assert checked.where("verdict = 'clean'").count() == 1
 
 
+def test_audit_compares_more_rows_in_more_tasks(spark, dimensions, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_A_TASK", 2)
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    flights = _flights(spark, *[{"OP_CARRIER_FL_NUM": n} for n in range(2 * tasks)])
+    checked = audit.broken_rules(flights, *dimensions)
+    assert checked.rdd.getNumPartitions() == tasks
+    assert checked.count() == 2 * tasks
+
+
+@pytest.mark.parametrize("rows_a_task", [1, 250_000])
+def test_audit_counts_rows_with_equal_gaps_as_copies(spark, dimensions, monkeypatch, rows_a_task):
+    monkeypatch.setattr(audit, "ROWS_A_TASK", rows_a_task)
+    times = spark.sparkContext.defaultParallelism
+    nan = float("nan")
+    changes = [
+        {"DEP_TIME": None}, {"DEP_TIME": nan}, {"DEP_TIME": nan}, {"TAXI_IN": 0.0}, {"TAXI_IN": -0.0}, {"TAXI_IN": 0.0},
+        {"OP_CARRIER": None}, {"OP_CARRIER": ""},
+    ]
+    rows = audit.broken_rules(_flights(spark, *changes * times), *dimensions).collect()
+    assert sorted(r.copies for r in rows) == [times, times, times, 2 * times, 3 * times]
+
+
 def test_audit_of_an_empty_table(spark, dimensions, scratch_dir):
     checked = audit.audit_flights(_flights(spark, {}).limit(0), *dimensions, f"{scratch_dir}/empty")
     assert {r.rule: r.n_rows for r in audit.rule_counts(checked).collect()} == dict.fromkeys(audit.RULES, 0)
