rebooking_wait_after_cancellation: keep rows of operated flights short

Symptom: on 34 million flights a task of the search took up to 453 MB of execution memory, against 436 MB before flights were shuffled once.
Evidence: each operated flight carried four empty columns for the details of cancelled ones through the sort.
Fix: those details now share one column, which is empty for operated flights. Waits stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 395 s, shuffle 3.50 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.20 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 5368 -> 1300 s, shuffle 19.18 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.20 GB, longest task 163 -> 19 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1095 -> 389 s, shuffle 3.37 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.20 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -38,7 +38,7 @@ def rebooking_waits(flights: DataFrame) -> DataFrame:
     minute = scheduled_minute()
     operated = (F.col("CANCELLED") == 0.0) & (F.col("DIVERTED") == 0.0)
     reachable = operated & F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull() & minute.isNotNull()
-    # Of an operated flight, only the route and the time are needed.
+    # Of an operated flight, only the route and the time are needed; one empty column for the rest keeps its row short.
     details = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "CRS_DEP_TIME"]
     timed = flights.where(cancelled() | reachable).select(
         "ORIGIN",
@@ -46,7 +46,7 @@ def rebooking_waits(flights: DataFrame) -> DataFrame:
         minute.alias("minute"),
         F.floor(minute / (MINUTES_A_DAY * PERIOD_DAYS)).alias("period"),
         F.when(operated, minute).alias("departure"),
-        *[F.when(cancelled(), F.col(c)).alias(c) for c in details],
+        F.when(cancelled(), F.struct(*details)).alias("flight"),
     )
     is_cancelled = F.col("departure").isNull()
     left = timed.select(
@@ -57,12 +57,12 @@ def rebooking_waits(flights: DataFrame) -> DataFrame:
     # Cancelled flights that have their next departure stay apart, by period, from those that still look for it.
     found = F.when(is_cancelled & F.col("in_period").isNotNull(), F.col("period"))
     return left.withColumn("in_later_period", _nearest_departure("lead", found)).where(is_cancelled).select(
-        F.col("FL_DATE").alias("fl_date"),
-        F.col("OP_CARRIER").alias("carrier"),
-        F.col("OP_CARRIER_FL_NUM").alias("flight_number"),
+        F.col("flight.FL_DATE").alias("fl_date"),
+        F.col("flight.OP_CARRIER").alias("carrier"),
+        F.col("flight.OP_CARRIER_FL_NUM").alias("flight_number"),
         F.col("ORIGIN").alias("origin"),
         F.col("DEST").alias("dest"),
-        F.col("CRS_DEP_TIME").alias("crs_dep_time"),
+        F.col("flight.CRS_DEP_TIME").alias("crs_dep_time"),
         (F.coalesce("in_period", "in_later_period") - F.col("minute")).alias("wait_minutes"),
     )
 
